@@ -10,10 +10,19 @@ work root (see ``review_analytics.workdir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from review_analytics.operators import keys
 from review_analytics.plans import city_questions as cq
+from review_analytics.plans import ingest
 from review_analytics.plans import review_stats as rs
-from review_analytics.tables import read_landed
+from review_analytics.sources import archives as arc
+from review_analytics.sources import files
+from review_analytics.sources import json_lines as jl
+from review_analytics.sources import json_store as js
+from review_analytics.sources import keyed_store as ks
+from review_analytics.tables import BUSINESS, CHECKIN, DATASET, REVIEW, TIP, USER, read_landed
+from review_analytics.workdir import new_run_dir
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -118,3 +127,158 @@ def review_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.city_star_histogram(_t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"))
+
+
+# Key handling of the keyed store.
+
+
+def primary_key_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keys.latest_per_key(_t(spark, tables_dir, "reviews"), REVIEW.key)
+
+
+def tip_key_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keys.latest_per_key(_t(spark, tables_dir, "tips"), TIP.key)
+
+
+def array_to_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keys.array_columns_to_sets(_t(spark, tables_dir, "businesses"))
+
+
+def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check-ins with a random key per row, stored once so the keys stay fixed."""
+    path = files.join(new_run_dir(spark, "surrogate_key"), "checkin")
+    ks.write_parquet_once(keys.with_surrogate_key(_t(spark, tables_dir, "checkins")), path)
+    return spark.read.parquet(path)
+
+
+def checkin_keyed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "checkin_keyed_load")
+    ks.write_keyed_table(
+        _t(spark, tables_dir, "checkins"), root, ingest.NAMESPACE, CHECKIN.name, CHECKIN.key, key_is_unique=False
+    )
+    return ks.read_keyed_table(spark, root, ingest.NAMESPACE, CHECKIN.name)
+
+
+def keyed_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "keyed_table_write")
+    ks.write_keyed_table(_t(spark, tables_dir, "reviewers"), root, ingest.NAMESPACE, USER.name, USER.key)
+    return ks.read_keyed_table(spark, root, ingest.NAMESPACE, USER.name)
+
+
+def keyed_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "keyed_table_scan")
+    ks.write_keyed_table(_t(spark, tables_dir, "businesses"), root, ingest.NAMESPACE, BUSINESS.name, BUSINESS.key)
+    return ks.read_keyed_table(spark, root, ingest.NAMESPACE, BUSINESS.name)
+
+
+# JSON-lines store.
+
+
+def json_write_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reviews = _t(spark, tables_dir, "reviews")
+    path = files.join(new_run_dir(spark, "json_write_if_absent"), "review")
+    js.write_json_if_absent(reviews, path)
+    return js.read_json_table(spark, path, reviews.schema)
+
+
+def _landed_by_logical_name(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {spec.name: _t(spark, tables_dir, spec.landed) for spec in DATASET}
+
+
+def json_dataset_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "json_dataset_copy")
+    return js.copy_dataset_to_json(spark, _landed_by_logical_name(spark, tables_dir), root)
+
+
+def dataset_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the five landed tables as JSON lines, open them as one data set and count rows."""
+    root = new_run_dir(spark, "dataset_load")
+    landed = _landed_by_logical_name(spark, tables_dir)
+    js.copy_dataset_to_json(spark, landed, root)
+    schemas = {name: df.schema for name, df in landed.items()}
+    return js.dataset_row_counts(js.load_dataset(spark, "json", root, schemas=schemas))
+
+
+# Staged JSON lines.
+
+
+REVIEW_LINE_SCHEMA = (
+    "review_id string, user_id string, business_id string, stars double, date string, "
+    "text string, useful bigint, funny bigint, cool bigint, type string"
+)
+
+
+def json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = _t(spark, tables_dir, "feed_lines").where(F.col("member") == REVIEW.member)
+    schema = jl.T.StructType.fromDDL(REVIEW_LINE_SCHEMA)
+    return jl.parse_with_corrupt(lines, schema)
+
+
+def json_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.json_schema_report(spark, _t(spark, tables_dir, "feed_lines"))
+
+
+def strict_type_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.strict_type_report(spark, _t(spark, tables_dir, "feed_lines"))
+
+
+def corrupt_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = files.join(new_run_dir(spark, "corrupt_line_quarantine"), "quarantine")
+    ks.write_parquet_once(ingest.corrupt_lines(_t(spark, tables_dir, "feed_lines")), path)
+    return spark.read.parquet(path)
+
+
+def null_key_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = files.join(new_run_dir(spark, "null_key_quarantine"), "quarantine")
+    ks.write_parquet_once(ingest.null_key_lines(_t(spark, tables_dir, "feed_lines")), path)
+    return spark.read.parquet(path)
+
+
+def json_to_keyed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "json_to_keyed_tables")
+    return ingest.ingest_feed_lines(spark, _t(spark, tables_dir, "feed_lines"), root)
+
+
+def staged_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "staged_report")
+    return ingest.staged_report(spark, _t(spark, tables_dir, "feed_lines"), work).top_reviewers
+
+
+# Delivered archives.
+
+
+def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arc.list_archives(_t(spark, tables_dir, "feed_archives"))
+
+
+def archive_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "archive_extract")
+    return arc.extract_to_staging(
+        spark, _t(spark, tables_dir, "feed_archives"), files.join(work, "staging"), files.join(work, "manifest")
+    )
+
+
+def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "archive_ingest")
+    archives = _t(spark, tables_dir, "feed_archives")
+    return ingest.ingest_archives(spark, archives, work, root=files.join(work, "store")).report
+
+
+def archive_to_json_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "archive_to_json_store")
+    archives = _t(spark, tables_dir, "feed_archives")
+    return ingest.ingest_archives(spark, archives, work, json_root=files.join(work, "json")).report
+
+
+def ingest_rerun_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest twice into the same staging and store; the second run reports every table skipped."""
+    work = new_run_dir(spark, "ingest_rerun_after_stop")
+    archives = _t(spark, tables_dir, "feed_archives")
+    root, staging = files.join(work, "store"), files.join(work, "staging")
+    ingest.ingest_archives(spark, archives, work, root=root, staging=staging)
+    return ingest.ingest_archives(spark, archives, work, root=root, staging=staging).report
+
+
+def dataset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "dataset_report")
+    return ingest.dataset_report(spark, _t(spark, tables_dir, "feed_archives"), work).top_reviewers
