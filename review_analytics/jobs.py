@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from review_analytics.operators import keys
+from review_analytics.operators import keys, quality
 from review_analytics.plans import city_questions as cq
 from review_analytics.plans import ingest
 from review_analytics.plans import review_stats as rs
@@ -282,3 +282,47 @@ def ingest_rerun_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dataset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_run_dir(spark, "dataset_report")
     return ingest.dataset_report(spark, _t(spark, tables_dir, "feed_archives"), work).top_reviewers
+
+
+# Data-quality reports.
+
+
+def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_key_report(
+        [
+            (spec.landed, _t(spark, tables_dir, spec.landed), list(spec.key))
+            for spec in (BUSINESS, REVIEW, USER, TIP)
+        ]
+    )
+
+
+def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphan reviews, written once to a side table and read back."""
+    path = files.join(new_run_dir(spark, "orphan_reviews"), "orphans")
+    orphans = quality.orphan_reviews(
+        _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviewers")
+    )
+    ks.write_parquet_once(orphans, path)
+    return spark.read.parquet(path)
+
+
+def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, u = _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviewers")
+    r, t, c = _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "tips"), _t(spark, tables_dir, "checkins")
+    return quality.dangling_references(
+        [
+            ("reviews", "business_id", r, b, "business_id"),
+            ("tips", "business_id", t, b, "business_id"),
+            ("checkins", "business_id", c, b, "business_id"),
+            ("reviews", "user_id", r, u, "user_id"),
+            ("tips", "user_id", t, u, "user_id"),
+        ]
+    )
+
+
+def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.city_spelling_variants(_t(spark, tables_dir, "businesses"))
+
+
+def late_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_reviews(_t(spark, tables_dir, "reviews"))

@@ -71,3 +71,23 @@ def with_surrogate_key(df: DataFrame, column: str = SURROGATE_KEY) -> DataFrame:
     relying on the values.
     """
     return df.withColumn(column, F.expr("uuid()"))
+
+
+# Reference SQL over views named after the landed tables; tests run it on
+# DuckDB and compare.
+
+PRIMARY_KEY_DEDUP_SQL = """
+SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY seq DESC) = 1
+"""
+
+TIP_KEY_DEDUP_SQL = """
+SELECT * FROM tips QUALIFY row_number() OVER (PARTITION BY user_id, business_id ORDER BY seq DESC) = 1
+"""
+
+ARRAY_TO_SET_SQL = """
+SELECT * REPLACE (
+  coalesce(list_sort(list_distinct(attributes)), []) AS attributes,
+  coalesce(list_sort(list_distinct(categories)), []) AS categories,
+  coalesce(list_sort(list_distinct(hours)), []) AS hours)
+FROM businesses
+"""
