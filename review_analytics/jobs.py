@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from review_analytics.operators import keys, quality
+from review_analytics.operators import graph, keys, quality, sketches
 from review_analytics.plans import city_questions as cq
-from review_analytics.plans import ingest
+from review_analytics.plans import ingest, learning
 from review_analytics.plans import review_stats as rs
 from review_analytics.sources import archives as arc
 from review_analytics.sources import files
@@ -326,3 +326,52 @@ def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_reviews(_t(spark, tables_dir, "reviews"))
+
+
+# Sketches.
+
+
+def approx_city_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_city_count(_t(spark, tables_dir, "businesses"))
+
+
+def approx_distinct_reviewers_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_reviewers_per_city(_t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"))
+
+
+def approx_top_businesses_by_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.top_businesses_by_reviews(_t(spark, tables_dir, "reviews"))
+
+
+def approx_user_rating_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_user_rating_percentiles(_t(spark, tables_dir, "reviews"))
+
+
+# Friend graph.
+
+
+def _kept_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keys.latest_per_key(_t(spark, tables_dir, "reviewers").select("user_id", "friends", "seq"), USER.key)
+
+
+def friend_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    users = _kept_users(spark, tables_dir)
+    return graph.connected_components(users.select("user_id"), graph.friend_edges(users))
+
+
+def friend_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    users = _kept_users(spark, tables_dir)
+    return graph.pagerank(users.select("user_id"), graph.friend_edges(users))
+
+
+# Learned models.
+
+
+def review_stars_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.review_stars_from_text(_t(spark, tables_dir, "reviews"))
+
+
+def rating_matrix_factorization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.rating_matrix_factorization(
+        _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviewers")
+    )
