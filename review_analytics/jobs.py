@@ -21,6 +21,8 @@ from review_analytics.sources import files
 from review_analytics.sources import json_lines as jl
 from review_analytics.sources import json_store as js
 from review_analytics.sources import keyed_store as ks
+from review_analytics.streaming import pipelines as sp
+from review_analytics.streaming.runner import table_stream
 from review_analytics.tables import BUSINESS, CHECKIN, DATASET, REVIEW, TIP, USER, read_landed
 from review_analytics.workdir import new_run_dir
 
@@ -375,3 +377,72 @@ def rating_matrix_factorization(spark: SparkSession, tables_dir: str) -> DataFra
     return learning.rating_matrix_factorization(
         _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviewers")
     )
+
+
+# Streaming: each job streams the landed table (every file named like it in
+# the folder), runs until all available data is processed, and returns the
+# stored result read back.
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    run = new_run_dir(spark, job)
+    return files.join(run, "out"), files.join(run, "checkpoint")
+
+
+def streaming_businesses_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "streaming_businesses_per_city")
+    log = sp.businesses_per_city(table_stream(spark, tables_dir, "businesses"), out, checkpoint)
+    return log.read(spark).select("city", "nr_businesses")
+
+
+def streaming_review_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "streaming_review_upsert")
+    return sp.upsert(table_stream(spark, tables_dir, "reviews"), list(REVIEW.key), out, checkpoint).read(spark)
+
+
+def streaming_tip_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "streaming_tip_upsert")
+    return sp.upsert(table_stream(spark, tables_dir, "tips"), list(TIP.key), out, checkpoint).read(spark)
+
+
+def streaming_checkin_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "streaming_checkin_append")
+    log = sp.append_with_surrogate_key(table_stream(spark, tables_dir, "checkins"), list(CHECKIN.key), out, checkpoint)
+    return log.read(spark)
+
+
+def streaming_reviews_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "streaming_reviews_per_month")
+    log = sp.reviews_per_month(table_stream(spark, tables_dir, "reviews"), out, checkpoint)
+    return sp.read_reviews_per_month(spark, log)
+
+
+def streaming_top_reviewers_in_busiest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "streaming_top_reviewers_in_busiest_city")
+    answers = sp.top_reviewers_in_busiest_city(
+        table_stream(spark, tables_dir, "reviews"),
+        _t(spark, tables_dir, "businesses"),
+        _t(spark, tables_dir, "reviewers"),
+        out,
+        checkpoint,
+    )
+    return sp.read_answer(spark, answers)
+
+
+def streaming_late_review_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "streaming_late_review_drop")
+    log = sp.daily_counts_with_lateness(table_stream(spark, tables_dir, "reviews"), out, checkpoint)
+    return log.read(spark).select("day", "nr_reviews")
+
+
+def streaming_staged_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "streaming_staged_ingest")
+    sp.staged_ingest(table_stream(spark, tables_dir, "feed_lines"), out, checkpoint)
+    return sp.staged_ingest_report(spark, out)
+
+
+def streaming_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "streaming_archive_ingest")
+    staging = files.join(out, "_staging")
+    sp.archive_ingest(table_stream(spark, tables_dir, "feed_archives", max_files_per_trigger=1), out, staging, checkpoint)
+    return sp.raw_line_counts(spark, out, sp._ARCHIVE_ORDER)

@@ -1,0 +1,121 @@
+"""A keyed table fed one micro-batch at a time, merged on read.
+
+Each batch is written as its own Parquet part ``batch-<id>``, once: a
+replayed batch finds its part complete and skips it. Reading reconciles the
+parts by key, the largest order value winning, which is how a log-structured
+keyed store answers reads before compaction. ``compact`` folds the parts
+read so far into one base part, so reads stay cheap as batches pile up.
+Tables without a unique key (check-ins) keep every row; each row then gets a
+random surrogate key when its batch is first written, and that key never
+changes afterwards.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from review_analytics.operators.keys import array_columns_to_sets, latest_per_key, with_surrogate_key
+from review_analytics.sources import files
+from review_analytics.sources.keyed_store import write_parquet_once
+
+_BATCH, _BASE = "batch-", "base-"
+
+
+class BatchLog:
+    """Append-only parts, one per micro-batch id, each written at most once."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def _part(self, prefix: str, batch_id: int) -> str:
+        return files.join(self.path, f"{prefix}{batch_id:012d}")
+
+    def _complete(self, prefix: str) -> list[tuple[int, str]]:
+        found = []
+        for name in files.list_dirs(self.path):
+            if name.startswith(prefix):
+                part = files.join(self.path, name)
+                if files.is_complete(part):
+                    found.append((int(name[len(prefix):]), part))
+        return sorted(found)
+
+    def _base_covers(self, batch_id: int) -> bool:
+        bases = self._complete(_BASE)
+        return bool(bases) and bases[-1][0] >= batch_id
+
+    def _store(self, rows: DataFrame, batch_id: int) -> str:
+        return write_parquet_once(rows, self._part(_BATCH, batch_id))
+
+    def has_batch(self, batch_id: int) -> bool:
+        """True when the batch is stored, on its own or folded into a base."""
+        return files.is_complete(self._part(_BATCH, batch_id)) or self._base_covers(batch_id)
+
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The stored part of one batch."""
+        return spark.read.parquet(self._part(_BATCH, batch_id))
+
+    def append(self, batch: DataFrame, batch_id: int) -> str:
+        """Write one micro-batch; 'written', or 'skipped' when replayed."""
+        if self.has_batch(batch_id):
+            return "skipped"
+        return self._store(batch, batch_id)
+
+    def live_parts(self) -> list[str]:
+        """The newest complete base and every complete batch part after it."""
+        bases = self._complete(_BASE)
+        since = bases[-1][0] if bases else -1
+        parts = [bases[-1][1]] if bases else []
+        return parts + [p for i, p in self._complete(_BATCH) if i > since]
+
+    def read_parts(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
+        parts = self.live_parts()
+        if not parts:
+            if schema is None:
+                raise FileNotFoundError(f"no batch has been written to {self.path} yet")
+            return spark.createDataFrame([], schema)
+        return spark.read.parquet(*parts)
+
+    def latest_part(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
+        """Only the newest batch part: for logs where each batch is a full snapshot."""
+        parts = self._complete(_BATCH)
+        if not parts:
+            if schema is None:
+                raise FileNotFoundError(f"no batch has been written to {self.path} yet")
+            return spark.createDataFrame([], schema)
+        return spark.read.parquet(parts[-1][1])
+
+    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
+        return self.read_parts(spark, schema)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold all live parts into one base part (as ``read`` sees them) and remove the folded parts."""
+        batches = self._complete(_BATCH)
+        if not batches:
+            return
+        last = batches[-1][0]
+        old_bases = self._complete(_BASE)
+        write_parquet_once(self.read(spark), self._part(_BASE, last))
+        for _, part in batches + old_bases:
+            files.delete_created_dir(part)
+
+
+class KeyedLog(BatchLog):
+    """Parts reconciled by key on read: the largest ``order`` value per key wins."""
+
+    def __init__(self, path: str, key: Sequence[str], order: Sequence[str] = ("seq",), unique: bool = True):
+        super().__init__(path)
+        self.key = list(key)
+        self.order = list(order)
+        self.unique = unique
+
+    def _store(self, rows: DataFrame, batch_id: int) -> str:
+        rows = latest_per_key(rows, self.key, self.order) if self.unique else with_surrogate_key(rows)
+        return write_parquet_once(array_columns_to_sets(rows), self._part(_BATCH, batch_id))
+
+    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
+        """The table as of the last written batch: one row per key, or every row."""
+        rows = self.read_parts(spark, schema)
+        return latest_per_key(rows, self.key, self.order) if self.unique else rows
