@@ -18,7 +18,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,7 +71,7 @@ def load_lines_into_keyed_store(
     done = {}
     for spec in tables:
         if spec in pending:
-            member_lines = lines.where(F.col("member") == spec.member)
+            member_lines = lines.where(F.col("member") == spec.member).select("line", *order)
             rows = jl.parse_objects(member_lines, typed[spec.name], keep=list(order))
             status = ks.write_keyed_table(
                 rows,
@@ -91,39 +92,39 @@ def load_lines_into_keyed_store(
 # Staged line table.
 
 
-def classify_feed_lines(feed_lines: DataFrame) -> DataFrame:
-    """Feed lines without blanks, with ``reason``: NULL to load, 'malformed' or 'null_key'."""
-    kind = jl.line_kind("line")
-    keyed = feed_lines.where(kind != jl.BLANK).withColumn("__kind", kind)
-    missing = F.coalesce(
-        *[
-            F.when(F.col("member") == spec.member, jl.first_missing_key("line", spec.key))
-            for spec in DATASET
-        ]
+def _missing_key_field() -> Column:
+    return F.coalesce(
+        *[F.when(F.col("member") == spec.member, jl.first_missing_key(jl.VALUE, spec.key)) for spec in DATASET]
     )
+
+
+def classify_feed_lines(feed_lines: DataFrame) -> DataFrame:
+    """Feed lines without blanks, with ``reason``: NULL to load, 'malformed' or 'null_key'.
+
+    Also keeps the parse columns of ``json_lines.with_parsed_lines``, so
+    later steps do not parse the lines again.
+    """
+    parsed = jl.with_parsed_lines(feed_lines)
     reason = (
-        F.when(F.col("__kind") == jl.MALFORMED, F.lit("malformed"))
-        .when(missing.isNotNull(), F.lit("null_key"))
+        F.when(F.col(jl.KIND) == jl.MALFORMED, F.lit("malformed"))
+        .when(_missing_key_field().isNotNull(), F.lit("null_key"))
         .otherwise(F.lit(None).cast("string"))
     )
-    return keyed.withColumn("reason", reason).drop("__kind")
+    return parsed.withColumn("reason", reason)
 
 
 def corrupt_lines(feed_lines: DataFrame) -> DataFrame:
     """Lines that are not blank and not exactly one JSON object, with their own columns."""
-    kind = jl.line_kind("line")
-    return feed_lines.where(kind == jl.MALFORMED).select("line_id", "delivery_id", "member", "line_no", "line")
+    parsed = jl.with_parsed_lines(feed_lines)
+    return parsed.where(F.col(jl.KIND) == jl.MALFORMED).select("line_id", "delivery_id", "member", "line_no", "line")
 
 
 def null_key_lines(feed_lines: DataFrame) -> DataFrame:
     """Object lines whose member's key field is absent or NULL, naming the first such field."""
-    kind = jl.line_kind("line")
-    key_field = F.coalesce(
-        *[F.when(F.col("member") == spec.member, jl.first_missing_key("line", spec.key)) for spec in DATASET]
-    )
+    parsed = jl.with_parsed_lines(feed_lines)
     return (
-        feed_lines.where(kind == jl.OBJECT)
-        .select("line_id", "delivery_id", "member", "line_no", key_field.alias("key_field"))
+        parsed.where(F.col(jl.KIND) == jl.OBJECT)
+        .select("line_id", "delivery_id", "member", "line_no", _missing_key_field().alias("key_field"))
         .where(F.col("key_field").isNotNull())
     )
 
@@ -152,13 +153,21 @@ def ingest_feed_lines(spark: SparkSession, feed_lines: DataFrame, root: str, nam
     wins; check-ins keep every line. Returns ``table_name, row_count,
     quarantined``.
     """
-    classified = classify_feed_lines(feed_lines)
+    # The parsed lines feed the quarantine, the type inference and five table
+    # writes; keeping them saves parsing every line seven times. A lost
+    # block is parsed again from the source.
+    classified = classify_feed_lines(feed_lines).persist(StorageLevel.MEMORY_AND_DISK)
     quarantine_path = files.join(root, namespace, "_quarantine")
     ks.write_parquet_once(
         classified.where(F.col("reason").isNotNull()).select("line_id", "member", "reason"), quarantine_path
     )
-    loadable = classified.where(F.col("reason").isNull()).select("member", "line", "delivery_id", "line_no")
-    done = load_lines_into_keyed_store(loadable, root, ["delivery_id", "line_no"], namespace)
+    loadable = classified.where(F.col("reason").isNull()).select(
+        "member", "line", "delivery_id", "line_no", jl.KIND, jl.VALUE
+    )
+    try:
+        done = load_lines_into_keyed_store(loadable, root, ["delivery_id", "line_no"], namespace)
+    finally:
+        classified.unpersist()
     quarantined = (
         spark.read.parquet(quarantine_path)
         .groupBy("member")
@@ -187,15 +196,15 @@ def staged_lines(spark: SparkSession, staging: str, manifest: DataFrame, archive
         if spec.member in present:
             parts.append(arc.read_staged_member(spark, staging, spec.member).withColumn("member", F.lit(spec.member)))
     if not parts:
-        return spark.createDataFrame([], "member string, line string, __path string, __block bigint, __pos bigint")
+        return spark.createDataFrame(
+            [], "member string, line string, __path string, __block bigint, __pos bigint, __kind string, __value variant"
+        )
     lines = parts[0]
     for part in parts[1:]:
         lines = lines.unionByName(part)
     paths = archives.select("archive_id", F.col("path").alias("__path"))
-    return (
-        lines.where(jl.line_kind("line") != jl.BLANK)
-        .join(paths, "archive_id")
-        .select("member", "line", "__path", "__block", "__pos")
+    return jl.with_parsed_lines(lines).join(paths, "archive_id").select(
+        "member", "line", "__path", "__block", "__pos", jl.KIND, jl.VALUE
     )
 
 
@@ -228,7 +237,7 @@ def ingest_archives(
     manifest_path = files.join(work_dir, f"manifest-{files.new_token()}")
     try:
         manifest = arc.extract_to_staging(spark, archives, staging, manifest_path)
-        lines = staged_lines(spark, staging, manifest, archives)
+        lines = staged_lines(spark, staging, manifest, archives).persist(StorageLevel.MEMORY_AND_DISK)
         if json_root is not None:
             done = {}
             for spec in DATASET:
@@ -236,8 +245,9 @@ def ingest_archives(
                 status = ks.write_text_once(lines.where(F.col("member") == spec.member).select("line"), path)
                 done[spec.name] = (status, spark.read.text(path))
         else:
-            objects = lines.where(jl.line_kind("line") == jl.OBJECT)
+            objects = lines.where(F.col(jl.KIND) == jl.OBJECT)
             done = load_lines_into_keyed_store(objects, root, ["__path", "__block", "__pos"], namespace)
+        lines.unpersist()
         # The report reads the stores, never the staging folder, so it stays
         # valid after a temporary staging folder is removed.
         report = status_report([(name, status, stored) for name, (status, stored) in done.items()])
