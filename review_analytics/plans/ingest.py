@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from review_analytics.parallel import run_concurrently
 from review_analytics.plans import city_questions as cq
 from review_analytics.sources import archives as arc
 from review_analytics.sources import files
@@ -68,25 +69,20 @@ def load_lines_into_keyed_store(
     schemas = jl.infer_schemas(lines.where(F.col("member").isin([s.member for s in pending])), "member") if pending else {}
     typed = {spec.name: schemas.get(spec.member, (T.StructType([]), False))[0] for spec in pending}
     _check_all_storable(typed)
-    done = {}
-    for spec in tables:
-        if spec in pending:
-            member_lines = lines.where(F.col("member") == spec.member).select("line", *order)
-            rows = jl.parse_objects(member_lines, typed[spec.name], keep=list(order))
-            status = ks.write_keyed_table(
-                rows,
-                root,
-                namespace,
-                spec.name,
-                spec.key,
-                order=list(order),
-                key_is_unique=spec.key_is_unique,
-                drop=list(order),
-            )
-        else:
-            status = "skipped"
-        done[spec.name] = (status, ks.read_keyed_table(lines.sparkSession, root, namespace, spec.name))
-    return done
+
+    def write(spec: TableSpec) -> str:
+        member_lines = lines.where(F.col("member") == spec.member).select("line", *order)
+        rows = jl.parse_objects(member_lines, typed[spec.name], keep=list(order))
+        return ks.write_keyed_table(
+            rows, root, namespace, spec.name, spec.key,
+            order=list(order), key_is_unique=spec.key_is_unique, drop=list(order),
+        )
+
+    written = run_concurrently(write, pending, lambda spec: spec.name)
+    return {
+        spec.name: (written.get(spec.name, "skipped"), ks.read_keyed_table(lines.sparkSession, root, namespace, spec.name))
+        for spec in tables
+    }
 
 
 # Staged line table.
@@ -239,11 +235,16 @@ def ingest_archives(
         manifest = arc.extract_to_staging(spark, archives, staging, manifest_path)
         lines = staged_lines(spark, staging, manifest, archives).persist(StorageLevel.MEMORY_AND_DISK)
         if json_root is not None:
-            done = {}
-            for spec in DATASET:
-                path = files.join(json_root, spec.name)
-                status = ks.write_text_once(lines.where(F.col("member") == spec.member).select("line"), path)
-                done[spec.name] = (status, spark.read.text(path))
+            statuses = run_concurrently(
+                lambda spec: ks.write_text_once(
+                    lines.where(F.col("member") == spec.member).select("line"), files.join(json_root, spec.name)
+                ),
+                DATASET,
+                lambda spec: spec.name,
+            )
+            done = {
+                spec.name: (statuses[spec.name], spark.read.text(files.join(json_root, spec.name))) for spec in DATASET
+            }
         else:
             objects = lines.where(F.col(jl.KIND) == jl.OBJECT)
             done = load_lines_into_keyed_store(objects, root, ["__path", "__block", "__pos"], namespace)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from review_analytics.parallel import run_concurrently
 from review_analytics.sources import files
 from review_analytics.sources.keyed_store import MissingTableError, read_keyed_table
 from review_analytics.tables import DATASET
@@ -66,11 +67,12 @@ def copy_dataset_to_json(spark: SparkSession, tables: Mapping[str, DataFrame], r
     Returns ``table_name, status, row_count`` with the rows each directory
     holds after the call.
     """
-    done = []
-    for name, df in tables.items():
-        path = files.join(root, name)
-        status = write_json_if_absent(df, path)
-        done.append((name, status, read_json_table(spark, path, df.schema)))
+    statuses = run_concurrently(
+        lambda item: write_json_if_absent(item[1], files.join(root, item[0])), tables.items(), lambda item: item[0]
+    )
+    done = [
+        (name, statuses[name], read_json_table(spark, files.join(root, name), df.schema)) for name, df in tables.items()
+    ]
     return status_report(done)
 
 
