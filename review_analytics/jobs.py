@@ -298,6 +298,13 @@ def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def keyed_store_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and array elements the keyed store would drop from each landed table."""
+    return quality.keyed_store_losses(
+        [(spec.name, _t(spark, tables_dir, spec.landed), list(spec.key), spec.key_is_unique) for spec in DATASET]
+    )
+
+
 def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan reviews, written once to a side table and read back."""
     path = files.join(new_run_dir(spark, "orphan_reviews"), "orphans")

@@ -11,6 +11,7 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from review_analytics.functions.columns import fold_city
 
@@ -39,6 +40,49 @@ def duplicate_key_report(tables: list[tuple[str, DataFrame, list[str]]]) -> Data
     return out
 
 
+def keyed_store_losses(tables: list[tuple[str, DataFrame, list[str], bool]]) -> DataFrame:
+    """``table_name, column_name, delivered, kept``: what the keyed store drops without saying so.
+
+    For each (name, table, key, key is unique): one row with ``column_name``
+    NULL comparing delivered rows with the rows the store keeps (one per key,
+    or all for a non-unique key), and one row per array column comparing
+    delivered elements with the elements its set keeps (no repeats, no
+    NULLs). Everything is counted in one aggregation per table, plus one
+    distinct-key count.
+    """
+    parts = []
+    for name, df, key, unique in tables:
+        arrays = [f.name for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)]
+        sums = [F.count(F.lit(1)).alias("__rows")]
+        for c in arrays:
+            sums.append(F.coalesce(F.sum(F.size(F.col(c))), F.lit(0)).alias(f"d_{c}"))
+            sums.append(F.coalesce(F.sum(F.size(F.array_distinct(F.array_compact(F.col(c))))), F.lit(0)).alias(f"k_{c}"))
+        totals = df.agg(*sums)
+        if unique:
+            # Two one-row aggregates side by side: stack them and take each column's value.
+            keys = df.select(*key).distinct().agg(F.count(F.lit(1)).alias("__keys"))
+            totals = totals.unionByName(keys, allowMissingColumns=True).agg(
+                *[F.max(c).alias(c) for c in totals.columns + ["__keys"]]
+            )
+        else:
+            totals = totals.withColumn("__keys", F.col("__rows"))
+        rows = [F.struct(F.lit(None).cast("string").alias("column_name"), F.col("__rows").alias("delivered"), F.col("__keys").alias("kept"))]
+        rows += [
+            F.struct(F.lit(c).alias("column_name"), F.col(f"d_{c}").alias("delivered"), F.col(f"k_{c}").alias("kept"))
+            for c in arrays
+        ]
+        parts.append(
+            totals.select(F.explode(F.array(*rows)).alias("r")).select(
+                F.lit(name).alias("table_name"), "r.column_name",
+                F.col("r.delivered").cast("bigint").alias("delivered"), F.col("r.kept").cast("bigint").alias("kept"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _known(ids: DataFrame, column: str, flag: str) -> DataFrame:
     return ids.select(F.col(column)).distinct().withColumn(flag, F.lit(True))
 
@@ -193,3 +237,18 @@ SELECT seq, review_id, date, newest_before,
        CAST(date_diff('day', CAST(date AS DATE), CAST(newest_before AS DATE)) AS INTEGER) AS days_late
 FROM w WHERE date_diff('day', CAST(date AS DATE), CAST(newest_before AS DATE)) > 30
 """
+
+KEYED_STORE_LOSSES_SQL = """
+SELECT 'business' AS table_name, CAST(NULL AS VARCHAR) AS column_name, count(*) AS delivered,
+       (SELECT count(*) FROM (SELECT DISTINCT business_id FROM businesses)) AS kept FROM businesses
+UNION ALL SELECT 'business', 'attributes', sum(coalesce(len(attributes), 0)), sum(coalesce(len(list_distinct(attributes)), 0)) FROM businesses
+UNION ALL SELECT 'business', 'categories', sum(coalesce(len(categories), 0)), sum(coalesce(len(list_distinct(categories)), 0)) FROM businesses
+UNION ALL SELECT 'business', 'hours', sum(coalesce(len(hours), 0)), sum(coalesce(len(list_distinct(hours)), 0)) FROM businesses
+UNION ALL SELECT 'review', NULL, count(*), (SELECT count(*) FROM (SELECT DISTINCT review_id FROM reviews)) FROM reviews
+UNION ALL SELECT 'user', NULL, count(*), (SELECT count(*) FROM (SELECT DISTINCT user_id FROM reviewers)) FROM reviewers
+UNION ALL SELECT 'user', 'friends', sum(coalesce(len(friends), 0)), sum(coalesce(len(list_distinct(friends)), 0)) FROM reviewers
+UNION ALL SELECT 'user', 'elite', sum(coalesce(len(elite), 0)), sum(coalesce(len(list_distinct(elite)), 0)) FROM reviewers
+UNION ALL SELECT 'tip', NULL, count(*), (SELECT count(*) FROM (SELECT DISTINCT user_id, business_id FROM tips)) FROM tips
+UNION ALL SELECT 'checkin', NULL, count(*), count(*) FROM checkins
+UNION ALL SELECT 'checkin', 'time', sum(coalesce(len(time), 0)), sum(coalesce(len(list_distinct(time)), 0)) FROM checkins
+"""

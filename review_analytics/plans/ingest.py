@@ -225,11 +225,11 @@ def ingest_archives(
 
     ``root`` receives keyed tables; with ``json_root`` the tables are copied
     as JSON-lines directories instead, every non-blank line kept verbatim.
-    Without ``staging`` a temporary staging folder is made under
+    Without ``staging`` a new temporary staging folder is made under
     ``work_dir`` and deleted at the end; a given staging folder is kept.
     """
     temporary = staging is None
-    staging = staging or files.join(work_dir, "staging")
+    staging = staging or files.join(work_dir, f"staging-{files.new_token()}")
     manifest_path = files.join(work_dir, f"manifest-{files.new_token()}")
     try:
         manifest = arc.extract_to_staging(spark, archives, staging, manifest_path)

@@ -91,15 +91,16 @@ class BatchLog:
         return self.read_parts(spark, schema)
 
     def compact(self, spark: SparkSession) -> None:
-        """Fold all live parts into one base part (as ``read`` sees them) and remove the folded parts."""
+        """Fold all live parts into one base part, as ``read`` sees them.
+
+        Later reads start from the newest base and skip the parts it covers.
+        Folded parts stay where they are: they may come from earlier runs,
+        and removing them is left to the store's retention policy.
+        """
         batches = self._complete(_BATCH)
         if not batches:
             return
-        last = batches[-1][0]
-        old_bases = self._complete(_BASE)
-        write_parquet_once(self.read(spark), self._part(_BASE, last))
-        for _, part in batches + old_bases:
-            files.delete_created_dir(part)
+        write_parquet_once(self.read(spark), self._part(_BASE, batches[-1][0]))
 
 
 class KeyedLog(BatchLog):

@@ -239,3 +239,18 @@ def test_json_scan_matches_python_parse(spark):
         if obj and obj.get("review_id") in stars and obj.get("stars") is not None:
             assert isinstance(stars[obj["review_id"]], float)
     del _json
+
+
+def test_archives_on_a_file_system_are_listed_and_read_by_path(spark, scratch):
+    # Made-up archive files; extraction opens each one inside its task.
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i in range(3):
+        with open(os.path.join(landing, f"delivery-{i}.tar.gz"), "wb") as fh:
+            fh.write(_tar([("dataset_tip.json", '{"user_id": "u%d", "business_id": "b", "seq": %d}\n' % (i, i))]))
+    listed = arc.scan_archive_files(spark, os.path.join(landing, "*.tar.gz"))
+    assert listed.count() == 3 and listed.select("archive_id").distinct().count() == 3
+    staging = files.join(scratch, "staging")
+    manifest = arc.extract_to_staging(spark, listed.select("archive_id", "path"), staging, files.join(scratch, "m"))
+    assert {r["status"] for r in manifest.collect()} == {"extracted"}
+    assert sorted(r[0] for r in spark.read.json(files.join(staging, "dataset_tip.json")).select("user_id").collect()) == ["u0", "u1", "u2"]

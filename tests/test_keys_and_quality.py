@@ -21,6 +21,7 @@ CASES = [
     (jobs.dangling_references, quality.DANGLING_REFERENCES_SQL),
     (jobs.city_spelling_variants, quality.CITY_SPELLING_VARIANTS_SQL),
     (jobs.late_reviews, quality.LATE_REVIEWS_SQL),
+    (jobs.keyed_store_losses, quality.KEYED_STORE_LOSSES_SQL),
     (jobs.keyed_table_scan, keys.ARRAY_TO_SET_SQL.replace("FROM businesses", "FROM businesses QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY seq DESC) = 1")),
 ]
 
