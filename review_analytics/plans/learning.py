@@ -12,6 +12,7 @@ so a model is always judged on rows it never saw.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
@@ -32,50 +33,60 @@ def holdout_flag(id_column: str, folds: int = 5) -> F.Column:
 
 def review_stars_from_text(
     reviews: DataFrame,
-    num_features: int = 1 << 16,
-    max_iter: int = 30,
-    reg_params: tuple[float, ...] = (0.003, 0.01, 0.03),
+    num_features: int = 1 << 14,
+    max_iter: int = 20,
+    reg_params: tuple[float, ...] = (0.01, 0.03),
 ) -> DataFrame:
     """``review_id, stars, predicted_stars, split`` for every kept review.
 
     Reviews with a star value train the model unless held out; every kept
-    review is scored, NULL text reading as empty. The L1 penalty is chosen
-    on a validation split of the training rows, so words that carry no
+    review is scored, NULL text reading as empty. Features (hashed token
+    counts weighted by IDF) are computed once and kept across the
+    optimiser's passes; the L1 penalty is chosen on a validation split of the
+    training rows, candidates fitted side by side, so words that carry no
     signal are dropped rather than fitted to noise.
     """
+    spark = reviews.sparkSession
+    shared_root(spark)
     kept = latest_per_key(reviews.select("review_id", "stars", "text", "seq"), ["review_id"]).select(
         "review_id",
         "stars",
         F.coalesce(F.col("text"), F.lit("")).alias("text"),
         F.when(holdout_flag("review_id"), "holdout").otherwise("train").alias("split"),
     )
-    # Fitting passes over the rows several times; checkpointing once keeps
-    # the key de-duplication from running again in every pass.
-    shared_root(reviews.sparkSession)
     kept = kept.checkpoint()
     training = kept.where((F.col("split") == "train") & F.col("stars").isNotNull()).withColumn(
         "label", F.col("stars").cast("double")
     )
-    classifier = LogisticRegression(
-        featuresCol="features", labelCol="label", maxIter=max_iter, elasticNetParam=1.0, family="multinomial"
-    )
-    pipeline = Pipeline(
+    featurizer = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", minTokenLength=2),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            classifier,
         ]
+    ).fit(training)
+    features = (
+        featurizer.transform(training)
+        .select("label", "features")
+        .repartition(spark.sparkContext.defaultParallelism)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    classifier = LogisticRegression(
+        featuresCol="features", labelCol="label", maxIter=max_iter, elasticNetParam=1.0, family="multinomial"
     )
     search = TrainValidationSplit(
-        estimator=pipeline,
+        estimator=classifier,
         estimatorParamMaps=ParamGridBuilder().addGrid(classifier.regParam, list(reg_params)).build(),
         evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
         trainRatio=0.8,
         seed=11,
+        parallelism=len(reg_params),
     )
-    model = search.fit(training).bestModel
-    scored = model.transform(kept)
+    try:
+        model = search.fit(features).bestModel
+    finally:
+        features.unpersist()
+    scored = model.transform(featurizer.transform(kept))
     return scored.select("review_id", "stars", F.col("prediction").cast("bigint").alias("predicted_stars"), "split")
 
 
