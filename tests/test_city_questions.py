@@ -92,3 +92,13 @@ def test_results_do_not_depend_on_partitioning(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     b = [tuple(x) for x in jobs.top_reviewers_in_busiest_city(spark, d).collect()]
     assert a == b
+
+
+def test_cluster_settings_scale_partitions():
+    from review_analytics.session import cluster_settings
+
+    small = cluster_settings(10 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = cluster_settings(100 * (1 << 40), 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
