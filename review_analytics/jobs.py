@@ -54,6 +54,25 @@ def busiest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cq.busiest_city(_t(spark, tables_dir, "businesses"))
 
 
+def filter_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship's equality filter: business rows of the busiest city."""
+    return cq.busiest_city_businesses(_t(spark, tables_dir, "businesses"))
+
+
+def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship's projection after its three-way join: stars, user_id, name."""
+    return cq.rated_reviews_in_busiest_city(
+        _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers")
+    )
+
+
+def filter_having(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship's HAVING step: every user with more than five ratings in the busiest city."""
+    return cq.frequent_reviewers_in_busiest_city(
+        _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers")
+    )
+
+
 def top_reviewers_in_busiest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cq.top_reviewers_in_busiest_city(
         _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers")

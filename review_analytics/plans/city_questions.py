@@ -65,7 +65,12 @@ def _busiest_city_businesses(businesses: DataFrame) -> DataFrame:
     a NULL city.
     """
     city = busiest_city(businesses).select("city")
-    return businesses.join(F.broadcast(city), "city", "left_semi")
+    return businesses.join(F.broadcast(city), "city", "left_semi").select(*businesses.columns)
+
+
+def busiest_city_businesses(businesses: DataFrame) -> DataFrame:
+    """Every business row (all columns) whose city equals the busiest city, exactly."""
+    return _busiest_city_businesses(businesses)
 
 
 def join_business_reviews(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -142,6 +147,21 @@ def rating_order() -> list:
     ]
 
 
+def rated_reviews_in_busiest_city(businesses: DataFrame, reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """``stars, user_id, name``: the three columns the flagship keeps after its three-way join."""
+    return join_review_users(businesses, reviews, reviewers).select("stars", "user_id", "name")
+
+
+def frequent_reviewers_in_busiest_city(
+    businesses: DataFrame, reviews: DataFrame, reviewers: DataFrame, min_ratings: int = 5
+) -> DataFrame:
+    """Every ``(user_id, name)`` with more than ``min_ratings`` ratings in the busiest city, unordered."""
+    city_businesses = _busiest_city_businesses(businesses).select("business_id")
+    city_reviews = city_businesses.join(reviews.select("business_id", "user_id", "stars"), "business_id")
+    stats = _rating_stats(_sum_stars(city_reviews, "user_id"), reviewers)
+    return stats.where(F.col("count_ratings") > min_ratings)
+
+
 def top_reviewers_in_busiest_city(
     businesses: DataFrame,
     reviews: DataFrame,
@@ -159,10 +179,8 @@ def top_reviewers_in_busiest_city(
     are reduced to per-user sums before the reviewers are joined; a top-k
     keeps ``k`` rows per task.
     """
-    city_businesses = _busiest_city_businesses(businesses).select("business_id")
-    city_reviews = city_businesses.join(reviews.select("business_id", "user_id", "stars"), "business_id")
-    stats = _rating_stats(_sum_stars(city_reviews, "user_id"), reviewers)
-    return stats.where(F.col("count_ratings") > min_ratings).orderBy(*rating_order()).limit(k)
+    frequent = frequent_reviewers_in_busiest_city(businesses, reviews, reviewers, min_ratings)
+    return frequent.orderBy(*rating_order()).limit(k)
 
 
 # Reference SQL for the questions above, over views named after the landed
@@ -195,6 +213,24 @@ SELECT p.business_id, p.review_id, p.user_id, p.stars, p.seq, u.name
 FROM ({JOIN_BUSINESS_REVIEWS_SQL}) p JOIN reviewers u ON u.user_id = p.user_id
 """
 
+FILTER_EQUALS_SQL = f"""
+SELECT b.* FROM businesses b JOIN ({BUSIEST_CITY_SQL}) t ON b.city = t.city
+"""
+
+PROJECT_COLUMNS_SQL = f"""
+SELECT stars, user_id, name FROM ({JOIN_REVIEW_USERS_SQL}) j
+"""
+
+FILTER_HAVING_SQL = f"""
+SELECT r.user_id, u.name, avg(r.stars) AS avg_rating, count(r.stars) AS count_ratings
+FROM businesses b
+JOIN ({BUSIEST_CITY_SQL}) t ON b.city = t.city
+JOIN reviews r ON r.business_id = b.business_id
+JOIN reviewers u ON u.user_id = r.user_id
+GROUP BY r.user_id, u.name
+HAVING count(r.stars) > 5
+"""
+
 USER_RATING_STATS_SQL = """
 SELECT r.user_id, u.name, avg(r.stars) AS avg_rating, count(r.stars) AS count_ratings
 FROM reviews r JOIN reviewers u ON u.user_id = r.user_id

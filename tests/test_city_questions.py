@@ -15,6 +15,9 @@ CASES = [
     (jobs.join_business_reviews, cq.JOIN_BUSINESS_REVIEWS_SQL, False),
     (jobs.join_review_users, cq.JOIN_REVIEW_USERS_SQL, False),
     (jobs.user_rating_stats, cq.USER_RATING_STATS_SQL, False),
+    (jobs.filter_equals, cq.FILTER_EQUALS_SQL, False),
+    (jobs.project_columns, cq.PROJECT_COLUMNS_SQL, False),
+    (jobs.filter_having, cq.FILTER_HAVING_SQL, False),
     (jobs.top_reviewers_in_busiest_city, cq.TOP_REVIEWERS_IN_BUSIEST_CITY_SQL, True),
 ]
 
