@@ -39,7 +39,7 @@ USER = TableSpec("user", "reviewers", "dataset_user.json", ("user_id",))
 TIP = TableSpec("tip", "tips", "dataset_tip.json", ("user_id", "business_id"))
 CHECKIN = TableSpec("checkin", "checkins", "dataset_checkin.json", ("business_id",), key_is_unique=False)
 
-# Load order of the keyed store, as the original job loads them.
+# The five tables, in the order the keyed store loads them.
 DATASET: tuple[TableSpec, ...] = (CHECKIN, BUSINESS, REVIEW, TIP, USER)
 BY_NAME = {spec.name: spec for spec in DATASET}
 BY_MEMBER = {spec.member: spec for spec in DATASET}
