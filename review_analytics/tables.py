@@ -45,9 +45,42 @@ BY_NAME = {spec.name: spec for spec in DATASET}
 BY_MEMBER = {spec.member: spec for spec in DATASET}
 
 
+# Column names and types of the landed tables: the records of the five source
+# files as a schema-inferring JSON reader lands them, plus ``seq`` (delivery
+# position), and the two raw-delivery tables.
+LANDED_SCHEMAS = {
+    "businesses": (
+        "business_id string, name string, neighborhood string, address string, city string, state string, "
+        "postal_code string, latitude double, longitude double, stars double, review_count bigint, "
+        "is_open bigint, attributes array<string>, categories array<string>, hours array<string>, "
+        "type string, seq bigint"
+    ),
+    "reviewers": (
+        "user_id string, name string, review_count bigint, member_since string, friends array<string>, "
+        "useful bigint, funny bigint, cool bigint, fans bigint, elite array<string>, average_stars double, "
+        "type string, seq bigint"
+    ),
+    "reviews": (
+        "review_id string, user_id string, business_id string, stars bigint, date string, text string, "
+        "useful bigint, funny bigint, cool bigint, type string, seq bigint"
+    ),
+    "tips": "user_id string, business_id string, text string, date string, likes bigint, type string, seq bigint",
+    "checkins": "business_id string, time array<string>, type string, seq bigint",
+    "feed_lines": "line_id bigint, delivery_id bigint, member string, line_no bigint, line string",
+    "feed_archives": "archive_id bigint, path string, received_at timestamp, content binary",
+}
+
+
 def read_landed(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Read one landed Parquet table ``<tables_dir>/<table>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
+    """Read one landed Parquet table ``<tables_dir>/<table>.parquet``.
+
+    Known tables are read with their declared schema, so opening a table
+    runs no job to read file footers; Parquet still prunes columns and pushes
+    filters down as usual.
+    """
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    schema = LANDED_SCHEMAS.get(table)
+    return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
 
 
 def read_landed_set(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
