@@ -73,16 +73,17 @@ def load_lines_into_keyed_store(
     def write(spec: TableSpec) -> str:
         member_lines = lines.where(F.col("member") == spec.member).select("line", *order)
         rows = jl.parse_objects(member_lines, typed[spec.name], keep=list(order))
-        return ks.write_keyed_table(
+        return ks.write_keyed_table_with_schema(
             rows, root, namespace, spec.name, spec.key,
             order=list(order), key_is_unique=spec.key_is_unique, drop=list(order),
         )
 
     written = run_concurrently(write, pending, lambda spec: spec.name)
-    return {
-        spec.name: (written.get(spec.name, "skipped"), ks.read_keyed_table(lines.sparkSession, root, namespace, spec.name))
-        for spec in tables
-    }
+    done = {}
+    for spec in tables:
+        status, schema = written.get(spec.name, ("skipped", None))
+        done[spec.name] = (status, ks.read_keyed_table(lines.sparkSession, root, namespace, spec.name, schema))
+    return done
 
 
 # Staged line table.
@@ -165,7 +166,7 @@ def ingest_feed_lines(spark: SparkSession, feed_lines: DataFrame, root: str, nam
     finally:
         classified.unpersist()
     quarantined = (
-        spark.read.parquet(quarantine_path)
+        spark.read.schema("line_id bigint, member string, reason string").parquet(quarantine_path)
         .groupBy("member")
         .agg(F.count(F.lit(1)).alias("quarantined"))
         .select(_member_table()[F.col("member")].alias("table_name"), "quarantined")

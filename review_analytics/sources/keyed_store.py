@@ -112,9 +112,26 @@ def write_keyed_table(
     With ``strict_types`` every column must be storable (see
     ``is_storable``); the check runs on the schema before any data moves.
     """
+    return write_keyed_table_with_schema(
+        df, root, namespace, table, key, order, key_is_unique, drop, strict_types
+    )[0]
+
+
+def write_keyed_table_with_schema(
+    df: DataFrame,
+    root: str,
+    namespace: str,
+    table: str,
+    key: Sequence[str],
+    order: Sequence[str] | None = ("seq",),
+    key_is_unique: bool = True,
+    drop: Sequence[str] = (),
+    strict_types: bool = True,
+) -> tuple[str, T.StructType | None]:
+    """``write_keyed_table``, also returning the stored schema when this call wrote the table."""
     target = table_path(root, namespace, table)
     if files.write_state(target) == "complete":
-        return "skipped"
+        return "skipped", None
     rows, stored_key = prepare_keyed_rows(df, key, order, key_is_unique, drop)
     if strict_types:
         check_storable(rows.schema, f"{namespace}.{table}")
@@ -125,16 +142,22 @@ def write_keyed_table(
         files.rename(pending, target)
     finally:
         files.delete_created_dir(pending)
-    return "written"
+    return "written", rows.schema
+
 
+def read_keyed_table(
+    spark: SparkSession, root: str, namespace: str, table: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """Read a whole keyed table by namespace and name; raise if it is absent or incomplete.
 
-def read_keyed_table(spark: SparkSession, root: str, namespace: str, table: str) -> DataFrame:
-    """Read a whole keyed table by namespace and name; raise if it is absent or incomplete."""
+    With ``schema`` (known when the caller just wrote the table) no job is
+    needed to read file footers.
+    """
     target = table_path(root, namespace, table)
     state = files.write_state(target)
     if state == "absent":
         raise MissingTableError(f"keyed table {namespace}.{table} does not exist under {root}")
-    return spark.read.parquet(target)
+    return spark.read.schema(schema).parquet(target) if schema is not None else spark.read.parquet(target)
 
 
 def stored_row_count(spark: SparkSession, root: str, namespace: str, table: str) -> DataFrame:
