@@ -211,6 +211,7 @@ class IngestResult:
     manifest: DataFrame
     staging: str
     staging_removed: bool
+    tables: dict[str, DataFrame]
 
 
 def ingest_archives(
@@ -256,7 +257,7 @@ def ingest_archives(
     finally:
         if temporary:
             files.delete_created_dir(staging)
-    return IngestResult(report, manifest, staging, temporary)
+    return IngestResult(report, manifest, staging, temporary, {name: stored for name, (_, stored) in done.items()})
 
 
 @dataclass
@@ -282,8 +283,9 @@ def city_report(tables: dict[str, DataFrame]) -> CityReport:
 def dataset_report(spark: SparkSession, archives: DataFrame, work_dir: str, staging: str | None = None) -> CityReport:
     """Entry job: ingest every archive into the keyed store, then answer the four questions."""
     root = files.join(work_dir, "store")
-    ingest_archives(spark, archives, work_dir, root=root, staging=staging)
-    return city_report(load_dataset(spark, "keyed", root, namespace=NAMESPACE))
+    stored = ingest_archives(spark, archives, work_dir, root=root, staging=staging).tables
+    schemas = {name: df.schema for name, df in stored.items()}
+    return city_report(load_dataset(spark, "keyed", root, namespace=NAMESPACE, schemas=schemas))
 
 
 def staged_report(spark: SparkSession, feed_lines: DataFrame, work_dir: str) -> CityReport:

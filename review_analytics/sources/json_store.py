@@ -89,7 +89,8 @@ def load_dataset(
     ``store`` is 'json' (directories ``<root>/<table>``) or 'keyed'
     (``<root>/<namespace>/<table>``). ``names`` maps logical names (business,
     review, user, tip, checkin) to stored table names, defaulting to the
-    logical names.
+    logical names. ``schemas`` (by logical name) saves reading them from the
+    files when they are known.
     """
     names = dict(names or {})
     loaded, missing = {}, []
@@ -100,7 +101,7 @@ def load_dataset(
                 schema = (schemas or {}).get(spec.name)
                 loaded[spec.name] = read_json_table(spark, files.join(root, stored), schema)
             elif store == "keyed":
-                loaded[spec.name] = read_keyed_table(spark, root, namespace, stored)
+                loaded[spec.name] = read_keyed_table(spark, root, namespace, stored, (schemas or {}).get(spec.name))
             else:
                 raise ValueError(f"unknown store {store!r}; use 'json' or 'keyed'")
         except MissingTableError:
