@@ -12,7 +12,7 @@ changes afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -25,10 +25,16 @@ _BATCH, _BASE = "batch-", "base-"
 
 
 class BatchLog:
-    """Append-only parts, one per micro-batch id, each written at most once."""
+    """Append-only parts, one per micro-batch id, each written at most once.
 
-    def __init__(self, path: str):
+    ``combine`` (optional) folds rows of many parts into fewer rows with the
+    same meaning, for example summing per-key deltas; compaction stores the
+    combined rows.
+    """
+
+    def __init__(self, path: str, combine: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path
+        self.combine = combine
 
     def _part(self, prefix: str, batch_id: int) -> str:
         return files.join(self.path, f"{prefix}{batch_id:012d}")
@@ -100,7 +106,15 @@ class BatchLog:
         batches = self._complete(_BATCH)
         if not batches:
             return
-        write_parquet_once(self.read(spark), self._part(_BASE, batches[-1][0]))
+        rows = self.read(spark)
+        if self.combine is not None:
+            rows = self.combine(rows)
+        write_parquet_once(rows, self._part(_BASE, batches[-1][0]))
+
+    def compact_every(self, spark: SparkSession, batch_id: int, every: int) -> None:
+        """Compact after every ``every``-th batch."""
+        if (batch_id + 1) % every == 0:
+            self.compact(spark)
 
 
 class KeyedLog(BatchLog):
