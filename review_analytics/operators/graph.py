@@ -1,10 +1,10 @@
 """Friend-graph algorithms as iterated DataFrame joins and aggregations.
 
-Both algorithms keep one row per node and one per edge; each round is a join
-of edges with node values and a grouped reduction (``min`` or ``sum``), both
-combined map-side, so a user with a friend list far longer than anyone
+Both algorithms keep one row per node or edge; each round is a join and a
+grouped reduction (``min`` or ``sum``), combined map-side, so a user with a friend list far longer than anyone
 else's is reduced inside each task. Node tables are checkpointed to the
-shared checkpoint folder every round, which cuts the lineage and lets a lost executor's work be read
+shared checkpoint folder every round (edges for components, ranks for
+PageRank), which cuts the lineage and lets a lost executor's work be read
 back instead of recomputed from the first round.
 The driver only sees one number per round, to decide whether to go on.
 """
@@ -29,32 +29,59 @@ def friend_edges(users: DataFrame, node: str = "user_id", friends: str = "friend
     )
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Undirected edges as ``src, dst`` in both directions, without repeats or self-loops."""
+    flipped = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return pairs.unionByName(flipped).where(F.col("src") != F.col("dst")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the smallest id of the node's neighbourhood."""
+    smallest = edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m"))
+    pairs = edges.where(F.col("dst") > F.col("src")).join(smallest, "src").select(
+        F.col("dst").alias("src"), F.col("m").alias("dst")
+    )
+    return _both_ways(pairs)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    smaller = edges.where(F.col("dst") < F.col("src"))
+    smallest = smaller.groupBy("src").agg(F.min("dst").alias("m"))
+    neighbours = smaller.join(smallest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    centre = smallest.select("src", F.col("m").alias("dst"))
+    return _both_ways(neighbours.unionByName(centre))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "user_id") -> DataFrame:
     """``<node>, component, size``: component is the smallest node id of its connected component.
 
-    Edges are taken as undirected. Minimum-label propagation: every node
-    takes the smallest label among itself and its neighbours until no label
-    changes; this ends after at most the diameter of the largest component.
+    Edges are taken as undirected. Alternating large-star and small-star
+    rounds (Kiveris et al., "Connected Components in MapReduce and Beyond",
+    2014) rewire the edges until every component is a star around its
+    smallest id; that takes O(log^2 n) rounds even for long chains. Each
+    round is a grouped ``min`` (combined map-side) and a join, and the edge
+    table is checkpointed after each round. It stops when a round leaves the
+    edges unchanged; a node's component is then the smallest of itself and
+    its neighbours.
     """
     shared_root(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("id"), F.col(node).alias("label")).checkpoint()
+    current = _both_ways(edges.select("src", "dst")).checkpoint()
     while True:
-        offered = (
-            both.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("offered"))
-        )
-        updated = (
-            labels.join(offered, "id", "left")
-            .select("id", F.least("label", F.coalesce("offered", "label")).alias("label"), (F.col("offered") < F.col("label")).alias("moved"))
-            .checkpoint()
+        rewired = _small_star(_large_star(current)).checkpoint()
+        compared = rewired.withColumn("__new", F.lit(True)).join(
+            current.withColumn("__old", F.lit(True)), ["src", "dst"], "full_outer"
         )
-        moved = updated.where(F.col("moved")).limit(1).count()
-        labels = updated.select("id", "label")
-        if not moved:
+        changed = compared.where(F.col("__new").isNull() | F.col("__old").isNull()).limit(1).count()
+        current = rewired
+        if not changed:
             break
+    centre = current.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("nearest"))
+    labels = (
+        nodes.select(F.col(node).alias("id"))
+        .join(centre, "id", "left")
+        .select("id", F.least(F.col("id"), F.coalesce("nearest", "id")).alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("id").alias(node), F.col("label").alias("component"), "size")
 

@@ -54,6 +54,19 @@ def test_components_of_small_graph(spark):
     assert got == {"a": ("a", 1), "b": ("b", 3), "c": ("b", 3), "d": ("b", 3), "e": ("e", 1)}
 
 
+def test_components_of_a_long_chain(spark):
+    # A made-up path of 400 nodes whose ids do not follow the path.
+    import random
+
+    ids = [f"n{i:04d}" for i in range(400)]
+    random.Random(2).shuffle(ids)
+    nodes = spark.createDataFrame([(i,) for i in ids], "user_id string")
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src string, dst string")
+    got = graph.connected_components(nodes, edges).collect()
+    assert {r["component"] for r in got} == {"n0000"}
+    assert {r["size"] for r in got} == {400}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_pagerank_matches_power_iteration(spark, scale):
     d = tables_dir(scale)
