@@ -1,11 +1,11 @@
 """Friend-graph algorithms as iterated DataFrame joins and aggregations.
 
 Both algorithms keep one row per node or edge; each round is a join and a
-grouped reduction (``min`` or ``sum``), combined map-side, so a user with a friend list far longer than anyone
-else's is reduced inside each task. Node tables are checkpointed to the
-shared checkpoint folder every round (edges for components, ranks for
-PageRank), which cuts the lineage and lets a lost executor's work be read
-back instead of recomputed from the first round.
+grouped reduction (``min`` or ``sum``), combined map-side, so a user with a
+friend list far longer than anyone else's is reduced inside each task. The
+round's table (edges for components, ranks for PageRank) is checkpointed to
+the shared checkpoint folder, which cuts the lineage and lets a lost
+executor's work be read back instead of recomputed from the first round.
 The driver only sees one number per round, to decide whether to go on.
 """
 
