@@ -30,6 +30,7 @@ def test_matches_reference_sql(spark, scale, job, sql, ordered):
 
 
 def _edge_tables(spark, extra_null_city=0, no_businesses=False):
+    # Made-up businesses, users and reviews covering the edge cases of the questions.
     business = [("b1", "Alpha"), ("b2", "Alpha"), ("b3", "Beta"), ("b4", "Beta"), ("b5", None), ("b6", "alpha")]
     business += [(f"bn{i}", None) for i in range(extra_null_city)]
     if no_businesses:

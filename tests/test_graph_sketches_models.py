@@ -48,6 +48,7 @@ def test_components_match_union_find(spark, scale):
 
 
 def test_components_of_small_graph(spark):
+    # A made-up graph: a singleton, a three-node component and a self-loop.
     nodes = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), ("e",)], "user_id string")
     edges = spark.createDataFrame([("b", "c"), ("d", "c"), ("e", "e")], "src string, dst string")
     got = {r[0]: (r[1], r[2]) for r in graph.connected_components(nodes, edges).collect()}

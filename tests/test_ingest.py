@@ -88,6 +88,7 @@ def test_hostile_names_plain_tar_and_shards(spark, scratch):
 
 
 def test_truncated_archive_fails_without_visible_member(spark, scratch):
+    # A made-up archive, deliberately cut in half.
     good = _tar([("dataset_review.json", '{"review_id": "r1"}\n' * 5000)], gz=False)
     archives = spark.createDataFrame([(1, "p/a.tar", good[: len(good) // 2])], "archive_id bigint, path string, content binary")
     staging = files.join(scratch, "staging")

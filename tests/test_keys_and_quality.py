@@ -42,6 +42,7 @@ def test_dedup_is_idempotent_and_partition_independent(spark):
 
 
 def test_array_to_set_edge_cases(spark):
+    # Made-up arrays with repeats, NULLs, case and trailing-space variants.
     df = spark.createDataFrame([(["b", "a", None, "b", "B", "Food", "Food "],), ([],), (None,)], "a array<string>")
     got = [r[0] for r in keys.array_columns_to_sets(df).collect()]
     assert got == [["B", "Food", "Food ", "a", "b"], [], []]
