@@ -136,6 +136,10 @@ def checkin_rows_per_business(spark: SparkSession, tables_dir: str) -> DataFrame
     return rs.checkin_rows_per_business(_t(spark, tables_dir, "checkins"))
 
 
+def checkins_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rs.checkins_by_hour(_t(spark, tables_dir, "checkins"))
+
+
 def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.reviewer_activity(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "businesses"))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from review_analytics.functions.columns import month_of
+from review_analytics.functions.columns import as_set, month_of
 from review_analytics.operators.keys import latest_per_key
 from review_analytics.operators.topk import top_k_per_group
 from review_analytics.plans import city_questions as cq
@@ -149,6 +149,22 @@ def checkin_rows_per_business(checkins: DataFrame) -> DataFrame:
     )
 
 
+def checkins_by_hour(checkins: DataFrame) -> DataFrame:
+    """``day, hour, nr_checkins``: check-ins per weekday and hour over all businesses.
+
+    Each slot entry ``Day-H:count`` of a row's time set (as the keyed store
+    keeps it: repeats and NULLs dropped) adds ``count`` to its day and hour.
+    Entries that do not follow the pattern are skipped. At most 7 x 24
+    groups, combined map-side.
+    """
+    pattern = r"^([A-Za-z]+)-(\d{1,2}):(\d+)$"
+    slots = checkins.select(F.explode(as_set("time")).alias("slot")).where(F.col("slot").rlike(pattern))
+    return slots.groupBy(
+        F.regexp_extract("slot", pattern, 1).alias("day"),
+        F.regexp_extract("slot", pattern, 2).cast("int").alias("hour"),
+    ).agg(F.sum(F.regexp_extract("slot", pattern, 3).cast("bigint")).alias("nr_checkins"))
+
+
 def reviewer_activity(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Per user_id of the kept reviews: reviews, distinct businesses and distinct known cities.
 
@@ -296,3 +312,12 @@ FROM kr r JOIN kb b ON r.business_id = b.business_id
 WHERE r.stars IS NOT NULL
 GROUP BY b.city, r.stars
 """
+
+CHECKINS_BY_HOUR_SQL = """
+WITH slots AS (SELECT unnest(list_distinct(time)) AS slot FROM checkins),
+ok AS (SELECT slot FROM slots WHERE regexp_matches(slot, '^([A-Za-z]+)-(\\d{1,2}):(\\d+)$'))
+SELECT regexp_extract(slot, '^([A-Za-z]+)-', 1) AS day,
+       CAST(regexp_extract(slot, '-(\\d{1,2}):', 1) AS INTEGER) AS hour,
+       CAST(sum(CAST(regexp_extract(slot, ':(\\d+)$', 1) AS BIGINT)) AS BIGINT) AS nr_checkins
+FROM ok GROUP BY 1, 2
+"""

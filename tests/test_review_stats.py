@@ -15,6 +15,7 @@ CASES = [
     (jobs.reviews_per_month, rs.REVIEWS_PER_MONTH_SQL, False),
     (jobs.tips_per_business, rs.TIPS_PER_BUSINESS_SQL, False),
     (jobs.checkin_rows_per_business, rs.CHECKIN_ROWS_PER_BUSINESS_SQL, False),
+    (jobs.checkins_by_hour, rs.CHECKINS_BY_HOUR_SQL, False),
     (jobs.reviewer_activity, rs.REVIEWER_ACTIVITY_SQL, False),
     (jobs.review_star_join, rs.REVIEW_STAR_JOIN_SQL, False),
     (jobs.city_star_histogram, rs.CITY_STAR_HISTOGRAM_SQL, False),
