@@ -130,3 +130,35 @@ def test_dataset_load_and_copy_count_every_row(spark, scale):
     copy = jobs.json_dataset_copy(spark, d).collect()
     assert {r["table_name"]: r["row_count"] for r in copy} == want
     assert {r["status"] for r in copy} == {"written"}
+
+
+def test_array_to_set_is_idempotent(spark):
+    d = tables_dir("odd")
+    businesses = spark.read.parquet(os.path.join(d, "businesses.parquet"))
+    once = keys.array_columns_to_sets(businesses)
+    twice = keys.array_columns_to_sets(once)
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
+
+
+def test_json_and_keyed_stores_answer_alike_when_keys_are_unique(spark, scratch):
+    from review_analytics.plans import city_questions as cq
+    from review_analytics.tables import DATASET
+
+    d = tables_dir("odd")
+    unique = {}
+    for spec in DATASET:
+        df = spark.read.parquet(os.path.join(d, f"{spec.landed}.parquet"))
+        unique[spec.name] = keys.latest_per_key(df, spec.key) if spec.key_is_unique else df
+    json_root, keyed_root = files.join(scratch, "json"), files.join(scratch, "keyed")
+    js.copy_dataset_to_json(spark, unique, json_root)
+    for spec in DATASET:
+        ks.write_keyed_table(unique[spec.name], keyed_root, "ns", spec.name, spec.key, key_is_unique=spec.key_is_unique)
+    schemas = {name: df.schema for name, df in unique.items()}
+    from_json = js.load_dataset(spark, "json", json_root, schemas=schemas)
+    from_keyed = js.load_dataset(spark, "keyed", keyed_root, namespace="ns")
+
+    def answer(t):
+        return [tuple(r) for r in cq.top_reviewers_in_busiest_city(t["business"], t["review"], t["user"]).collect()]
+
+    assert answer(from_json) == answer(from_keyed)
+    assert cq.city_count(from_json["business"]).first()[0] == cq.city_count(from_keyed["business"]).first()[0]
