@@ -295,6 +295,15 @@ def archive_to_json_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_archives(spark, archives, work, json_root=files.join(work, "json")).report
 
 
+def ingest_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract every archive once and load both stores from it: ``target, table_name, status, row_count``."""
+    work = new_run_dir(spark, "ingest_pipeline")
+    archives = _t(spark, tables_dir, "feed_archives")
+    return ingest.ingest_pipeline(
+        spark, archives, work, keyed_root=files.join(work, "store"), json_root=files.join(work, "json")
+    ).report
+
+
 def ingest_rerun_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest twice into the same staging and store; the second run reports every table skipped."""
     work = new_run_dir(spark, "ingest_rerun_after_stop")

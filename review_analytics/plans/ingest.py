@@ -181,17 +181,17 @@ def ingest_feed_lines(spark: SparkSession, feed_lines: DataFrame, root: str, nam
 # Delivered archives.
 
 
-def staged_lines(spark: SparkSession, staging: str, manifest: DataFrame, archives: DataFrame) -> DataFrame:
+def staged_lines(spark: SparkSession, staging: str, archives: DataFrame) -> DataFrame:
     """Non-blank lines of every staged member, ordered by archive path then place in file.
 
     The archive listing is one row per archive; joining it gives each line
     the path of the archive it came from.
     """
-    present = {r["member"] for r in manifest.where(F.col("status") != arc.REJECTED).select("member").distinct().collect()}
-    parts = []
-    for spec in DATASET:
-        if spec.member in present:
-            parts.append(arc.read_staged_member(spark, staging, spec.member).withColumn("member", F.lit(spec.member)))
+    parts = [
+        arc.read_staged_member(spark, staging, spec.member).withColumn("member", F.lit(spec.member))
+        for spec in DATASET
+        if files.exists(files.join(staging, spec.member))
+    ]
     if not parts:
         return spark.createDataFrame(
             [], "member string, line string, __path string, __block bigint, __pos bigint, __kind string, __value variant"
@@ -205,59 +205,109 @@ def staged_lines(spark: SparkSession, staging: str, manifest: DataFrame, archive
     )
 
 
+_ARCHIVE_ORDER = ["__path", "__block", "__pos"]
+
+
+def _load_json_copies(spark: SparkSession, lines: DataFrame, json_root: str) -> dict[str, tuple[str, DataFrame]]:
+    statuses = run_concurrently(
+        lambda spec: ks.write_text_once(
+            lines.where(F.col("member") == spec.member).select("line"), files.join(json_root, spec.name)
+        ),
+        DATASET,
+        lambda spec: spec.name,
+    )
+    return {spec.name: (statuses[spec.name], spark.read.text(files.join(json_root, spec.name))) for spec in DATASET}
+
+
 @dataclass
 class IngestResult:
     report: DataFrame
-    manifest: DataFrame
+    manifest: DataFrame | None
     staging: str
     staging_removed: bool
     tables: dict[str, DataFrame]
 
 
-def ingest_archives(
+def ingest_pipeline(
     spark: SparkSession,
     archives: DataFrame,
     work_dir: str,
-    root: str | None = None,
+    keyed_root: str | None = None,
+    json_root: str | None = None,
     staging: str | None = None,
+    extract: bool = True,
     namespace: str = NAMESPACE,
-    json_root: str | None = None,
 ) -> IngestResult:
-    """Extract all archives, then load the five tables; per table status and stored rows.
-
-    ``root`` receives keyed tables; with ``json_root`` the tables are copied
-    as JSON-lines directories instead, every non-blank line kept verbatim.
-    Without ``staging`` a new temporary staging folder is made under
-    ``work_dir`` and deleted at the end; a given staging folder is kept.
+    """Optionally extract the archives, then load the staged tables into one or both stores.
+
+    ``keyed_root`` receives keyed tables (latest line per key by archive path
+    and line, sets, surrogate keys); ``json_root`` receives JSON-lines
+    directories with every non-blank line kept verbatim. Both load from the
+    same staged lines, parsed once. With ``extract=False`` the given staging
+    folder is loaded as it is (``archives`` still gives the archive paths
+    that order the lines). Without ``staging`` a new temporary folder is made
+    under ``work_dir`` and deleted at the end; a given one is kept. The
+    report has ``target, table_name, status, row_count``.
     """
+    if not extract and staging is None:
+        raise ValueError("loading without extraction needs the staging folder to load from")
     temporary = staging is None
     staging = staging or files.join(work_dir, f"staging-{files.new_token()}")
-    manifest_path = files.join(work_dir, f"manifest-{files.new_token()}")
+    manifest = None
     try:
-        manifest = arc.extract_to_staging(spark, archives, staging, manifest_path)
-        lines = staged_lines(spark, staging, manifest, archives).persist(StorageLevel.MEMORY_AND_DISK)
-        if json_root is not None:
-            statuses = run_concurrently(
-                lambda spec: ks.write_text_once(
-                    lines.where(F.col("member") == spec.member).select("line"), files.join(json_root, spec.name)
-                ),
-                DATASET,
-                lambda spec: spec.name,
+        if extract:
+            manifest = arc.extract_to_staging(
+                spark, archives, staging, files.join(work_dir, f"manifest-{files.new_token()}")
             )
-            done = {
-                spec.name: (statuses[spec.name], spark.read.text(files.join(json_root, spec.name))) for spec in DATASET
-            }
-        else:
-            objects = lines.where(F.col(jl.KIND) == jl.OBJECT)
-            done = load_lines_into_keyed_store(objects, root, ["__path", "__block", "__pos"], namespace)
-        lines.unpersist()
+        lines = staged_lines(spark, staging, archives).persist(StorageLevel.MEMORY_AND_DISK)
+        loaded = []
+        try:
+            if keyed_root is not None:
+                objects = lines.where(F.col(jl.KIND) == jl.OBJECT)
+                loaded.append(("keyed", load_lines_into_keyed_store(objects, keyed_root, _ARCHIVE_ORDER, namespace)))
+            if json_root is not None:
+                loaded.append(("json", _load_json_copies(spark, lines, json_root)))
+        finally:
+            lines.unpersist()
         # The report reads the stores, never the staging folder, so it stays
         # valid after a temporary staging folder is removed.
-        report = status_report([(name, status, stored) for name, (status, stored) in done.items()])
+        parts = [
+            status_report([(name, status, stored) for name, (status, stored) in done.items()]).select(
+                F.lit(target).alias("target"), "*"
+            )
+            for target, done in loaded
+        ]
+        report = parts[0] if parts else None
+        for part in parts[1:]:
+            report = report.unionByName(part)
     finally:
         if temporary:
             files.delete_created_dir(staging)
-    return IngestResult(report, manifest, staging, temporary, {name: stored for name, (_, stored) in done.items()})
+    tables = {name: stored for _, done in loaded[:1] for name, (_, stored) in done.items()}
+    return IngestResult(report, manifest, staging, temporary, tables)
+
+
+def ingest_archives(
+    spark: SparkSession,
+    archives: DataFrame,
+    work_dir: str,
+    root: str | None = None,
+    staging: str | None = None,
+    namespace: str = NAMESPACE,
+    json_root: str | None = None,
+) -> IngestResult:
+    """Extract all archives, then load the five tables into one store; ``table_name, status, row_count``.
+
+    ``root`` receives keyed tables; with ``json_root`` instead, the tables
+    are copied as JSON-lines directories (see ``ingest_pipeline``).
+    """
+    result = ingest_pipeline(
+        spark, archives, work_dir,
+        keyed_root=None if json_root is not None else root,
+        json_root=json_root, staging=staging, namespace=namespace,
+    )
+    result.report = result.report.drop("target")
+    return result
 
 
 @dataclass

@@ -255,3 +255,25 @@ def test_archives_on_a_file_system_are_listed_and_read_by_path(spark, scratch):
     manifest = arc.extract_to_staging(spark, listed.select("archive_id", "path"), staging, files.join(scratch, "m"))
     assert {r["status"] for r in manifest.collect()} == {"extracted"}
     assert sorted(r[0] for r in spark.read.json(files.join(staging, "dataset_tip.json")).select("user_id").collect()) == ["u0", "u1", "u2"]
+
+
+def test_pipeline_loads_both_stores_from_one_extraction(spark, scratch):
+    d = tables_dir("sf0.01")
+    lines, distinct = ref.archive_table_counts(d)
+    archives = spark.read.parquet(os.path.join(d, "feed_archives.parquet"))
+    staging = files.join(scratch, "staging")
+    result = ingest.ingest_pipeline(
+        spark, archives, scratch, keyed_root=files.join(scratch, "store"), json_root=files.join(scratch, "json"),
+        staging=staging,
+    )
+    got = {(r["target"], r["table_name"]): r["row_count"] for r in result.report.collect()}
+    want = {("json", t): n for t, n in lines.items()}
+    want.update({("keyed", t): (lines[t] if t == "checkin" else distinct[t]) for t in lines})
+    assert got == want
+    # Loading again from the kept staging folder, without extraction, skips every table.
+    again = ingest.ingest_pipeline(
+        spark, archives, scratch, keyed_root=files.join(scratch, "store"), staging=staging, extract=False
+    )
+    assert {r["status"] for r in again.report.collect()} == {"skipped"}
+    with pytest.raises(ValueError):
+        ingest.ingest_pipeline(spark, archives, scratch, keyed_root=files.join(scratch, "store"), extract=False)
