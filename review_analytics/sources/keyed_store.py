@@ -77,7 +77,9 @@ def prepare_keyed_rows(
     """
     key = tuple(key)
     if key_is_unique:
-        rows = latest_per_key(df, key, order) if order else df.dropDuplicates(list(key))
+        # Without an order column the largest whole row wins, which is still
+        # the same row under any partitioning.
+        rows = latest_per_key(df, key, order or ())
         stored_key = key
     else:
         rows = with_surrogate_key(df)

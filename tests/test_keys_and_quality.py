@@ -162,3 +162,13 @@ def test_json_and_keyed_stores_answer_alike_when_keys_are_unique(spark, scratch)
 
     assert answer(from_json) == answer(from_keyed)
     assert cq.city_count(from_json["business"]).first()[0] == cq.city_count(from_keyed["business"]).first()[0]
+
+
+def test_keyed_write_without_order_is_deterministic(spark, scratch):
+    # Made-up rows sharing a key with different values.
+    rows = spark.createDataFrame([("k", "a"), ("k", "c"), ("k", "b")], "id string, v string")
+    ks.write_keyed_table(rows.repartition(3), scratch, "ns", "t1", ["id"], order=None)
+    ks.write_keyed_table(rows.coalesce(1), scratch, "ns", "t2", ["id"], order=None)
+    first = ks.read_keyed_table(spark, scratch, "ns", "t1").collect()
+    second = ks.read_keyed_table(spark, scratch, "ns", "t2").collect()
+    assert [tuple(r) for r in first] == [tuple(r) for r in second] == [("k", "c")]
