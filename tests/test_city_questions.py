@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from review_analytics import jobs
 from review_analytics.plans import city_questions as cq

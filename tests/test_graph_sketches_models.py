@@ -1,5 +1,4 @@
 import math
-import os
 
 import duckdb
 import numpy as np
