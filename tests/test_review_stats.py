@@ -27,3 +27,18 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql, ordered):
     d = tables_dir(scale)
     assert_same(job(spark, d), d, sql, ordered)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.top_reviewers_in_busiest_city, jobs.keyed_report, jobs.review_star_join, jobs.city_rating_summary,
+     jobs.top_reviewers_per_city, jobs.reviewer_activity],
+    ids=lambda j: j.__name__,
+)
+def test_plans_prune_columns_and_avoid_pair_joins(spark, job):
+    d = tables_dir("sf0.001")
+    plan = job(spark, d)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    # Review text is never needed by these questions, so no scan may read it.
+    assert "text:string" not in plan
+    assert "ReadSchema" in plan or "FileScan" in plan or "Scan parquet" in plan
