@@ -35,22 +35,27 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def city_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many distinct city values the businesses have, NULL counting as one."""
     return cq.city_count(_t(spark, tables_dir, "businesses"))
 
 
 def businesses_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business rows with a business_id per city, repeats counted."""
     return cq.businesses_per_city(_t(spark, tables_dir, "businesses"))
 
 
 def max_businesses_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest number of businesses in any one city."""
     return cq.max_businesses_per_city(_t(spark, tables_dir, "businesses"))
 
 
 def top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten cities with most businesses, ties to the smaller name, NULL last."""
     return cq.top_cities(_t(spark, tables_dir, "businesses"))
 
 
 def busiest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one city with most businesses."""
     return cq.busiest_city(_t(spark, tables_dir, "businesses"))
 
 
@@ -74,20 +79,24 @@ def filter_having(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_reviewers_in_busiest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten users with the highest average rating in the busiest city (more than five ratings)."""
     return cq.top_reviewers_in_busiest_city(
         _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers")
     )
 
 
 def user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating and number of ratings of every reviewer."""
     return cq.user_rating_stats(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers"))
 
 
 def join_business_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest city's business rows paired with their reviews."""
     return cq.join_business_reviews(_t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"))
 
 
 def join_review_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Those pairs joined to the reviews' authors."""
     return cq.join_review_users(
         _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers")
     )
@@ -97,60 +106,73 @@ def join_review_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_businesses_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses per city after keeping the latest row per business."""
     return rs.keyed_businesses_per_city(_t(spark, tables_dir, "businesses"))
 
 
 def keyed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship question over the latest row per business, review and user."""
     return rs.keyed_report(
         _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers")
     )
 
 
 def top_reviewers_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every city, its ten best-rating users with more than five ratings there."""
     return rs.top_reviewers_per_city(
         _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers")
     )
 
 
 def city_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: businesses, their reviews and the mean star, over the keyed view."""
     return rs.city_rating_summary(_t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"))
 
 
 def business_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business: reviews, mean star, first and last review date."""
     return rs.business_review_stats(_t(spark, tables_dir, "reviews"))
 
 
 def top_cities_by_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten cities whose businesses received most reviews."""
     return rs.top_cities_by_reviews(_t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"))
 
 
 def reviews_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews and mean star per yyyy-MM month."""
     return rs.reviews_per_month(_t(spark, tables_dir, "reviews"))
 
 
 def tips_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business: users who left tips (one tip each, the latest) and their likes."""
     return rs.tips_per_business(_t(spark, tables_dir, "tips"))
 
 
 def checkin_rows_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business: check-in rows and the distinct time slots they name."""
     return rs.checkin_rows_per_business(_t(spark, tables_dir, "checkins"))
 
 
 def checkins_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check-ins per weekday and hour over all businesses."""
     return rs.checkins_by_hour(_t(spark, tables_dir, "checkins"))
 
 
 def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewer: reviews, distinct businesses and distinct cities reviewed."""
     return rs.reviewer_activity(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "businesses"))
 
 
 def review_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every kept review with its business's city and its author's name."""
     return rs.review_star_join(
         _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers")
     )
 
 
 def city_star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and star value: how many reviews gave it."""
     return rs.city_star_histogram(_t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"))
 
 
@@ -158,14 +180,17 @@ def city_star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def primary_key_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One review per review_id, the latest delivery winning."""
     return keys.latest_per_key(_t(spark, tables_dir, "reviews"), REVIEW.key)
 
 
 def tip_key_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One tip per (user_id, business_id), the latest delivery winning."""
     return keys.latest_per_key(_t(spark, tables_dir, "tips"), TIP.key)
 
 
 def array_to_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses with every array column turned into the set the keyed store keeps."""
     return keys.array_columns_to_sets(_t(spark, tables_dir, "businesses"))
 
 
@@ -177,6 +202,7 @@ def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def checkin_keyed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the check-ins as a keyed table under (business_id, key_uuid), every row kept; read it back."""
     root = new_run_dir(spark, "checkin_keyed_load")
     ks.write_keyed_table(
         _t(spark, tables_dir, "checkins"), root, ingest.NAMESPACE, CHECKIN.name, CHECKIN.key, key_is_unique=False
@@ -185,12 +211,14 @@ def checkin_keyed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the reviewers as the keyed user table (latest row per user_id, sets); read it back."""
     root = new_run_dir(spark, "keyed_table_write")
     ks.write_keyed_table(_t(spark, tables_dir, "reviewers"), root, ingest.NAMESPACE, USER.name, USER.key)
     return ks.read_keyed_table(spark, root, ingest.NAMESPACE, USER.name)
 
 
 def keyed_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the businesses as a keyed table and read it back by namespace and name."""
     root = new_run_dir(spark, "keyed_table_scan")
     ks.write_keyed_table(_t(spark, tables_dir, "businesses"), root, ingest.NAMESPACE, BUSINESS.name, BUSINESS.key)
     return ks.read_keyed_table(spark, root, ingest.NAMESPACE, BUSINESS.name)
@@ -200,6 +228,7 @@ def keyed_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_write_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the reviews as a JSON-lines directory once; read it back with the reviews schema."""
     reviews = _t(spark, tables_dir, "reviews")
     path = files.join(new_run_dir(spark, "json_write_if_absent"), "review")
     js.write_json_if_absent(reviews, path)
@@ -211,6 +240,7 @@ def _landed_by_logical_name(spark: SparkSession, tables_dir: str) -> dict[str, D
 
 
 def json_dataset_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the five landed tables into JSON-lines directories; status and rows per table."""
     root = new_run_dir(spark, "json_dataset_copy")
     return js.copy_dataset_to_json(spark, _landed_by_logical_name(spark, tables_dir), root)
 
@@ -234,37 +264,44 @@ REVIEW_LINE_SCHEMA = (
 
 
 def json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged review lines parsed with a declared schema; bad lines kept in _corrupt_record."""
     lines = _t(spark, tables_dir, "feed_lines").where(F.col("member") == REVIEW.member)
     schema = jl.T.StructType.fromDDL(REVIEW_LINE_SCHEMA)
     return jl.parse_with_corrupt(lines, schema)
 
 
 def json_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staged member, every field and the type its lines infer to."""
     return ingest.json_schema_report(spark, _t(spark, tables_dir, "feed_lines"))
 
 
 def strict_type_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged fields whose inferred type the keyed store cannot hold."""
     return ingest.strict_type_report(spark, _t(spark, tables_dir, "feed_lines"))
 
 
 def corrupt_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged lines that are not single JSON objects, written to a quarantine table."""
     path = files.join(new_run_dir(spark, "corrupt_line_quarantine"), "quarantine")
     ks.write_parquet_once(ingest.corrupt_lines(_t(spark, tables_dir, "feed_lines")), path)
     return spark.read.parquet(path)
 
 
 def null_key_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged objects without their key, written to a quarantine table."""
     path = files.join(new_run_dir(spark, "null_key_quarantine"), "quarantine")
     ks.write_parquet_once(ingest.null_key_lines(_t(spark, tables_dir, "feed_lines")), path)
     return spark.read.parquet(path)
 
 
 def json_to_keyed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the staged lines into the five keyed tables, quarantining bad lines."""
     root = new_run_dir(spark, "json_to_keyed_tables")
     return ingest.ingest_feed_lines(spark, _t(spark, tables_dir, "feed_lines"), root)
 
 
 def staged_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the staged lines into keyed tables, then answer the flagship question."""
     work = new_run_dir(spark, "staged_report")
     return ingest.staged_report(spark, _t(spark, tables_dir, "feed_lines"), work).top_reviewers
 
@@ -273,10 +310,12 @@ def staged_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered archive with its path and size in bytes."""
     return arc.list_archives(_t(spark, tables_dir, "feed_archives"))
 
 
 def archive_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpack every archive member into a fresh staging folder; the manifest of what happened."""
     work = new_run_dir(spark, "archive_extract")
     return arc.extract_to_staging(
         spark, _t(spark, tables_dir, "feed_archives"), files.join(work, "staging"), files.join(work, "manifest")
@@ -284,12 +323,14 @@ def archive_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract every archive and load the five keyed tables; status and rows per table."""
     work = new_run_dir(spark, "archive_ingest")
     archives = _t(spark, tables_dir, "feed_archives")
     return ingest.ingest_archives(spark, archives, work, root=files.join(work, "store")).report
 
 
 def archive_to_json_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract every archive and copy the five tables as JSON lines; status and rows per table."""
     work = new_run_dir(spark, "archive_to_json_store")
     archives = _t(spark, tables_dir, "feed_archives")
     return ingest.ingest_archives(spark, archives, work, json_root=files.join(work, "json")).report
@@ -314,6 +355,7 @@ def ingest_rerun_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every archive into keyed tables and answer the flagship question from them."""
     work = new_run_dir(spark, "dataset_report")
     return ingest.dataset_report(spark, _t(spark, tables_dir, "feed_archives"), work).top_reviewers
 
@@ -322,6 +364,7 @@ def dataset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key held by more than one row in the four key-unique landed tables."""
     return quality.duplicate_key_report(
         [
             (spec.landed, _t(spark, tables_dir, spec.landed), list(spec.key))
@@ -348,6 +391,7 @@ def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reference column: rows whose id matches no business or user."""
     b, u = _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviewers")
     r, t, c = _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "tips"), _t(spark, tables_dir, "checkins")
     return quality.dangling_references(
@@ -362,10 +406,12 @@ def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City spellings that differ only in case, surrounding space or Unicode form."""
     return quality.city_spelling_variants(_t(spark, tables_dir, "businesses"))
 
 
 def late_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews dated more than 30 days before the newest review delivered earlier."""
     return quality.late_reviews(_t(spark, tables_dir, "reviews"))
 
 
@@ -373,18 +419,24 @@ def late_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_city_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct cities."""
     return sketches.approx_city_count(_t(spark, tables_dir, "businesses"))
 
 
 def approx_distinct_reviewers_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_reviewers_per_city(_t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"))
+    """Estimated distinct reviewers per city from per-business HLL sketches."""
+    return sketches.approx_distinct_reviewers_per_city(
+        _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews")
+    )
 
 
 def approx_top_businesses_by_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten businesses with most kept reviews."""
     return sketches.top_businesses_by_reviews(_t(spark, tables_dir, "reviews"))
 
 
 def approx_user_rating_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of frequent reviewers' mean star."""
     return sketches.approx_user_rating_percentiles(_t(spark, tables_dir, "reviews"))
 
 
@@ -396,11 +448,13 @@ def _kept_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def friend_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The connected community of every kept user in the friend graph."""
     users = _kept_users(spark, tables_dir)
     return graph.connected_components(users.select("user_id"), graph.friend_edges(users))
 
 
 def friend_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every kept user in the directed friend graph."""
     users = _kept_users(spark, tables_dir)
     return graph.pagerank(users.select("user_id"), graph.friend_edges(users))
 
@@ -409,10 +463,12 @@ def friend_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_stars_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a text model of review stars and score every kept review."""
     return learning.review_stars_from_text(_t(spark, tables_dir, "reviews"))
 
 
 def rating_matrix_factorization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit user and business factors to stars and predict held-out pairs."""
     return learning.rating_matrix_factorization(
         _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviewers")
     )
@@ -429,34 +485,40 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def streaming_businesses_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running businesses-per-city counts over a stream of business records."""
     out, checkpoint = _stream_dirs(spark, "streaming_businesses_per_city")
     log = sp.businesses_per_city(table_stream(spark, tables_dir, "businesses"), out, checkpoint)
     return log.read(spark).select("city", "nr_businesses")
 
 
 def streaming_review_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert a stream of reviews into the keyed review table; read it back."""
     out, checkpoint = _stream_dirs(spark, "streaming_review_upsert")
     return sp.upsert(table_stream(spark, tables_dir, "reviews"), list(REVIEW.key), out, checkpoint).read(spark)
 
 
 def streaming_tip_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert a stream of tips under (user_id, business_id); read the table back."""
     out, checkpoint = _stream_dirs(spark, "streaming_tip_upsert")
     return sp.upsert(table_stream(spark, tables_dir, "tips"), list(TIP.key), out, checkpoint).read(spark)
 
 
 def streaming_checkin_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append a stream of check-ins once each, with fixed surrogate keys; read them back."""
     out, checkpoint = _stream_dirs(spark, "streaming_checkin_append")
     log = sp.append_with_surrogate_key(table_stream(spark, tables_dir, "checkins"), list(CHECKIN.key), out, checkpoint)
     return log.read(spark)
 
 
 def streaming_reviews_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly review counts kept current as reviews and their edits stream in."""
     out, checkpoint = _stream_dirs(spark, "streaming_reviews_per_month")
     log = sp.reviews_per_month(table_stream(spark, tables_dir, "reviews"), out, checkpoint)
     return sp.read_reviews_per_month(spark, log)
 
 
 def streaming_top_reviewers_in_busiest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship answer kept current as reviews stream in."""
     out, checkpoint = _stream_dirs(spark, "streaming_top_reviewers_in_busiest_city")
     answers = sp.top_reviewers_in_busiest_city(
         table_stream(spark, tables_dir, "reviews"),
@@ -469,19 +531,23 @@ def streaming_top_reviewers_in_busiest_city(spark: SparkSession, tables_dir: str
 
 
 def streaming_late_review_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per day in event-time windows, dropping rows behind the watermark."""
     out, checkpoint = _stream_dirs(spark, "streaming_late_review_drop")
     log = sp.daily_counts_with_lateness(table_stream(spark, tables_dir, "reviews"), out, checkpoint)
     return log.read(spark).select("day", "nr_reviews")
 
 
 def streaming_staged_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a stream of staged lines into keyed tables, quarantining bad lines."""
     out, checkpoint = _stream_dirs(spark, "streaming_staged_ingest")
     sp.staged_ingest(table_stream(spark, tables_dir, "feed_lines"), out, checkpoint)
     return sp.staged_ingest_report(spark, out)
 
 
 def streaming_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract arriving archives once each and merge their members into keyed tables."""
     out, checkpoint = _stream_dirs(spark, "streaming_archive_ingest")
     staging = files.join(out, "_staging")
-    sp.archive_ingest(table_stream(spark, tables_dir, "feed_archives", max_files_per_trigger=1), out, staging, checkpoint)
+    archives = table_stream(spark, tables_dir, "feed_archives", max_files_per_trigger=1)
+    sp.archive_ingest(archives, out, staging, checkpoint)
     return sp.raw_line_counts(spark, out, sp._ARCHIVE_ORDER)
