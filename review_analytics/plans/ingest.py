@@ -249,6 +249,8 @@ def ingest_pipeline(
     under ``work_dir`` and deleted at the end; a given one is kept. The
     report has ``target, table_name, status, row_count``.
     """
+    if keyed_root is None and json_root is None:
+        raise ValueError("name at least one target: keyed_root, json_root or both")
     if not extract and staging is None:
         raise ValueError("loading without extraction needs the staging folder to load from")
     temporary = staging is None
