@@ -172,3 +172,32 @@ def test_keyed_write_without_order_is_deterministic(spark, scratch):
     first = ks.read_keyed_table(spark, scratch, "ns", "t1").collect()
     second = ks.read_keyed_table(spark, scratch, "ns", "t2").collect()
     assert [tuple(r) for r in first] == [tuple(r) for r in second] == [("k", "c")]
+
+
+def test_latest_per_key_matches_python_on_random_rows(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Made-up rows: few keys so they collide, seq ties, NULL values.
+    rows = st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 3), st.one_of(st.none(), st.text(max_size=3))),
+        max_size=25,
+    )
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows)
+    def check(data):
+        df = spark.createDataFrame(data, "k string, seq bigint, v string").repartition(3)
+        got = {r["k"]: (r["seq"], r["v"]) for r in keys.latest_per_key(df, ["k"]).collect()}
+        want = {}
+        for k, seq, v in data:
+            # Largest seq wins; among equal seq the larger value, NULL smallest.
+            candidate = (seq, v)
+            best = want.get(k)
+            if best is None or (candidate[0], candidate[1] is not None, candidate[1] or "") > (
+                best[0], best[1] is not None, best[1] or ""
+            ):
+                want[k] = candidate
+        assert got == want
+
+    check()
