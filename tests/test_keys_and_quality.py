@@ -201,3 +201,31 @@ def test_latest_per_key_matches_python_on_random_rows(spark):
         assert got == want
 
     check()
+
+
+def test_top_k_per_group_matches_python_on_random_rows(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from review_analytics.operators.topk import top_k_per_group
+
+    # Made-up scores in a few groups, one group much larger than the rest.
+    rows = st.lists(
+        st.tuples(st.sampled_from(["big", "big", "big", "x", "y"]), st.integers(0, 5), st.integers(0, 10_000)),
+        max_size=60,
+        unique_by=lambda r: r[2],
+    )
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows)
+    def check(data):
+        df = spark.createDataFrame(data, "g string, score bigint, id bigint")
+        order = [F.col("score").desc(), F.col("id").asc()]
+        got = {(r["g"], r["rank"], r["id"]) for r in top_k_per_group(df, ["g"], order, 3, spread_by=["id"], buckets=4).collect()}
+        want = set()
+        for g in {r[0] for r in data}:
+            ranked = sorted((r for r in data if r[0] == g), key=lambda r: (-r[1], r[2]))[:3]
+            want |= {(g, i + 1, r[2]) for i, r in enumerate(ranked)}
+        assert got == want
+
+    check()
