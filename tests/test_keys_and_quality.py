@@ -229,3 +229,26 @@ def test_top_k_per_group_matches_python_on_random_rows(spark):
         assert got == want
 
     check()
+
+
+def test_sets_match_python_on_random_arrays(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Made-up arrays mixing repeats, NULLs, case, spaces and non-ASCII text.
+    arrays = st.lists(
+        st.one_of(st.none(), st.lists(st.one_of(st.none(), st.sampled_from(["a", "A", "a ", "é", "é", "z", ""])), max_size=6)),
+        max_size=10,
+    )
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(arrays)
+    def check(data):
+        df = spark.createDataFrame([(i, a) for i, a in enumerate(data)], "i int, a array<string>")
+        got = {r["i"]: r["a"] for r in keys.array_columns_to_sets(df).collect()}
+        want = {
+            i: sorted({x for x in (a or []) if x is not None}, key=lambda s: s.encode("utf-8")) for i, a in enumerate(data)
+        }
+        assert got == want
+
+    check()
