@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from review_analytics.operators.joins import skew_join
 from review_analytics.workdir import shared_root
 
 
@@ -38,7 +39,7 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the smallest id of the node's neighbourhood."""
     smallest = edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m"))
-    pairs = edges.where(F.col("dst") > F.col("src")).join(smallest, "src").select(
+    pairs = skew_join(edges.where(F.col("dst") > F.col("src")), smallest, "src").select(
         F.col("dst").alias("src"), F.col("m").alias("dst")
     )
     return _both_ways(pairs)
@@ -48,11 +49,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
     smaller = edges.where(F.col("dst") < F.col("src"))
     smallest = smaller.groupBy("src").agg(F.min("dst").alias("m"))
-    neighbours = smaller.join(smallest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    neighbours = skew_join(smaller, smallest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     centre = smallest.select("src", F.col("m").alias("dst"))
     return _both_ways(neighbours.unionByName(centre))
 
 
+def _digest(edges: DataFrame) -> tuple:
+    """Number of edges and two sums of their hashes, equal for equal sets of edges."""
+    hashes = [F.sum(F.xxhash64("src", "dst", F.lit(salt)).cast("decimal(20,0)")) for salt in (1, 2)]
+    return tuple(edges.agg(F.count(F.lit(1)), *hashes).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "user_id") -> DataFrame:
     """``<node>, component, size``: component is the smallest node id of its connected component.
 
@@ -67,15 +74,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "user_i
     """
     shared_root(nodes.sparkSession)
     current = _both_ways(edges.select("src", "dst")).checkpoint()
-    while True:
-        rewired = _small_star(_large_star(current)).checkpoint()
-        compared = rewired.withColumn("__new", F.lit(True)).join(
-            current.withColumn("__old", F.lit(True)), ["src", "dst"], "full_outer"
-        )
-        changed = compared.where(F.col("__new").isNull() | F.col("__old").isNull()).limit(1).count()
-        current = rewired
-        if not changed:
-            break
+    before = None
+    while (now := _digest(current)) != before:
+        before = now
+        current = _small_star(_large_star(current)).checkpoint()
     centre = current.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("nearest"))
     labels = (
         nodes.select(F.col(node).alias("id"))
@@ -83,7 +85,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "user_i
         .select("id", F.least(F.col("id"), F.coalesce("nearest", "id")).alias("label"))
     )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("id").alias(node), F.col("label").alias("component"), "size")
+    return skew_join(labels, sizes, "label").select(F.col("id").alias(node), F.col("label").alias("component"), "size")
 
 
 def pagerank(
