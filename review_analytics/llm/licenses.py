@@ -94,7 +94,7 @@ class Templates:
         self.sizes = [size for size, _, _ in known]
         self.names = [name for _, name, _ in known]
         self.least = least_dice
-        self.ratio = (2 - least_dice) / least_dice
+        self.ratio = (2 - least_dice) / least_dice * (1 + 1e-9)  # sizes just at the bound count
         self.holders: dict[tuple[str, str], list[tuple[int, int]]] = defaultdict(list)
         for i, (_, _, bigrams) in enumerate(known):
             for bigram, n in bigrams.items():
