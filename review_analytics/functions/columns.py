@@ -33,6 +33,16 @@ def is_blank(line: Column | str) -> Column:
     return F.regexp_like(c, F.lit(r"^\s*$"))
 
 
+def closes_array_early(line: Column) -> Column:
+    """True when a ``]`` after an object would end the array that the line is wrapped in, before the line ends.
+
+    Wrapped in an object instead, such a line is no valid JSON. Only lines
+    that have a ``}`` and a ``]`` in a row are parsed for it.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"a":'), line, F.lit("}")))
+    return F.when(F.regexp_like(line, F.lit(r"\}\s*\]")), inside.isNull()).otherwise(F.lit(False))
+
+
 def is_single_json_object(line: Column | str) -> Column:
     """True when the line is exactly one JSON object, optionally padded by white space.
 
@@ -46,6 +56,7 @@ def is_single_json_object(line: Column | str) -> Column:
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     return (
         F.regexp_like(c, F.lit(r"\}\s*$"))
+        & ~closes_array_early(c)
         & F.coalesce(F.size(items) == 1, F.lit(False))
         & F.coalesce(F.schema_of_variant(F.element_at(items, 1)).startswith("OBJECT<"), F.lit(False))
     )

@@ -22,7 +22,7 @@ from review_analytics.sources import json_lines as jl
 from review_analytics.sources import json_store as js
 from review_analytics.sources import keyed_store as ks
 from review_analytics.streaming import pipelines as sp
-from review_analytics.streaming.runner import table_stream
+from review_analytics.streaming.runner import folder_stream, table_stream
 from review_analytics.tables import BUSINESS, CHECKIN, DATASET, REVIEW, TIP, USER, read_landed
 from review_analytics.workdir import new_run_dir
 
@@ -531,9 +531,18 @@ def streaming_top_reviewers_in_busiest_city(spark: SparkSession, tables_dir: str
 
 
 def streaming_late_review_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reviews per day in event-time windows, dropping rows behind the watermark."""
+    """Reviews per day, dropping those behind the watermark.
+
+    The reviews arrive in four parts, in the order in which they were
+    delivered, and each part is counted as it arrives.
+    """
     out, checkpoint = _stream_dirs(spark, "streaming_late_review_drop")
-    log = sp.daily_counts_with_lateness(table_stream(spark, tables_dir, "reviews"), out, checkpoint)
+    reviews = _t(spark, tables_dir, "reviews")
+    arrivals = new_run_dir(spark, "review-arrivals")
+    bounds = [float("-inf"), *reviews.approxQuantile("seq", [0.25, 0.5, 0.75], 0.01), float("inf")]
+    for low, high in zip(bounds, bounds[1:]):
+        reviews.where((F.col("seq") > low) & (F.col("seq") <= high)).write.mode("append").parquet(arrivals)
+        log = sp.daily_counts_with_lateness(folder_stream(spark, arrivals, reviews.schema), out, checkpoint)
     return log.read(spark).select("day", "nr_reviews")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from review_analytics.functions.columns import fold_city
+from review_analytics.operators.joins import skew_join
 
 
 def duplicate_keys(df: DataFrame, table_name: str, key: list[str], order: str = "seq") -> DataFrame:
@@ -55,8 +56,8 @@ def keyed_store_losses(tables: list[tuple[str, DataFrame, list[str], bool]]) ->
         arrays = [f.name for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)]
         sums = [F.count(F.lit(1)).alias("__rows")]
         for c in arrays:
-            sums.append(F.coalesce(F.sum(F.size(F.col(c))), F.lit(0)).alias(f"d_{c}"))
-            sums.append(F.coalesce(F.sum(F.size(F.array_distinct(F.array_compact(F.col(c))))), F.lit(0)).alias(f"k_{c}"))
+            sums.append(F.coalesce(F.sum(F.array_size(F.col(c))), F.lit(0)).alias(f"d_{c}"))
+            sums.append(F.coalesce(F.sum(F.array_size(F.array_distinct(F.array_compact(F.col(c))))), F.lit(0)).alias(f"k_{c}"))
         totals = df.agg(*sums)
         if unique:
             # Two one-row aggregates side by side: stack them and take each column's value.
@@ -94,9 +95,8 @@ def orphan_reviews(reviews: DataFrame, businesses: DataFrame, reviewers: DataFra
     distinct ids before the outer joins, so the joins carry one row per id.
     """
     r = reviews.select("seq", "review_id", "business_id", "user_id").dropDuplicates(["seq"])
-    flagged = r.join(_known(businesses, "business_id", "__b"), "business_id", "left").join(
-        _known(reviewers, "user_id", "__u"), "user_id", "left"
-    )
+    placed = skew_join(r, _known(businesses, "business_id", "__b"), "business_id", "left")
+    flagged = skew_join(placed, _known(reviewers, "user_id", "__u"), "user_id", "left")
     no_b, no_u = F.col("__b").isNull(), F.col("__u").isNull()
     missing = F.when(no_b & no_u, "both").when(no_b, "business").when(no_u, "user")
     return flagged.where(no_b | no_u).select("seq", "review_id", missing.alias("missing"))

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from review_analytics.operators.joins import skew_join
+
 NR_BUSINESSES = "nr_businesses"
 
 
@@ -157,7 +159,7 @@ def frequent_reviewers_in_busiest_city(
 ) -> DataFrame:
     """Every ``(user_id, name)`` with more than ``min_ratings`` ratings in the busiest city, unordered."""
     city_businesses = _busiest_city_businesses(businesses).select("business_id")
-    city_reviews = city_businesses.join(reviews.select("business_id", "user_id", "stars"), "business_id")
+    city_reviews = skew_join(city_businesses, reviews.select("business_id", "user_id", "stars"), "business_id")
     stats = _rating_stats(_sum_stars(city_reviews, "user_id"), reviewers)
     return stats.where(F.col("count_ratings") > min_ratings)
 

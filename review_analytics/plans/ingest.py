@@ -155,14 +155,15 @@ def ingest_feed_lines(spark: SparkSession, feed_lines: DataFrame, root: str, nam
     # block is parsed again from the source.
     classified = classify_feed_lines(feed_lines).persist(StorageLevel.MEMORY_AND_DISK)
     quarantine_path = files.join(root, namespace, "_quarantine")
-    ks.write_parquet_once(
-        classified.where(F.col("reason").isNotNull()).select("line_id", "member", "reason"), quarantine_path
-    )
     loadable = classified.where(F.col("reason").isNull()).select(
         "member", "line", "delivery_id", "line_no", jl.KIND, jl.VALUE
     )
     try:
         done = load_lines_into_keyed_store(loadable, root, ["delivery_id", "line_no"], namespace)
+        # Last, so that a load which fails its type check leaves nothing behind.
+        ks.write_parquet_once(
+            classified.where(F.col("reason").isNotNull()).select("line_id", "member", "reason"), quarantine_path
+        )
     finally:
         classified.unpersist()
     quarantined = (

@@ -60,7 +60,7 @@ def review_stars_from_text(
     )
     featurizer = Pipeline(
         stages=[
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", minTokenLength=2),
+            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{M}\p{N}]+", minTokenLength=1),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         ]
@@ -68,7 +68,6 @@ def review_stars_from_text(
     features = (
         featurizer.transform(training)
         .select("label", "features")
-        .repartition(spark.sparkContext.defaultParallelism)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     classifier = LogisticRegression(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_analytics.functions.columns import as_set, month_of
+from review_analytics.operators.joins import skew_join
 from review_analytics.operators.keys import latest_per_key
 from review_analytics.operators.topk import top_k_per_group
 from review_analytics.plans import city_questions as cq
@@ -75,7 +76,7 @@ def top_reviewers_per_city(
     u = keyed_users(reviewers.select("user_id", "name", "seq")).select("user_id", "name")
     per_business_user = _review_sums(r, "business_id", "user_id")
     per_city_user = (
-        per_business_user.join(b.select("business_id", "city"), "business_id")
+        skew_join(per_business_user, b.select("business_id", "city"), "business_id")
         .groupBy("city", "user_id")
         .agg(F.sum("stars_sum").alias("stars_sum"), F.sum("stars_n").alias("count_ratings"))
         .where(F.col("count_ratings") > min_ratings)
@@ -143,7 +144,7 @@ def tips_per_business(tips: DataFrame) -> DataFrame:
 
 def checkin_rows_per_business(checkins: DataFrame) -> DataFrame:
     """Per business: check-in rows (all kept) and the summed distinct non-NULL time slots per row."""
-    slots = F.coalesce(F.size(F.array_distinct(F.array_compact("time"))), F.lit(0))
+    slots = F.coalesce(F.array_size(F.array_distinct(F.array_compact("time"))), F.lit(0))
     return checkins.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("nr_rows"), F.sum(slots).cast("bigint").alias("nr_slots")
     )
@@ -174,7 +175,7 @@ def reviewer_activity(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     r = keyed_reviews(reviews.select("review_id", "user_id", "business_id", "seq"))
     b = keyed_businesses(businesses.select("business_id", "city", "seq")).select("business_id", "city")
     pairs = r.groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n"))
-    with_city = pairs.join(b, "business_id", "left")
+    with_city = skew_join(pairs, b, "business_id", "left")
     return with_city.groupBy("user_id").agg(
         F.sum("n").alias("nr_reviews"),
         F.count(F.lit(1)).alias("nr_businesses"),
@@ -186,14 +187,14 @@ def review_star_join(businesses: DataFrame, reviews: DataFrame, reviewers: DataF
     """Every kept review with its business's city and its author's name (inner joins).
 
     Both dimension sides hold one row per key, so the joins never multiply
-    rows; adaptive execution splits the partition of the hot business.
+    rows, and each asks for a shuffle of both sides, so that adaptive
+    execution can split the partition of the hot business.
     """
     b = keyed_businesses(businesses.select("business_id", "city", "seq")).select("business_id", "city")
     r = keyed_reviews(reviews.select("review_id", "business_id", "user_id", "stars", "date", "seq"))
     u = keyed_users(reviewers.select("user_id", "name", "seq")).select("user_id", "name")
     return (
-        r.join(b, "business_id")
-        .join(u, "user_id")
+        skew_join(skew_join(r, b, "business_id"), u, "user_id")
         .select("review_id", "business_id", "city", "user_id", "name", "stars", "date")
     )
 

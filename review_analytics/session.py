@@ -24,14 +24,13 @@ def cluster_settings(
 
     * Scan splits and post-shuffle partitions aim at ``partition_bytes``.
     * The initial shuffle width is the input size over that target, at
-      least two tasks per core and at most 100,000 (beyond that the number
-      of shuffle blocks, not task size, becomes the cost); adaptive
-      execution then merges partitions that came out small.
+      least two tasks per core; adaptive execution then merges partitions
+      that came out small.
     * A join side is broadcast only once it is measured below
       ``broadcast_bytes``; skewed partitions (the hot business) are split.
     * Streaming state lives in RocksDB, so per-review state may exceed memory.
     """
-    shuffle = min(max(2 * total_cores, math.ceil(input_bytes / partition_bytes)), 100_000)
+    shuffle = max(2 * total_cores, math.ceil(input_bytes / partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -22,6 +22,8 @@ def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     if parsed.scheme in ("", "file"):
         path = parsed.path if parsed.scheme == "file" else uri
         return pafs.LocalFileSystem(), path
+    if parsed.scheme in ("s3a", "s3n"):  # Hadoop's names for S3
+        uri = uri.replace(parsed.scheme, "s3", 1)
     filesystem, path = pafs.FileSystem.from_uri(uri)
     return filesystem, path
 
