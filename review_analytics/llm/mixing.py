@@ -13,7 +13,6 @@ of which the driver sees one row a step.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from math import ceil
 
 from pyspark.ml import PipelineModel
@@ -38,16 +37,6 @@ STEM_LETTERS = 5
 SOUND, LOW, TOXIC = 0, 1, 2
 
 
-@dataclass(frozen=True)
-class Mix:
-    """What a document's rate follows from."""
-
-    classifier: PipelineModel | None
-    domains: list[str]
-    #: For each step, the gap of every domain over the share that it has.
-    steps: list[list[float]]
-
-
 def _words(text: Column) -> Column:
     """The text's words in lower case, cut to their stems: inflected forms then count together."""
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), PARTS)
@@ -140,13 +129,16 @@ def fit_steps(placed: DataFrame, weights: dict[str, float]) -> list[list[float]]
     return steps
 
 
-def fit_mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> tuple[Mix, DataFrame]:
-    """The mix for ``docs``, and its documents' ids with their part in each domain."""
-    weights = weights or WEIGHTS
+def fit_mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], id_col: str, text_col: str, lang_col: str, keep: list[str]) -> tuple[Column, DataFrame]:
+    """The rate's expression, and the columns ``keep`` of ``docs`` with the domains that it needs.
+
+    The classified documents are written once: every step reads them, and so
+    does the result.
+    """
     classifier = fit_classifier(docs, labels, id_col, text_col)
-    placed = with_domains(docs.select(id_col, text_col, lang_col), classifier, list(weights), text_col, lang_col)
-    placed = stored(placed.drop(text_col), "document-domains")
-    return Mix(classifier, list(weights), fit_steps(placed, weights)), placed
+    placed = with_domains(docs, classifier, list(weights), text_col, lang_col)
+    placed = stored(placed.select(*keep, "__tokens", "__domains"), "document-domains")
+    return rate(fit_steps(placed, weights)), placed
 
 
 def document_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -157,16 +149,16 @@ def document_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float]
     and a null language as another one; labels with a null are ignored, and of
     several for one document the worst counts.
     """
-    mix, placed = fit_mix(docs, labels, weights, id_col, text_col, lang_col)
-    names = F.array(*map(F.lit, [*mix.domains, "other", "low_quality", "toxic"]))
+    weights = weights or WEIGHTS
+    fitted, placed = fit_mix(docs.select(id_col, text_col, lang_col), labels, weights, id_col, text_col, lang_col, [id_col])
+    names = F.array(*map(F.lit, [*weights, "other", "low_quality", "toxic"]))
     return placed.select(
-        id_col, F.col("__tokens").cast("bigint").alias("n_tokens"), F.map_from_arrays(names, "__domains").alias("domains"), rate(mix.steps).alias("rate")
+        id_col, F.col("__tokens").cast("bigint").alias("n_tokens"), F.map_from_arrays(names, "__domains").alias("domains"), fitted.alias("rate")
     )
 
 
 def mixed(docs: DataFrame, labels: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", least_rate: float = 0.5) -> DataFrame:
     """``docs`` with a column ``rate``, without the documents whose rate is under ``least_rate``."""
-    mix, _ = fit_mix(docs, labels, weights, id_col, text_col, lang_col)
     rest = docs.drop("rate")
-    placed = with_domains(rest, mix.classifier, mix.domains, text_col, lang_col)
-    return placed.select(*rest.columns, rate(mix.steps).alias("rate")).where(F.col("rate") >= least_rate)
+    fitted, placed = fit_mix(rest, labels, weights or WEIGHTS, id_col, text_col, lang_col, rest.columns)
+    return placed.select(*rest.columns, fitted.alias("rate")).where(F.col("rate") >= least_rate)
