@@ -91,10 +91,21 @@ class Passages:
         self.edits = (length * EDIT_RATE).astype(np.int64)
         self.bound = length + 1 - Q * (self.edits + 1)
 
+    def _close(self, at: np.ndarray) -> np.ndarray:
+        """The places that lie in some stretch, as long as a passage with its edits, with enough places for any passage."""
+        least = int(self.bound.min())
+        if len(at) < least:
+            return at[:0]
+        begins = np.flatnonzero(at[least - 1 :] - at[: len(at) - least + 1] < PASSAGE_BYTES + BAND)
+        change = np.zeros(len(at) + 1, dtype=np.int64)
+        change[begins] += 1
+        change[begins + least] -= 1
+        return at[np.cumsum(change)[:-1] > 0]
+
     def candidates(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Passages, and the first diagonals of the bands in which they share enough q-grams with ``data``."""
         grams = _grams(data)
-        at = np.flatnonzero(self.present[_spot(grams)])
+        at = self._close(np.flatnonzero(self.present[_spot(grams)]))
         low = np.searchsorted(self.grams, grams[at])
         hit = low < len(self.grams)
         at, low = at[hit], low[hit]
@@ -139,6 +150,8 @@ class Passages:
             best: dict[int, Match] = {}
             for passage, diagonal in zip(*map(np.ndarray.tolist, self.candidates(data))):
                 item = self.items[passage]
+                if item in best and not best[item].edits:
+                    continue
                 edits, end = self.align(data, passage, diagonal)
                 if edits <= self.edits[passage] and (item not in best or edits < best[item].edits):
                     start = max(0, end - len(self.data[passage]))
