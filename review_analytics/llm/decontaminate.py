@@ -32,6 +32,8 @@ LEAST_BYTES = 32
 EDIT_RATE = 0.08
 #: Distance between the starts of bands, more than any passage's edits; bands are twice as wide.
 BAND = 16
+#: Up to so many strips of diagonals are counted in an array, more by sorting.
+DENSE_STRIPS = 1 << 21
 #: Benchmark text that one pass over the documents looks for; more takes several passes.
 BLOCK_BENCHMARK_BYTES = 8 << 20
 
@@ -117,12 +119,19 @@ class Passages:
         diagonal = np.repeat(at, times) - self.place[found] + PASSAGE_BYTES
         bands = (len(data) + 2 * PASSAGE_BYTES) // BAND + 2
         band = owner * bands + diagonal // BAND + 1
-        keys, shared = np.unique(band, return_counts=True)
         # A band is two neighbouring strips wide.
-        both = np.unique(np.concatenate([keys, keys - 1]))
-        of = lambda k: np.where(keys[i := np.minimum(np.searchsorted(keys, k), len(keys) - 1)] == k, shared[i], 0)
-        total = of(both) + of(both + 1) if len(keys) else both
-        enough = both[total >= self.bound[np.minimum(both // bands, len(self.bound) - 1)]] if len(both) else both
+        if len(self.bound) * bands <= DENSE_STRIPS:
+            shared = np.bincount(band, minlength=len(self.bound) * bands + 1)
+            total = shared[:-1] + shared[1:]
+            both = np.flatnonzero(total >= self.bound.min())
+            total = total[both]
+        else:
+            keys, shared = np.unique(band, return_counts=True)
+            both = np.unique(np.concatenate([keys, keys - 1]))
+            shared = np.append(shared, 0)
+            keys = np.append(keys, np.iinfo(np.int64).max)
+            total = sum(np.where(keys[i] == k, shared[i], 0) for k in (both, both + 1) for i in [np.searchsorted(keys, k)])
+        enough = both[total >= self.bound[np.clip(both // bands, 0, len(self.bound) - 1)]]
         return enough // bands, (enough % bands - 1) * BAND - PASSAGE_BYTES
 
     def align(self, data: np.ndarray, passage: int, diagonal: int) -> tuple[int, int]:

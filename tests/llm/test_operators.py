@@ -116,6 +116,14 @@ def test_perfect_hash_numbers_every_key_once():
     assert sorted(numbers) == list(range(5000)) and (line_dedup.look_up(index, codes) == numbers).all()
 
 
+def test_strips_are_counted_alike_in_an_array_and_by_sorting(monkeypatch):
+    passages = decontaminate.Passages([prose(i, 40).encode() for i in range(5)])
+    texts = [(prose(9) + prose(i, 40)[:200] + prose(8)).encode() for i in range(5)] + [b"", b"short"]
+    dense = list(passages.matches(texts))
+    monkeypatch.setattr(decontaminate, "DENSE_STRIPS", 0)
+    assert dense == list(passages.matches(texts)) and {m.text for m in dense} == set(range(5))
+
+
 def test_benchmark_passages_are_found_with_edits(spark, docs, empty):
     items = [prose(i, 30) for i in range(100, 104)] + [prose(200, 200), "tiny", None, ""]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
