@@ -211,8 +211,8 @@ _ARCHIVE_ORDER = ["__path", "__block", "__pos"]
 
 def _load_json_copies(spark: SparkSession, lines: DataFrame, json_root: str) -> dict[str, tuple[str, DataFrame]]:
     statuses = run_concurrently(
-        lambda spec: ks.write_text_once(
-            lines.where(F.col("member") == spec.member).select("line"), files.join(json_root, spec.name)
+        lambda spec: ks.write_once(
+            lines.where(F.col("member") == spec.member).select("line"), files.join(json_root, spec.name), "text"
         ),
         DATASET,
         lambda spec: spec.name,

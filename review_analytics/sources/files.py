@@ -43,19 +43,33 @@ def is_complete(uri: str) -> bool:
 
 
 class IncompleteTargetError(RuntimeError):
-    """A target folder exists without its completion mark: an earlier write stopped."""
+    """An earlier write of a target folder stopped before it was complete."""
 
 
-def write_state(uri: str) -> str:
-    """'absent', 'complete', or raise for a folder without completion mark."""
-    if not exists(uri):
-        return "absent"
+def pending_path(uri: str) -> str:
+    """A new hidden folder beside ``uri``, to be renamed to it once written."""
+    parent, name = uri.rstrip("/").rsplit("/", 1)
+    return join(parent, f".{name}.pending-{new_token()}")
+
+
+def write_state(uri: str, retry: bool = False) -> str:
+    """'absent', 'complete', or raise if an earlier write of ``uri`` was killed or is still going on.
+
+    Such a write leaves a folder without completion mark, or its hidden
+    pending folder; with ``retry`` the latter counts as absent.
+    """
     if is_complete(uri):
         return "complete"
-    raise IncompleteTargetError(
-        f"{uri} exists without {SUCCESS_MARK}: an earlier write did not finish. "
-        "Inspect it and remove it before writing again."
-    )
+    parent, name = uri.rstrip("/").rsplit("/", 1)
+    left = [uri] if exists(uri) else []
+    if not retry:
+        left += [join(parent, d) for d in list_dirs(parent) if d.startswith(f".{name}.pending-")]
+    if left:
+        raise IncompleteTargetError(
+            f"{uri} is not complete: an earlier write stopped, or another is still going on. "
+            f"Inspect {', '.join(left)} and remove it before writing again."
+        )
+    return "absent"
 
 
 def rename(src: str, dst: str) -> None:

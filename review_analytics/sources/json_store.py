@@ -10,7 +10,6 @@ from written lines and read back as NULL.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +18,13 @@ from pyspark.sql import types as T
 
 from review_analytics.parallel import run_concurrently
 from review_analytics.sources import files
-from review_analytics.sources.keyed_store import MissingTableError, read_keyed_table
+from review_analytics.sources.keyed_store import MissingTableError, read_keyed_table, write_once
 from review_analytics.tables import DATASET
 
 
 def write_json_if_absent(df: DataFrame, path: str) -> str:
     """Write ``df`` as JSON lines at ``path`` unless complete there; 'written' or 'skipped'."""
-    if files.write_state(path) == "complete":
-        return "skipped"
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    pending = files.join(parent, f".{name}.pending-{uuid.uuid4().hex}")
-    try:
-        df.write.json(pending)
-        files.rename(pending, path)
-    finally:
-        files.delete_created_dir(pending)
-    return "written"
+    return write_once(df, path, "json")
 
 
 def read_json_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

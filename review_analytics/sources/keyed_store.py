@@ -8,15 +8,14 @@ operators and stored as Parquet so any Spark cluster can read it with
 column pruning and filter push-down.
 
 Writes are once-only and safe to re-run: a table whose folder carries the
-completion mark is skipped, a folder without it raises (an earlier write
-stopped part-way), and a new table is written to a hidden folder and renamed
-into place only after Spark committed it, so a failed write leaves nothing
-under the table's name.
+completion mark is skipped, and a new table is written to a hidden folder and
+renamed into place only after Spark committed it. A failed write removes its
+hidden folder; one that was killed leaves it, and the next write of that
+table raises, naming it.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,7 +137,7 @@ def write_keyed_table_with_schema(
     if strict_types:
         check_storable(rows.schema, f"{namespace}.{table}")
     files.make_dirs(files.join(root, namespace))
-    pending = files.join(root, namespace, f".{table}.pending-{uuid.uuid4().hex}")
+    pending = files.pending_path(target)
     try:
         rows.sortWithinPartitions(*stored_key).write.parquet(pending)
         files.rename(pending, target)
@@ -167,34 +166,24 @@ def stored_row_count(spark: SparkSession, root: str, namespace: str, table: str)
     return read_keyed_table(spark, root, namespace, table).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def write_parquet_once(df: DataFrame, path: str) -> str:
+def write_parquet_once(df: DataFrame, path: str, retry: bool = False) -> str:
     """Write ``df`` as Parquet at ``path`` unless complete there; 'written' or 'skipped'.
 
     Same once-only rules as keyed tables, without key handling: for side
-    tables such as quarantined lines or stored surrogate keys.
+    tables such as quarantined lines or stored surrogate keys. With ``retry``
+    a killed write is simply done again, as a replayed stream needs it.
     """
-    if files.write_state(path) == "complete":
-        return "skipped"
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    files.make_dirs(parent)
-    pending = files.join(parent, f".{name}.pending-{uuid.uuid4().hex}")
-    try:
-        df.write.parquet(pending)
-        files.rename(pending, path)
-    finally:
-        files.delete_created_dir(pending)
-    return "written"
+    return write_once(df, path, "parquet", retry)
 
 
-def write_text_once(df: DataFrame, path: str) -> str:
-    """Write a one-string-column DataFrame as text lines at ``path`` unless complete there."""
-    if files.write_state(path) == "complete":
+def write_once(df: DataFrame, path: str, file_format: str, retry: bool = False) -> str:
+    """``write_parquet_once`` for any of Spark's file formats."""
+    if files.write_state(path, retry) == "complete":
         return "skipped"
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    files.make_dirs(parent)
-    pending = files.join(parent, f".{name}.pending-{uuid.uuid4().hex}")
+    files.make_dirs(path.rstrip("/").rsplit("/", 1)[0])
+    pending = files.pending_path(path)
     try:
-        df.write.text(pending)
+        df.write.format(file_format).save(pending)
         files.rename(pending, path)
     finally:
         files.delete_created_dir(pending)

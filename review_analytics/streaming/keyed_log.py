@@ -12,7 +12,7 @@ changes afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -25,16 +25,10 @@ _BATCH, _BASE = "batch-", "base-"
 
 
 class BatchLog:
-    """Append-only parts, one per micro-batch id, each written at most once.
+    """Append-only parts, one per micro-batch id, each written at most once."""
 
-    ``combine`` (optional) folds rows of many parts into fewer rows with the
-    same meaning, for example summing per-key deltas; compaction stores the
-    combined rows.
-    """
-
-    def __init__(self, path: str, combine: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, path: str):
         self.path = path
-        self.combine = combine
 
     def _part(self, prefix: str, batch_id: int) -> str:
         return files.join(self.path, f"{prefix}{batch_id:012d}")
@@ -53,7 +47,7 @@ class BatchLog:
         return bool(bases) and bases[-1][0] >= batch_id
 
     def _store(self, rows: DataFrame, batch_id: int) -> str:
-        return write_parquet_once(rows, self._part(_BATCH, batch_id))
+        return write_parquet_once(rows, self._part(_BATCH, batch_id), retry=True)
 
     def has_batch(self, batch_id: int) -> bool:
         """True when the batch is stored, on its own or folded into a base."""
@@ -106,10 +100,7 @@ class BatchLog:
         batches = self._complete(_BATCH)
         if not batches:
             return
-        rows = self.read(spark)
-        if self.combine is not None:
-            rows = self.combine(rows)
-        write_parquet_once(rows, self._part(_BASE, batches[-1][0]))
+        write_parquet_once(self.read(spark), self._part(_BASE, batches[-1][0]), retry=True)
 
     def compact_every(self, spark: SparkSession, batch_id: int, every: int) -> None:
         """Compact after every ``every``-th batch."""
@@ -128,7 +119,7 @@ class KeyedLog(BatchLog):
 
     def _store(self, rows: DataFrame, batch_id: int) -> str:
         rows = latest_per_key(rows, self.key, self.order) if self.unique else with_surrogate_key(rows)
-        return write_parquet_once(array_columns_to_sets(rows), self._part(_BATCH, batch_id))
+        return write_parquet_once(array_columns_to_sets(rows), self._part(_BATCH, batch_id), retry=True)
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """The table as of the last written batch: one row per key, or every row."""

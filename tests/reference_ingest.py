@@ -4,6 +4,7 @@ import io
 import json
 import re
 import tarfile
+from collections import Counter, defaultdict
 
 import duckdb
 
@@ -79,3 +80,40 @@ def feed_line_outcome(tables_dir):
         bucket = stored.setdefault(table, set())
         bucket.add(tuple(obj.get(k) for k in key) if table != "checkin" else len(bucket))
     return {t: len(v) for t, v in stored.items()}, quarantined
+
+
+def archive_objects(tables_dir):
+    """(table, object) for every line of the archives, by archive path and place in the file."""
+    for _, _, name, is_file, data in sorted(archive_members(tables_dir), key=lambda m: m[1]):
+        if is_file and name in KEYS:
+            for line in data.decode("utf-8").split("\n"):
+                if not is_blank(line):
+                    yield KEYS[name][0], json.loads(line)
+
+
+def feed_objects(tables_dir):
+    """(table, object) for every staged line that loads, by delivery and line."""
+    for _, _, member, _, line in sorted(feed_lines(tables_dir), key=lambda r: (r[1], r[3])):
+        table, key = KEYS[member]
+        obj = as_object(line)
+        if obj is not None and all(obj.get(k) is not None for k in key):
+            yield table, obj
+
+
+def top_reviewers(objects, k=10):
+    """The best raters of the busiest city; of objects with the same key, the last one counts."""
+    kept = defaultdict(dict)
+    ids = {"business": "business_id", "review": "review_id", "user": "user_id"}
+    for table, obj in objects:
+        if table in ids:
+            kept[table][obj[ids[table]]] = obj
+    cities = Counter(b.get("city") for b in kept["business"].values())
+    city = min(cities, key=lambda c: (-cities[c], c is None, c or ""), default=None)
+    ratings = defaultdict(list)
+    for r in kept["review"].values():
+        business = kept["business"].get(r.get("business_id"))
+        if city is not None and business and business.get("city") == city and r.get("stars") is not None:
+            ratings[r.get("user_id")].append(r["stars"])
+    users = kept["user"]
+    rows = [(u, users[u].get("name"), sum(s) / len(s), len(s)) for u, s in ratings.items() if len(s) > 5 and u in users]
+    return sorted(rows, key=lambda r: (-r[2], -r[3], r[0]))[:k]

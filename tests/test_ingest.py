@@ -119,6 +119,33 @@ def test_rerun_skips_and_incomplete_table_raises(spark, scratch):
         ingest.ingest_archives(spark, archives, scratch, root=root, staging=staging)
 
 
+def test_killed_write_is_named_and_other_tables_stay(spark, scratch):
+    archives = spark.read.parquet(os.path.join(tables_dir("sf0.001"), "feed_archives.parquet"))
+    root = files.join(scratch, "store")
+    # What a process leaves that is killed while it writes the reviews.
+    os.makedirs(files.join(root, ingest.NAMESPACE, ".review.pending-0", "_temporary"))
+    with pytest.raises(files.IncompleteTargetError, match="review"):
+        ingest.ingest_archives(spark, archives, scratch, root=root)
+    assert os.listdir(files.join(root, ingest.NAMESPACE)) == [".review.pending-0"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_reports_match_plain_python(spark, scale):
+    d = tables_dir(scale)
+    for job, objects in ((jobs.dataset_report, ref.archive_objects), (jobs.staged_report, ref.feed_objects)):
+        got, want = [tuple(r) for r in job(spark, d).collect()], ref.top_reviewers(objects(d))
+        assert [(u, name, n) for u, name, _, n in got] == [(u, name, n) for u, name, _, n in want]
+        assert [r[2] for r in got] == pytest.approx([r[2] for r in want])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_archive_scan_lists_every_archive(spark, scale):
+    d = tables_dir(scale)
+    rows = spark.read.parquet(os.path.join(d, "feed_archives.parquet")).collect()
+    want = sorted((r["archive_id"], r["path"], len(r["content"])) for r in rows)
+    assert sorted(tuple(r) for r in jobs.archive_scan(spark, d).collect()) == want
+
+
 def test_temporary_staging_is_removed(spark, scratch):
     d = tables_dir("sf0.001")
     archives = spark.read.parquet(os.path.join(d, "feed_archives.parquet"))
