@@ -93,7 +93,7 @@ def pagerank(
     edges: DataFrame,
     node: str = "user_id",
     damping: float = 0.85,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-4,
 ) -> DataFrame:
     """``<node>, rank``: the stationary PageRank, ranks summing to 1.
 

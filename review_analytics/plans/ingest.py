@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from review_analytics.operators.joins import skew_join
 from review_analytics.parallel import run_concurrently
 from review_analytics.plans import city_questions as cq
 from review_analytics.sources import archives as arc
@@ -201,7 +202,7 @@ def staged_lines(spark: SparkSession, staging: str, archives: DataFrame) -> Data
     for part in parts[1:]:
         lines = lines.unionByName(part)
     paths = archives.select("archive_id", F.col("path").alias("__path"))
-    return jl.with_parsed_lines(lines).join(paths, "archive_id").select(
+    return skew_join(jl.with_parsed_lines(lines), paths, "archive_id").select(
         "member", "line", "__path", "__block", "__pos", jl.KIND, jl.VALUE
     )
 
@@ -333,6 +334,11 @@ def city_report(tables: dict[str, DataFrame]) -> CityReport:
     )
 
 
+def stored_report(spark: SparkSession, root: str, store: str = "keyed", namespace: str = NAMESPACE) -> CityReport:
+    """The four answers from a store that an earlier ingest filled: 'keyed' or 'json'."""
+    return city_report(load_dataset(spark, store, root, namespace=namespace))
+
+
 def dataset_report(spark: SparkSession, archives: DataFrame, work_dir: str, staging: str | None = None) -> CityReport:
     """Entry job: ingest every archive into the keyed store, then answer the four questions."""
     root = files.join(work_dir, "store")
@@ -345,4 +351,4 @@ def staged_report(spark: SparkSession, feed_lines: DataFrame, work_dir: str) ->
     """Rerun without extraction: load the staged lines into keyed tables, then answer."""
     root = files.join(work_dir, "store")
     ingest_feed_lines(spark, feed_lines, root)
-    return city_report(load_dataset(spark, "keyed", root, namespace=NAMESPACE))
+    return stored_report(spark, root)

@@ -22,6 +22,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from review_analytics.operators.joins import skew_join
 from review_analytics.operators.keys import latest_per_key
 from review_analytics.workdir import shared_root
 
@@ -144,8 +145,7 @@ def rating_matrix_factorization(
     users = dense_ids(ratings, "user_id", "user")
     items = dense_ids(ratings, "business_id", "item")
     indexed = (
-        ratings.join(users, "user_id")
-        .join(items, "business_id")
+        skew_join(skew_join(ratings, users, "user_id"), items, "business_id")
         .withColumn("holdout", F.pmod(F.xxhash64("user_id", "business_id"), F.lit(5)) == 0)
         .checkpoint()
     )
@@ -155,11 +155,11 @@ def rating_matrix_factorization(
         return indexed.select("user_id", "business_id", "stars", F.lit(None).cast("double").alias("prediction")).limit(0)
     lam = F.lit(bias_shrinkage)
     user_bias = train.groupBy("user").agg((F.sum(F.col("stars") - mean) / (F.count(F.lit(1)) + lam)).alias("bu"))
-    with_user = train.join(user_bias, "user")
+    with_user = skew_join(train, user_bias, "user")
     item_bias = with_user.groupBy("item").agg(
         (F.sum(F.col("stars") - mean - F.col("bu")) / (F.count(F.lit(1)) + lam)).alias("bi")
     )
-    residuals = with_user.join(item_bias, "item").select(
+    residuals = skew_join(with_user, item_bias, "item").select(
         "user", "item", (F.col("stars") - mean - F.col("bu") - F.col("bi")).alias("residual")
     )
     als = ALS(
@@ -167,11 +167,7 @@ def rating_matrix_factorization(
         coldStartStrategy="nan", seed=7, checkpointInterval=5,
     )
     model = als.fit(residuals)
-    unseen = (
-        indexed.where(F.col("holdout"))
-        .join(user_bias, "user", "left")
-        .join(item_bias, "item", "left")
-    )
+    unseen = skew_join(skew_join(indexed.where(F.col("holdout")), user_bias, "user", "left"), item_bias, "item", "left")
     scored = model.transform(unseen)
     factor = F.coalesce(F.nanvl(F.col("prediction"), F.lit(0.0)), F.lit(0.0))
     prediction = F.lit(mean) + F.coalesce("bu", F.lit(0.0)) + F.coalesce("bi", F.lit(0.0)) + factor

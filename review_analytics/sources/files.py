@@ -1,7 +1,7 @@
 """Small file-system steps that Spark's readers and writers do not cover.
 
-Existence checks, completion marks, atomic renames and deletion of folders a
-run created itself. They go through ``pyarrow.fs``, which understands local
+Existence checks, completion marks and deletion of folders a run created
+itself. They go through ``pyarrow.fs``, which understands local
 paths, ``file:`` URIs, HDFS and S3, and they work the same on the driver and
 inside executor tasks.
 """
@@ -46,39 +46,23 @@ class IncompleteTargetError(RuntimeError):
     """An earlier write of a target folder stopped before it was complete."""
 
 
-def pending_path(uri: str) -> str:
-    """A new hidden folder beside ``uri``, to be renamed to it once written."""
-    parent, name = uri.rstrip("/").rsplit("/", 1)
-    return join(parent, f".{name}.pending-{new_token()}")
-
-
-def write_state(uri: str, retry: bool = False) -> str:
+def write_state(uri: str) -> str:
     """'absent', 'complete', or raise if an earlier write of ``uri`` was killed or is still going on.
 
-    Such a write leaves a folder without completion mark, or its hidden
-    pending folder; with ``retry`` the latter counts as absent.
+    Such a write leaves files without a completion mark. One that merely
+    failed leaves an empty folder, or none, and can be done again.
     """
     if is_complete(uri):
         return "complete"
-    parent, name = uri.rstrip("/").rsplit("/", 1)
-    left = [uri] if exists(uri) else []
-    if not retry:
-        left += [join(parent, d) for d in list_dirs(parent) if d.startswith(f".{name}.pending-")]
-    if left:
+    filesystem, path = resolve(uri)
+    if filesystem.get_file_info(pafs.FileSelector(path, allow_not_found=True)):
         raise IncompleteTargetError(
             f"{uri} is not complete: an earlier write stopped, or another is still going on. "
-            f"Inspect {', '.join(left)} and remove it before writing again."
+            "Inspect it and remove it before writing again."
         )
     return "absent"
 
 
-def rename(src: str, dst: str) -> None:
-    filesystem, src_path = resolve(src)
-    _, dst_path = resolve(dst)
-    filesystem.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
-    filesystem.move(src_path, dst_path)
-
-
 def make_dirs(uri: str) -> None:
     filesystem, path = resolve(uri)
     filesystem.create_dir(path, recursive=True)

@@ -3,9 +3,8 @@
 JSON lines are the interchange format of the deliveries. A table directory
 is written at most once: a complete directory (with its completion mark) is
 left alone, and one without the mark raises, so a crashed write is never
-mistaken for a finished one. New directories are written under a hidden name
-and renamed into place after Spark commits them. NULL fields are omitted
-from written lines and read back as NULL.
+mistaken for a finished one. NULL fields are omitted from written lines and
+read back as NULL.
 """
 
 from __future__ import annotations

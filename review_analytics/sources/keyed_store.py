@@ -8,15 +8,15 @@ operators and stored as Parquet so any Spark cluster can read it with
 column pruning and filter push-down.
 
 Writes are once-only and safe to re-run: a table whose folder carries the
-completion mark is skipped, and a new table is written to a hidden folder and
-renamed into place only after Spark committed it. A failed write removes its
-hidden folder; one that was killed leaves it, and the next write of that
-table raises, naming it.
+completion mark, which Spark sets last, is skipped. A failed write can be done
+again. One that was killed leaves files without the mark, and the next read or
+write of that table raises, naming it. No folder is renamed, which object
+stores cannot do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,16 +136,30 @@ def write_keyed_table_with_schema(
     rows, stored_key = prepare_keyed_rows(df, key, order, key_is_unique, drop)
     if strict_types:
         check_storable(rows.schema, f"{namespace}.{table}")
-    files.make_dirs(files.join(root, namespace))
-    pending = files.pending_path(target)
-    try:
-        rows.sortWithinPartitions(*stored_key).write.parquet(pending)
-        files.rename(pending, target)
-    finally:
-        files.delete_created_dir(pending)
+    # Appending allows for the empty folder that a failed write leaves.
+    rows.sortWithinPartitions(*stored_key).write.mode("append").parquet(target)
     return "written", rows.schema
 
 
+def save_through_connector(
+    df: DataFrame,
+    connector: str,
+    options: Mapping[str, str],
+    key: Sequence[str],
+    order: Sequence[str] | None = ("seq",),
+    key_is_unique: bool = True,
+    drop: Sequence[str] = (),
+) -> None:
+    """Add the rows a keyed table holds for ``df`` to a database's table, by its Spark connector.
+
+    ``connector`` is the data source's name and ``options`` say which table.
+    The database replaces rows under keys that it already has.
+    """
+    rows, _ = prepare_keyed_rows(df, key, order, key_is_unique, drop)
+    check_storable(rows.schema, connector)
+    rows.write.format(connector).options(**options).mode("append").save()
+
+
 def read_keyed_table(
     spark: SparkSession, root: str, namespace: str, table: str, schema: T.StructType | None = None
 ) -> DataFrame:
@@ -166,25 +180,18 @@ def stored_row_count(spark: SparkSession, root: str, namespace: str, table: str)
     return read_keyed_table(spark, root, namespace, table).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def write_parquet_once(df: DataFrame, path: str, retry: bool = False) -> str:
+def write_parquet_once(df: DataFrame, path: str) -> str:
     """Write ``df`` as Parquet at ``path`` unless complete there; 'written' or 'skipped'.
 
     Same once-only rules as keyed tables, without key handling: for side
-    tables such as quarantined lines or stored surrogate keys. With ``retry``
-    a killed write is simply done again, as a replayed stream needs it.
+    tables such as quarantined lines or stored surrogate keys.
     """
-    return write_once(df, path, "parquet", retry)
+    return write_once(df, path, "parquet")
 
 
-def write_once(df: DataFrame, path: str, file_format: str, retry: bool = False) -> str:
+def write_once(df: DataFrame, path: str, file_format: str) -> str:
     """``write_parquet_once`` for any of Spark's file formats."""
-    if files.write_state(path, retry) == "complete":
+    if files.write_state(path) == "complete":
         return "skipped"
-    files.make_dirs(path.rstrip("/").rsplit("/", 1)[0])
-    pending = files.pending_path(path)
-    try:
-        df.write.format(file_format).save(pending)
-        files.rename(pending, path)
-    finally:
-        files.delete_created_dir(pending)
+    df.write.format(file_format).mode("append").save(path)
     return "written"

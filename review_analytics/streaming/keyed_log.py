@@ -1,7 +1,8 @@
 """A keyed table fed one micro-batch at a time, merged on read.
 
-Each batch is written as its own Parquet part ``batch-<id>``, once: a
-replayed batch finds its part complete and skips it. Reading reconciles the
+Each batch is written as its own Parquet part ``batch-<id>-<token>``, once: a
+replayed batch finds its part complete and skips it. A write that was killed
+leaves a part without completion mark, which nothing reads. Reading reconciles the
 parts by key, the largest order value winning, which is how a log-structured
 keyed store answers reads before compaction. ``compact`` folds the parts
 read so far into one base part, so reads stay cheap as batches pile up.
@@ -30,32 +31,29 @@ class BatchLog:
     def __init__(self, path: str):
         self.path = path
 
-    def _part(self, prefix: str, batch_id: int) -> str:
-        return files.join(self.path, f"{prefix}{batch_id:012d}")
+    def _new_part(self, prefix: str, batch_id: int) -> str:
+        return files.join(self.path, f"{prefix}{batch_id:012d}-{files.new_token()}")
 
-    def _complete(self, prefix: str) -> list[tuple[int, str]]:
-        found = []
+    def _complete(self, prefix: str, batch_id: int | None = None) -> list[tuple[int, str]]:
+        """Batch id and path of the complete parts, or of the one for ``batch_id``."""
+        wanted = prefix if batch_id is None else f"{prefix}{batch_id:012d}-"
+        found = {}
         for name in files.list_dirs(self.path):
-            if name.startswith(prefix):
-                part = files.join(self.path, name)
-                if files.is_complete(part):
-                    found.append((int(name[len(prefix):]), part))
-        return sorted(found)
+            part = files.join(self.path, name)
+            if name.startswith(wanted) and files.is_complete(part):
+                found[int(name.split("-")[1])] = part
+        return sorted(found.items())
 
     def _base_covers(self, batch_id: int) -> bool:
         bases = self._complete(_BASE)
         return bool(bases) and bases[-1][0] >= batch_id
 
     def _store(self, rows: DataFrame, batch_id: int) -> str:
-        return write_parquet_once(rows, self._part(_BATCH, batch_id), retry=True)
+        return write_parquet_once(rows, self._new_part(_BATCH, batch_id))
 
     def has_batch(self, batch_id: int) -> bool:
         """True when the batch is stored, on its own or folded into a base."""
-        return files.is_complete(self._part(_BATCH, batch_id)) or self._base_covers(batch_id)
-
-    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The stored part of one batch."""
-        return spark.read.parquet(self._part(_BATCH, batch_id))
+        return bool(self._complete(_BATCH, batch_id)) or self._base_covers(batch_id)
 
     def append(self, batch: DataFrame, batch_id: int) -> str:
         """Write one micro-batch; 'written', or 'skipped' when replayed."""
@@ -100,7 +98,9 @@ class BatchLog:
         batches = self._complete(_BATCH)
         if not batches:
             return
-        write_parquet_once(self.read(spark), self._part(_BASE, batches[-1][0]), retry=True)
+        if self._complete(_BASE, batches[-1][0]):
+            return
+        write_parquet_once(self.read(spark), self._new_part(_BASE, batches[-1][0]))
 
     def compact_every(self, spark: SparkSession, batch_id: int, every: int) -> None:
         """Compact after every ``every``-th batch."""
@@ -119,7 +119,7 @@ class KeyedLog(BatchLog):
 
     def _store(self, rows: DataFrame, batch_id: int) -> str:
         rows = latest_per_key(rows, self.key, self.order) if self.unique else with_surrogate_key(rows)
-        return write_parquet_once(array_columns_to_sets(rows), self._part(_BATCH, batch_id), retry=True)
+        return write_parquet_once(array_columns_to_sets(rows), self._new_part(_BATCH, batch_id))
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """The table as of the last written batch: one row per key, or every row."""

@@ -123,10 +123,20 @@ def test_killed_write_is_named_and_other_tables_stay(spark, scratch):
     archives = spark.read.parquet(os.path.join(tables_dir("sf0.001"), "feed_archives.parquet"))
     root = files.join(scratch, "store")
     # What a process leaves that is killed while it writes the reviews.
-    os.makedirs(files.join(root, ingest.NAMESPACE, ".review.pending-0", "_temporary"))
+    os.makedirs(files.join(root, ingest.NAMESPACE, "review", "_temporary"))
     with pytest.raises(files.IncompleteTargetError, match="review"):
         ingest.ingest_archives(spark, archives, scratch, root=root)
-    assert os.listdir(files.join(root, ingest.NAMESPACE)) == [".review.pending-0"]
+    assert os.listdir(files.join(root, ingest.NAMESPACE)) == ["review"]
+
+
+def test_report_over_an_existing_store(spark, scratch):
+    archives = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "feed_archives.parquet"))
+    keyed, lines = files.join(scratch, "keyed"), files.join(scratch, "json")
+    ingest.ingest_pipeline(spark, archives, scratch, keyed_root=keyed, json_root=lines)
+    want = [tuple(r) for r in ingest.dataset_report(spark, archives, files.join(scratch, "again")).top_reviewers.collect()]
+    assert want and [tuple(r) for r in ingest.stored_report(spark, keyed).top_reviewers.collect()] == want
+    stored = spark.read.json(files.join(lines, "business"))
+    assert ingest.stored_report(spark, lines, "json").city_count.first()[0] == stored.select("city").distinct().count()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])

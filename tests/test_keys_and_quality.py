@@ -98,6 +98,28 @@ def test_keyed_write_rules(spark, scratch):
         ks.read_keyed_table(spark, scratch, "ns", "absent")
 
 
+def test_failed_write_can_be_done_again(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), (None, 2)], "user_id string, seq bigint")
+    with pytest.raises(Exception, match="NULL value in key column user_id"):
+        ks.write_keyed_table(rows, scratch, "ns", "people", ["user_id"])
+    with pytest.raises(ks.MissingTableError):
+        ks.read_keyed_table(spark, scratch, "ns", "people")
+    assert ks.write_keyed_table(rows.dropna(), scratch, "ns", "people", ["user_id"]) == "written"
+    assert [tuple(r) for r in ks.read_keyed_table(spark, scratch, "ns", "people").collect()] == [("a", 1)]
+
+
+def test_rows_go_through_a_connector_as_a_keyed_table_holds_them(spark, scratch):
+    rows = spark.createDataFrame(
+        [("a", ["x", "x", None], 1), ("a", ["z", "y"], 2), ("b", None, 1)], "user_id string, friends array<string>, seq bigint"
+    )
+    # A file format stands for a database's connector here.
+    ks.save_through_connector(rows, "orc", {"path": files.join(scratch, "table")}, ["user_id"], drop=["seq"])
+    got = spark.read.format("orc").load(files.join(scratch, "table")).collect()
+    assert sorted((r["user_id"], r["friends"]) for r in got) == [("a", ["y", "z"]), ("b", [])]
+    with pytest.raises(ks.UnsupportedTypeError):
+        ks.save_through_connector(rows.withColumn("ok", F.lit(True)), "orc", {"path": files.join(scratch, "no")}, ["user_id"])
+
+
 def test_json_write_if_absent_rules(spark, scratch):
     d = tables_dir("sf0.001")
     reviews = spark.read.parquet(os.path.join(d, "reviews.parquet"))
