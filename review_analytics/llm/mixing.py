@@ -157,8 +157,12 @@ def document_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float]
     )
 
 
-def mixed(docs: DataFrame, labels: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", least_rate: float = 0.5) -> DataFrame:
-    """``docs`` with a column ``rate``, without the documents whose rate is under ``least_rate``."""
+def mixed(docs: DataFrame, labels: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most_unwanted: float = 0.5) -> DataFrame:
+    """``docs`` with a column ``rate``, without those of which more than the part ``most_unwanted`` is toxic or of low quality.
+
+    All others stay, however low the rate that their language's weight gives them.
+    """
     rest = docs.drop("rate")
     fitted, placed = fit_mix(rest, labels, weights or WEIGHTS, id_col, text_col, lang_col, rest.columns)
-    return placed.select(*rest.columns, fitted.alias("rate")).where(F.col("rate") >= least_rate)
+    unwanted = F.element_at("__domains", -1) + F.element_at("__domains", -2)
+    return placed.where(unwanted <= most_unwanted).select(*rest.columns, fitted.alias("rate"))

@@ -233,3 +233,15 @@ def test_rates_meet_the_weights(spark, docs, empty):
     assert all(r.rate >= 0 for r in mixing.document_rates(docs, labels).collect())
     kept = mixing.mixed(docs, labels.limit(0))
     assert kept.columns == [*docs.columns, "rate"] and mixing.document_rates(empty, labels).collect() == []
+
+
+def test_a_language_far_over_its_weight_keeps_its_documents(spark):
+    # Made-up insults mark the toxic texts.
+    rows = [(i, prose(i) + (" zzidiot zzscum zzidiot" if i % 10 == 0 else ""), "de" if i % 20 < 9 else "en", "web") for i in range(400)]
+    labels = spark.createDataFrame([(i, 1, int(i % 10 == 0)) for i in range(400)], "doc_id bigint, quality int, toxic int")
+    kept = mixing.mixed(table(spark, rows), labels, {"en": 0.85, "de": 0.15}).collect()
+    assert {r.doc_id for r in kept} == {i for i in range(400) if i % 10}
+    tokens = Counter()
+    for r in kept:
+        tokens[r.lang] += r.rate * len(r.text.split())
+    assert abs(tokens["de"] / tokens.total() - 0.15) < 0.02
