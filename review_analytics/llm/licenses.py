@@ -4,6 +4,10 @@ Lines, paragraphs and whole texts are each compared with the templates of
 like size. Two texts of a and b bigrams share min(a, b) at most, so their Dice
 coefficient reaches s only if neither has more than (2 - s) / s times the
 bigrams of the other.
+
+A notice may also stand inside a longer line or run over blank lines. So
+passages are compared too: stretches of words, across all borders, that begin
+and end with bigrams of a template.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -92,6 +98,7 @@ class Templates:
                 known.append((len(words) - 1, name, Counter(zip(words, words[1:]))))
         known.sort(key=lambda t: t[:2])
         self.sizes = [size for size, _, _ in known]
+        self.bigrams = [bigrams for _, _, bigrams in known]
         self.names = [name for _, name, _ in known]
         self.least = least_dice
         self.ratio = (2 - least_dice) / least_dice * (1 + 1e-9)  # sizes just at the bound count
@@ -115,9 +122,51 @@ class Templates:
         dice, i = max(((2 * n / (size + self.sizes[i]), -i) for i, n in shared.items()), default=(0.0, 0))
         return (self.names[-i], dice) if dice >= self.least else None
 
+    def passages(self, words: list[str]) -> list[tuple[int, int, str, float]]:
+        """First and last word, licence and Dice coefficient of the passages near enough to a wording.
+
+        A passage shorter than the wording counts as long as it, or the words
+        that tell two licences apart could be left out. Of passages that
+        overlap, the one that shares most bigrams with its wording stays.
+        """
+        places: dict[int, list[int]] = defaultdict(list)
+        pairs = list(zip(words, words[1:]))
+        for at, pair in enumerate(pairs):
+            if pair in self.holders:
+                for i, _ in self.holders[pair]:
+                    places[i].append(at)
+        near = []
+        for i, hits in places.items():
+            size = self.sizes[i]
+            need, reach = ceil(self.least * size - 1e-9), size * self.ratio
+            for k in range(len(hits) - need + 1):
+                first = hits[k]
+                if hits[k + need - 1] - first >= reach:
+                    continue
+                left, shared, best = dict(self.bigrams[i]), 0, (0.0, 0, 0)
+                for j in range(k, len(hits)):
+                    length = hits[j] - first + 1
+                    if length > reach:
+                        break
+                    if left[pairs[hits[j]]]:
+                        left[pairs[hits[j]]] -= 1
+                        shared += 1
+                        best = max(best, (2 * shared / (max(length, size) + size), shared, hits[j]))
+                if best[0] >= self.least:
+                    near.append((-best[1], -best[0], i, first, best[2]))
+        taken, found = bytearray(len(words)), []
+        for _, dice, i, first, last in sorted(near):
+            if 1 not in taken[first : last + 1]:
+                taken[first : last + 1] = b"\1" * (last + 1 - first)
+                found.append((first, last + 1, self.names[i], -dice))
+        return sorted(found)
+
 
 def licenses_in(text: str, templates: Templates) -> list[dict]:
-    """Licences that lines, paragraphs (between blank lines) or the whole text declare."""
+    """Licences that lines, paragraphs (between blank lines), the whole text or passages of it declare.
+
+    A passage is listed if no other unit declares its licence on the same lines.
+    """
     lines = [normalised(line) for line in text.split("\n")]
     units = [("line", i, 1) for i in range(len(lines))]
     blank = [-1, *(i for i, words in enumerate(lines) if not words), len(lines)]
@@ -133,6 +182,12 @@ def licenses_in(text: str, templates: Templates) -> list[dict]:
             words = [w for line in lines[first : first + n] for w in line]
         if best := templates.best(words):
             found.append({"license": best[0], "unit": unit, "first_line": first, "n_lines": n, "dice": best[1]})
+    known = {(f["license"], i) for f in found for i in range(f["first_line"], f["first_line"] + f["n_lines"])}
+    ends = list(accumulate(map(len, lines)))
+    for start, end, name, dice in templates.passages([w for line in lines for w in line]):
+        first, last = bisect_right(ends, start), bisect_right(ends, end)
+        if any((name, i) not in known for i in range(first, last + 1) if lines[i]):
+            found.append({"license": name, "unit": "passage", "first_line": first, "n_lines": last - first + 1, "dice": dice})
     return found
 
 

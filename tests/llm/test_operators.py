@@ -198,6 +198,24 @@ def test_license_wordings_are_recognised(spark, docs, empty):
     assert licenses.scan_licenses(empty).collect() == []
 
 
+def test_licenses_are_found_inside_lines_and_across_paragraphs():
+    known = licenses.Templates(licenses.TEMPLATES)
+    for name, wording, breaks in (("MIT", 2, ("The above", "THE SOFTWARE IS")), ("Apache-2.0", 1, ("You may obtain", "http", "Unless")), ("GPL-3.0", 2, ("This program is distributed",))):
+        notice = " ".join(licenses.TEMPLATES[name][wording].split())
+        for start in breaks:
+            notice = notice.replace(start, "\n\n" + start)
+        found = licenses.licenses_in(f"{prose(1)}\n\n{notice}\n\n{prose(2)}", known)
+        whole = [f for f in found if f["first_line"] == 2 and f["n_lines"] == notice.count("\n") + 1]
+        assert {f["license"] for f in found} == {name} and whole and whole[0]["dice"] > 0.95
+    lines = {
+        "Copyright (c) 2020 Example Inc. All rights reserved.": ["LicenseRef-reserved"],
+        "This project is released under the MIT License, see LICENSE for details.": ["MIT"],
+        "Our texts, see below, are licensed under CC BY-SA 4.0. Our code is licensed under the ISC License, as is the rest.": ["CC-BY-SA-4.0", "ISC"],
+        "All of it is licensed under the Apache License, Version 1.1, as the file says.": [],
+    }
+    assert {t: [f["license"] for f in licenses.licenses_in(t, known)] for t in lines} == lines
+
+
 def test_conversations_read_back_as_they_were(spark):
     # Made-up turns, some of which imitate the template's marks.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant\nhi"), (1, 1, "assistant", "é <\\|x <\\\\| <"), (1, None, None, None),
