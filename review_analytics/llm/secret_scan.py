@@ -8,11 +8,13 @@ nothing new appears. A layer knows where in the text its characters come from.
 from __future__ import annotations
 
 import base64
+import codecs
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +31,11 @@ KINDS = ["assign", "access", "hex"]
 
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 may be wrapped: a run goes on over single line breaks, and its first line may be short.
+BASE64 = re.compile(
+    r"(?:[A-Za-z0-9+/_-]++\r?\n[ \t]*)?[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++)*+={0,2}"
+)
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
 #: Decompressed data is scanned in pieces of this many bytes, which overlap by the second figure.
 PIECE_BYTES, OVERLAP_BYTES = 1 << 24, 1 << 12
 
@@ -110,35 +116,58 @@ def _from_unicode(escapes: str) -> str:
     return bytes.fromhex(escapes.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
-def _inflated(data: bytes) -> Iterator[bytes]:
-    """Pieces of gzip or zlib data; none if it is neither."""
-    if data[:2] != b"\x1f\x8b" and data[:1] != b"\x78":
-        return
-    stream, rest, tail = zlib.decompressobj(wbits=47), data, b""
+def _inflated(data: bytes) -> tuple[list[bytes], int]:
+    """Pieces of gzip or zlib data, and how many bytes it takes; no pieces if it is neither."""
+    stream, rest, tail, pieces = zlib.decompressobj(wbits=47), data, b"", []
     try:
         while piece := stream.decompress(rest, PIECE_BYTES):
-            yield tail + piece
+            pieces.append(tail + piece)
             tail, rest = piece[-OVERLAP_BYTES:], stream.unconsumed_tail
     except zlib.error:
-        return
-
-
-def _contents(run: str) -> Iterator[str]:
-    """Texts that a run of base64 characters stands for, compressed or not."""
-    plain = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(plain) % 4 == 1:
-        return
-    data = base64.b64decode(plain + "=" * (-len(plain) % 4))
-    pieces = list(_inflated(data))
-    if pieces:
-        yield from (p.decode("utf-8", "replace") for p in pieces)
-        return
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return
-    if all(c.isprintable() or c in "\t\n\r" for c in text):
-        yield text
+        pass
+    return pieces, len(data) - len(stream.unused_data)
+
+
+def _texts(parts: list[tuple[bytes, int, int]]) -> Iterator[Layer]:
+    """The bytes, each part with its origin, read as UTF-8 and, if they hold zeros, as UTF-16 of both byte orders."""
+    for encoding in ["utf-8", "utf-16-le", "utf-16-be"] if any(b"\0" in data for data, _, _ in parts) else ["utf-8"]:
+        decoder = codecs.getincrementaldecoder(encoding)("replace")
+        texts = [decoder.decode(data, i == len(parts) - 1) for i, (data, _, _) in enumerate(parts)]
+        kept = [(text, low, high) for text, (_, low, high) in zip(texts, parts) if text]
+        if kept:
+            at = [0, *accumulate(len(text) for text, _, _ in kept[:-1])]
+            yield Layer("".join(text for text, _, _ in kept), at, [low for _, low, _ in kept], [high for _, _, high in kept])
+
+
+def _from_base64(layer: Layer, run: re.Match) -> Iterator[Layer]:
+    """Texts that a run of base64 characters stands for, compressed or not.
+
+    A word of the text around it may stand on a line before or after the data,
+    so the data may begin with any of the lines.
+    """
+    lines = [(m.start(), m.end(), m[0].rstrip("=")) for m in BASE64_LINE.finditer(layer.text, run.start(), run.end())]
+    plain = "".join(line for _, _, line in lines).replace("-", "+").replace("_", "/")
+    at = [0, *accumulate(len(line) for _, _, line in lines)]
+
+    def decoded(first: int) -> bytes:
+        size = len(plain) - at[first]
+        size -= size % 4 == 1
+        return base64.b64decode(plain[at[first] : at[first] + size] + "=" * (-size % 4))
+
+    shifts = set()
+    for first, start in enumerate(at[:-1]):
+        # Groups of four characters are decoded alike from every line that begins at the same place in a group.
+        if start % 4 not in shifts:
+            shifts.add(start % 4)
+            data, cuts = decoded(first), [(a - start) * 3 // 4 for a in at[first:]]
+            cuts[-1] = len(data)
+            yield from _texts([(data[a:b], *layer.origin(*line[:2])) for a, b, line in zip(cuts, cuts[1:], lines[first:])])
+        if plain.startswith(("H4s", "e"), start):
+            pieces, used = _inflated(decoded(first))
+            last = bisect_right(at, start + (used * 4 + 2) // 3 - 1) - 1
+            low, high = layer.origin(lines[first][0], lines[min(last, len(lines) - 1)][1])
+            for piece in pieces:
+                yield from _texts([(piece, low, high)])
 
 
 def secrets_below(text: str) -> list[Span]:
@@ -150,8 +179,7 @@ def secrets_below(text: str) -> list[Span]:
         layer = work.pop()
         inner = [_unescaped(layer, URL_ESCAPES, _from_url), _unescaped(layer, UNICODE_ESCAPES, _from_unicode)]
         for m in BASE64.finditer(layer.text):
-            low, high = layer.origin(m.start(), m.end())
-            inner += [Layer(t, [0], [low], [high]) for t in _contents(m[0]) if t]
+            inner += _from_base64(layer, m)
         for new in inner:
             key = new and (new.text if new.at != [0] else f"{new.start[0]}:{new.end[0]}:{new.text}")
             if key and key not in seen:

@@ -190,6 +190,30 @@ def test_secrets_are_found_at_any_depth(spark, docs, empty):
     assert secret_scan.scan_secrets(empty).collect() == [] and secret_scan.scan_secrets(docs).count() == docs.count()
 
 
+def test_secrets_are_found_in_wrapped_and_unprintable_base64():
+    # Made-up credentials.
+    plain, key = "password = hunter2hunter2", "AKIA" + "Q7" * 8
+
+    def covers(text, blob, kind):
+        start = text.index(blob)
+        spans = secret_scan.secrets_below(text)
+        return bool(spans) and all(k == kind and start <= a < b <= start + len(blob) for a, k, b in spans)
+
+    for sign in ("\xa0", "\ufeff", "\u200d", "\0"):
+        blob = base64.b64encode(f"{sign}x {plain}".encode()).decode()
+        assert covers(f"see {blob} there", blob, 0)
+    for encoding in ("utf-16", "utf-16-le", "utf-16-be"):
+        blob = base64.b64encode(f"é {plain}".encode(encoding)).decode()
+        assert covers(f"see {blob}\nthere", blob, 0)
+    noise = "".join(random.Random(4).choices("ghijklmnop qrstuvwxyz", k=600))
+    for width in (64, 76):
+        for data in (f"{noise[:40]} {key} {noise}".encode(), gzip.compress(f"{noise} {key} end".encode())):
+            whole = base64.b64encode(data).decode()
+            blob = "\n".join(whole[i : i + width] for i in range(0, len(whole), width))
+            assert covers(f"as a file\n{blob}\nsays", blob, 1)
+            assert secret_scan.secrets_below(blob.replace("\n", "\r\n  "))
+
+
 def test_license_wordings_are_recognised(spark, docs, empty):
     mit = licenses.TEMPLATES["MIT"][2]
     texts = ["Intro\nReleased under the MIT license\nmore", mit, mit.replace("Software", "Program", 1) + "\n\n" + prose(1), prose(2), None, "All rights reserved. 2020"]
