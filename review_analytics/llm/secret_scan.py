@@ -173,7 +173,7 @@ def _from_base64(layer: Layer, run: re.Match) -> Iterator[Layer]:
 def secrets_below(text: str) -> list[Span]:
     """Spans of ``text`` whose decoded contents hold a secret, at any depth."""
     found: set[Span] = set()
-    seen = {text}
+    seen = set()
     work = [Layer(text, [0], [0], [len(text)])]
     while work:
         layer = work.pop()
@@ -181,7 +181,8 @@ def secrets_below(text: str) -> list[Span]:
         for m in BASE64.finditer(layer.text):
             inner += _from_base64(layer, m)
         for new in inner:
-            key = new and (new.text if new.at != [0] else f"{new.start[0]}:{new.end[0]}:{new.text}")
+            # The same text from another place is another layer: its secrets have their own spans.
+            key = new and (new.text, *map(tuple, (new.at, new.start, new.end)))
             if key and key not in seen:
                 seen.add(key)
                 work.append(new)

@@ -214,6 +214,14 @@ def test_secrets_are_found_in_wrapped_and_unprintable_base64():
             assert secret_scan.secrets_below(blob.replace("\n", "\r\n  "))
 
 
+def test_a_secret_that_stands_twice_is_found_twice():
+    # Made-up credentials.
+    blob = base64.b64encode(b"x password%3Dhunter22 y").decode()
+    text = f"a {blob} b {blob} c"
+    second = text.rindex(blob)
+    assert secret_scan.secrets_below(text) == [(2, 0, 2 + len(blob)), (second, 0, second + len(blob))]
+
+
 def test_license_wordings_are_recognised(spark, docs, empty):
     mit = licenses.TEMPLATES["MIT"][2]
     texts = ["Intro\nReleased under the MIT license\nmore", mit, mit.replace("Software", "Program", 1) + "\n\n" + prose(1), prose(2), None, "All rights reserved. 2020"]
