@@ -8,7 +8,8 @@ reach the bound are aligned within the band to find the least number of edits.
 
 Texts are compared with A-Z in lower case and each run of white space as one
 space. Longer benchmark texts are cut into overlapping passages, so that a
-part of one is found too.
+part of one is found too: any verbatim part of ``PASSAGE_BYTES + PASSAGE_STEP``
+bytes holds a whole passage.
 """
 
 from __future__ import annotations
@@ -24,16 +25,16 @@ from pyspark.sql import functions as F
 from review_analytics.llm.text import LOWER, SPACE, slices, text_bytes
 
 Q = 8
-#: Passages have this many bytes at most, and begin half as far apart.
-PASSAGE_BYTES = 192
+#: Passages have this many bytes at most, and begin so many apart.
+PASSAGE_BYTES, PASSAGE_STEP = 96, 24
 #: Shorter benchmark texts could stand in any document by chance.
 LEAST_BYTES = 32
 #: Edits allowed for each byte of a passage.
 EDIT_RATE = 0.08
 #: Distance between the starts of bands, more than any passage's edits; bands are twice as wide.
 BAND = 16
-#: Up to so many strips of diagonals are counted in an array, more by sorting.
-DENSE_STRIPS = 1 << 21
+#: Up to so many strips of diagonals, in all and for each shared q-gram, are counted in an array, more by sorting.
+DENSE_STRIPS, STRIPS_A_HIT = 1 << 21, 16
 #: Benchmark text that one pass over the documents looks for; more takes several passes.
 BLOCK_BENCHMARK_BYTES = 8 << 20
 
@@ -78,7 +79,7 @@ class Passages:
             if len(data) < LEAST_BYTES:
                 continue
             last = max(0, len(data) - PASSAGE_BYTES)
-            for start in [*range(0, last, PASSAGE_BYTES // 2), last]:
+            for start in [*range(0, last, PASSAGE_STEP), last]:
                 self.items.append(i)
                 self.data.append(data[start : start + PASSAGE_BYTES])
         grams = [_grams(d) for d in self.data]
@@ -108,6 +109,8 @@ class Passages:
         """Passages, and the first diagonals of the bands in which they share enough q-grams with ``data``."""
         grams = _grams(data)
         at = self._close(np.flatnonzero(self.present[_spot(grams)]))
+        if not len(at):
+            return at, at
         low = np.searchsorted(self.grams, grams[at])
         hit = low < len(self.grams)
         at, low = at[hit], low[hit]
@@ -120,7 +123,7 @@ class Passages:
         bands = (len(data) + 2 * PASSAGE_BYTES) // BAND + 2
         band = owner * bands + diagonal // BAND + 1
         # A band is two neighbouring strips wide.
-        if len(self.bound) * bands <= DENSE_STRIPS:
+        if len(self.bound) * bands <= min(DENSE_STRIPS, STRIPS_A_HIT * len(band)):
             shared = np.bincount(band, minlength=len(self.bound) * bands + 1)
             total = shared[:-1] + shared[1:]
             both = np.flatnonzero(total >= self.bound.min())
@@ -141,11 +144,15 @@ class Passages:
         padded = np.zeros(len(word) + width, dtype=np.uint8)
         low, high = max(first, 0), min(first + len(padded), len(data))
         padded[low - first : high - first] = data[low:high]
+        same = padded.tobytes().find(word.tobytes())
+        if 0 <= same < width:
+            return 0, first + len(word) + same
         steps = np.arange(width)
         cost = np.zeros(width, dtype=np.int64)  # the part may begin anywhere in the band
+        skip = np.full(width, len(word) + 1, dtype=np.int64)
         for i, byte in enumerate(word):
             change = cost + (padded[i : i + width] != byte)
-            skip = np.append(cost[1:], len(word)) + 1
+            skip[:-1] = cost[1:] + 1
             cost = np.minimum.accumulate(np.minimum(change, skip) - steps) + steps
         best = int(np.argmin(cost))
         return int(cost[best]), first + len(word) + best

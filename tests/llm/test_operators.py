@@ -136,6 +136,15 @@ def test_benchmark_passages_are_found_with_edits(spark, docs, empty):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == decontaminate.find_leaks(empty, benchmark).count() == 0
 
 
+def test_partial_quotes_of_a_benchmark_text_are_found_at_any_offset():
+    item = prose(300, 200)
+    passages = decontaminate.Passages([item.encode(), prose(301, 25)[:130].encode()])
+    size = decontaminate.PASSAGE_BYTES + decontaminate.PASSAGE_STEP
+    quotes = [f"{prose(i)} {item[i : i + size]} {prose(i + 1)}".encode() for i in range(1, len(item) - size, 37)]
+    assert {m.text for m in passages.matches(quotes) if m.item == 0} == set(range(len(quotes)))
+    assert [m.item for m in passages.matches([prose(301, 25)[5:125].encode()])] == [1]
+
+
 def test_quality_counts_equal_brute_force_and_outliers_go(spark, docs, empty):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     for r in quality.quality_report(docs).collect():
