@@ -119,6 +119,7 @@ def test_perfect_hash_numbers_every_key_once():
 def test_strips_are_counted_alike_in_an_array_and_by_sorting(monkeypatch):
     passages = decontaminate.Passages([prose(i, 40).encode() for i in range(5)])
     texts = [(prose(9) + prose(i, 40)[:200] + prose(8)).encode() for i in range(5)] + [b"", b"short"]
+    monkeypatch.setattr(decontaminate, "STRIPS_A_HIT", 1 << 40)
     dense = list(passages.matches(texts))
     monkeypatch.setattr(decontaminate, "DENSE_STRIPS", 0)
     assert dense == list(passages.matches(texts)) and {m.text for m in dense} == set(range(5))
