@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from review_analytics.llm import (
+    alignment,
     decontaminate,
     language_model,
     licenses,
     line_dedup,
+    minhash,
     mixing,
+    phrases,
     quality,
     secret_scan,
     simhash,
@@ -67,3 +70,20 @@ def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in every document, in plain sight or encoded."""
     return secret_scan.scan_secrets(_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of documents that share four fifths of their word pairs."""
+    return minhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document's tokens by two vocabularies in the folder that TOKENIZER_DIR names lie on each other."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    return alignment.alignment_digest(_table(spark, tables_dir, "documents"), *files)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words stick together most."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
