@@ -37,8 +37,8 @@ from review_analytics.workdir import new_run_dir
 SHARD_PAIRS = 1 << 20
 #: Vectors that one task adds up.
 FAN_IN = 16
-#: Characters of units that a worker remembers.
-HELD_CHARS = 16 << 20
+#: Memory for the units that a worker remembers, about.
+HELD_BYTES = 96 << 20
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -118,10 +118,10 @@ class Aligner:
 
     def learn(self, units: list[str]) -> None:
         """Remember the alignment of all these units; earlier ones may be forgotten."""
-        if self.held > HELD_CHARS:
+        if self.held > HELD_BYTES:
             self.known, self.held = {}, 0
         new = list(dict.fromkeys(u for u in units if u not in self.known))
-        self.held += sum(map(len, new))
+        self.held += sum(450 + 20 * len(u) for u in new)
         a = self.a.encode_batch_fast([f" {u}" for u in new], add_special_tokens=False)
         for unit, ids, b in zip(new, a, self.b.encode(new, num_threads=1)):
             self.known[unit] = self._align(unit, ids.ids, b)

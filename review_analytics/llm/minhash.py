@@ -1,17 +1,18 @@
 """Near-duplicate documents by the overlap of their word shingles, found with MinHash bands.
 
 Documents with equal shingle sets are one node. Nodes meet where a band of
-their MinHash values is equal. For every node that meets, one bit of each
-MinHash value is kept; two sets of Jaccard similarity J agree in a bit with
-probability (1 + J) / 2. Bits are compared a batch at a time, and a pair is
-dropped as soon as the posterior probability that it is similar enough falls
-below a chosen one (Satuluri and Parthasarathy, "Bayesian Locality Sensitive
-Hashing for Fast Similarity Search", 2012). The rest are checked on full sets.
+their MinHash values is equal. Four bits of every value are kept to compare
+them; two sets of Jaccard similarity J agree there with probability
+J + (1 - J) / 16. Values are compared a batch at a time, and a pair is dropped
+as soon as the posterior probability that it is similar enough falls below a
+chosen one (Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing
+for Fast Similarity Search", 2012). The rest are checked on full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,12 @@ from review_analytics.operators.joins import skew_join
 
 #: MinHash values of a set, and how many of them form a band.
 VALUES, BAND_VALUES, BANDS = 256, 5, 32
-#: Bits compared before each decision.
-BATCH_BITS = 64
-#: Members of a bucket that are compared with each other; fuller ones are first cut by a second band.
-FULL = 500
+#: Values compared before each decision, and the bits kept of each.
+BATCH_VALUES, KEPT_BITS = 64, 4
+#: Rounds in which nodes are compared with two of each bucket only.
+ROUNDS = 3
+#: Parts in a bucket that are compared with each other; fuller ones are first cut by a second band.
+FULL = 2000
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 1 << 63, (VALUES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -64,6 +67,12 @@ def band_keys(values: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _packed(values: np.ndarray) -> np.ndarray:
+    """For each batch of values ``KEPT_BITS`` numbers, one for each bit that is kept of them."""
+    bits = mix(values).reshape(-1, 1, BATCH_VALUES) >> np.arange(KEPT_BITS, dtype=np.uint64)[:, None]
+    return np.packbits((bits & np.uint64(1)).astype(np.uint8), axis=-1).reshape(-1).view("<u8")
+
+
 def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, rows)])
     values = np.concatenate(rows) if rows else np.zeros(0)
@@ -77,7 +86,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         for batch in slices(batches, "text"):
             sets = shingle_sets(text_bytes(batch["text"]))
             values = [min_hashes(s) if len(s) else s for s in sets]
-            bits = [np.packbits((mix(v) & np.uint64(1)).astype(np.uint8)).view("<u8") for v in values]
+            bits = [_packed(v) for v in values]
             columns = [
                 batch["id"],
                 batch["text"],
@@ -94,15 +103,15 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def least_matches(similarity: float, miss: float) -> list[int]:
-    """Equal bits that a pair needs after each batch to stay a candidate.
+    """Equal values that a pair needs after each batch to stay a candidate.
 
     With fewer, the posterior probability of ``similarity`` or more is below
     ``miss``, all similarities being equally likely beforehand.
     """
-    agree = np.linspace(0.5, 1, 20_001)[1:-1]
-    enough = agree >= (1 + similarity) / 2
+    agree = np.linspace(1 / 16, 1, 20_001)[1:-1]
+    enough = agree >= similarity + (1 - similarity) / 16
     needed = []
-    for n in range(BATCH_BITS, VALUES + 1, BATCH_BITS):
+    for n in range(BATCH_VALUES, VALUES + 1, BATCH_VALUES):
         m = np.arange(n + 1)[:, None]
         log = m * np.log(agree) + (n - m) * np.log1p(-agree)
         weight = np.exp(log - log.max(axis=1, keepdims=True))
@@ -111,17 +120,22 @@ def least_matches(similarity: float, miss: float) -> list[int]:
     return needed
 
 
-def _equal_bits(batches: int) -> Column:
-    """Bits in which ``a_bits`` and ``b_bits`` agree over the first batches."""
-    differ = [F.bit_count(F.get("a_bits", F.lit(i)).bitwiseXOR(F.get("b_bits", F.lit(i)))) for i in range(batches)]
-    return F.lit(BATCH_BITS * batches) - sum(differ[1:], differ[0])
+def _equal_values(batches: int) -> Column:
+    """Values in which ``a_bits`` and ``b_bits`` agree over the first batches."""
+
+    def unequal(batch: int) -> Column:
+        bits = [f"_{batch * KEPT_BITS + i}" for i in range(KEPT_BITS)]
+        differ = [F.col(f"a_bits.{x}").bitwiseXOR(F.col(f"b_bits.{x}")) for x in bits]
+        return F.bit_count(reduce(Column.bitwiseOR, differ))
+
+    return F.lit(BATCH_VALUES * batches) - reduce(Column.__add__, map(unequal, range(batches)))
 
 
 def _likely(similarity: float, miss: float) -> Column:
     """Whether the pair ``a_n, a_bits, b_n, b_bits`` can be similar: by set sizes, then batch by batch."""
     holds = F.least("a_n", "b_n") >= F.lit(similarity) * F.greatest("a_n", "b_n")
     for i, needed in enumerate(least_matches(similarity, miss)):
-        holds = holds & (_equal_bits(i + 1) >= needed)
+        holds = holds & (_equal_values(i + 1) >= needed)
     return holds
 
 
@@ -129,76 +143,112 @@ def _side(nodes: DataFrame, side: str, *columns: str) -> DataFrame:
     return nodes.select(*[F.col(c).alias(side if c == "node" else f"{side}_{c}") for c in ("node", *columns)])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, name: str) -> DataFrame:
-    """``src, dst``: the pairs ``a, b`` whose full sets overlap by ``percent`` or more."""
+def _full_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, shingles``: the hashes of each node's shingles; ``nodes`` can repeat."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch["node"], _lists(shingle_sets(text_bytes(batch["text"])))], ["node", "shingles"])
 
-    pairs = stored(pairs.select("a", "b"), f"{name}-pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    full = stored(texts.join(involved, "node", "left_semi").mapInArrow(scan, "node bigint, shingles array<bigint>"), f"{name}-sets")
-    both = skew_join(skew_join(pairs, _side(full, "a", "shingles"), "a"), _side(full, "b", "shingles"), "b")
+    own = texts.join(nodes.distinct(), "node", "left_semi")
+    return stored(own.mapInArrow(scan, "node bigint, shingles array<bigint>"), "full-sets")
+
+
+def _similar(percent: int) -> Column:
+    """Whether ``a_shingles`` and ``b_shingles`` overlap by ``percent`` or more."""
     common = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("bigint")
-    union = F.size("a_shingles") + F.size("b_shingles") - common
-    return stored(both.where(100 * common >= percent * union).select(F.col("a").alias("src"), F.col("b").alias("dst")), f"{name}-links")
+    return 100 * common >= percent * (F.size("a_shingles") + F.size("b_shingles") - common)
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: the pairs whose full sets overlap by ``percent`` or more."""
+    pairs = stored(pairs.select("a", "b"), "compared-pairs")
+    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), texts)
+    both = skew_join(skew_join(pairs, _side(full, "a", "shingles"), "a"), _side(full, "b", "shingles"), "b")
+    return stored(both.where(_similar(percent)).select("a", "b"), "links")
 
 
 def _open(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one part, with the bucket's number of them."""
-    spread = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("size"))
-    return skew_join(members.drop("size"), spread.where("low < high").select("key", "size"), "key")
+    """``key, node, part, parts``: the members of buckets that hold several parts, with their number."""
+    distinct = members.select("key", "part").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    return stored(skew_join(members.select("key", "node", "part"), distinct, "key"), "open-buckets")
+
+
+def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, part`` with each part renamed to the smallest that it is linked with, three links away at most.
+
+    A node stays connected with the one that its part is named for. Parts
+    that belong together can still have two names.
+    """
+    a, b = _side(parts, "a", "part"), _side(parts, "b", "part")
+    pairs = skew_join(skew_join(links, a, "a"), b, "b")
+    ends = F.struct(F.greatest("a_part", "b_part").alias("part"), F.least("a_part", "b_part").alias("next"))
+    names = stored(pairs.select(ends.alias("x")).select("x.*").where("part > next").groupBy("part").agg(F.min("next").alias("next")), "joined-parts")
+    then = names.select(F.col("part").alias("next"), F.col("next").alias("then"))
+    for _ in range(2):
+        names = names.join(then, "next", "left").select("part", F.coalesce("then", "next").alias("next"))
+    return stored(skew_join(parts, names, "part", "left").select("node", F.coalesce("next", "part").alias("part")), "parts")
+
+
+def _nearest(members: DataFrame, met: DataFrame, likely: Column, turn: int) -> DataFrame:
+    """``a, b``: for every node the likeliest match of another part, among two nodes of each of its buckets."""
+    order = F.struct(F.xxhash64("node", F.lit(turn)), "node", "part")
+    two = members.groupBy("key").agg(F.array(F.min(order), F.max(order)).alias("two"))
+    chosen = skew_join(members, two, "key").select("node", "part", F.explode("two").alias("other"))
+    pairs = chosen.where("part != other.part").select(F.col("node").alias("a"), F.col("other.node").alias("b")).distinct()
+    pairs = skew_join(skew_join(pairs, _side(met, "a", "n", "bits"), "a"), _side(met, "b", "n", "bits"), "b").where(likely)
+    return pairs.groupBy("a").agg(F.max_by("b", F.struct(_equal_values(VALUES // BATCH_VALUES), "b")).alias("b"))
+
+
+def _across(members: DataFrame, met: DataFrame, texts: DataFrame, likely: Column, percent: int) -> DataFrame:
+    """``a, b``: all links between different parts of a bucket.
+
+    Full sets are compared where the nodes meet, so that no pair is written
+    that isn't a link; a pair is compared in the first bucket that it shares.
+    """
+    full = members.where(F.col("parts") > FULL)
+    other = skew_join(full, met.select("node", F.explode("keys").alias("other")), "node").where("key != other")
+    finer = _open(other.select(F.xxhash64("key", "other").alias("key"), "node", "part"))
+    buckets = members.where(F.col("parts") <= FULL).union(finer)
+    sides = skew_join(skew_join(buckets, met, "node"), _full_sets(buckets.select("node"), texts), "node")
+    sides = sides.withColumn("earlier", F.slice("keys", 1, F.greatest(F.array_position("keys", F.col("key")) - 1, F.lit(0)).cast("int")))
+    a, b = (_side(sides, side, "key", "part", "n", "bits", "earlier", "shingles") for side in "ab")
+    meeting = (F.col("a_key") == F.col("b_key")) & (F.col("a_part") < F.col("b_part"))
+    first = ~F.arrays_overlap("a_earlier", "b_earlier")
+    return stored(a.join(b, meeting & likely & first & _similar(percent)).select("a", "b"), "links")
 
 
 def _link_nodes(nodes: DataFrame, texts: DataFrame, percent: int, miss: float) -> DataFrame:
     """``node, part``: the smallest node that each one is linked with, directly or through others.
 
     In a group of thousands of near copies nearly all pairs are links, yet a
-    few tell who belongs together. So each node is first compared with the
-    outermost nodes of its buckets, and only its likeliest match is checked.
-    Then only pairs between the parts that this leaves are compared, all of
-    them. Buckets with more than ``FULL`` nodes in several parts are first cut
-    by their nodes' other bands, in which a similar pair meets again.
+    few tell who belongs together. So for some rounds each node is compared
+    with two nodes of each of its buckets, and only its likeliest match is
+    checked. Then all pairs between the parts that this leaves are compared.
+    Buckets with more than ``FULL`` parts are first cut by their nodes' other
+    bands, in which a similar pair meets again.
     """
     likely = _likely(percent / 100, miss)
     keyed = nodes.select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = stored(skew_join(keyed, shared, "key"), "buckets")
-    met = nodes.join(members.select("node").distinct(), "node", "left_semi")
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    members = stored(skew_join(keyed, shared, "key").select("key", "node", F.col("node").alias("part"), "parts"), "buckets")
+    bits = F.struct(*[F.get("bits", F.lit(i)).alias(f"_{i}") for i in range(VALUES // BATCH_VALUES * KEPT_BITS)])
+    met = nodes.join(members.select("node").distinct(), "node", "left_semi").withColumn("bits", bits)
     met = stored(met, "nodes-in-buckets")
 
-    outer = members.select(F.col("node").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a != b").distinct()
-    outer = skew_join(skew_join(outer, _side(met, "a", "n", "bits"), "a"), _side(met, "b", "n", "bits"), "b").where(likely)
-    best = outer.groupBy("a").agg(F.max_by("b", F.struct(_equal_bits(VALUES // BATCH_BITS), "b")).alias("b"))
-    links = _confirmed(best, texts, percent, "nearest")
-    parts = connected_components(met.select("node"), links, "node").select("node", F.col("component").alias("part"))
-    parts = stored(parts, "parts")
-
-    several = stored(_open(skew_join(members.select("key", "node"), parts, "node")), "open-buckets")
-    candidates = []
-    for level in range(3):
-        small = several if level == 2 else several.where(F.col("size") <= FULL)
-        sides = skew_join(small.select("key", "node", "part"), met.select("node", "n", "bits"), "node")
-        a, b = _side(sides, "a", "key", "part", "n", "bits"), _side(sides, "b", "key", "part", "n", "bits")
-        meeting = (F.col("a_key") == F.col("b_key")) & (F.col("a_part") < F.col("b_part"))
-        candidates.append(stored(a.join(b, meeting & likely).select("a", "b").distinct(), "candidates"))
-        full = several.where(F.col("size") > FULL)
-        if level == 2 or full.isEmpty():
-            break
-        other = skew_join(full, met.select("node", F.explode("keys").alias("other")), "node").where("key != other")
-        several = stored(_open(other.select(F.xxhash64("key", "other").alias("key"), "node", "part")), "open-buckets")
-    pairs = candidates[0]
-    for more in candidates[1:]:
-        pairs = pairs.union(more)
-    across = _confirmed(pairs.distinct(), texts, percent, "across")
-    links = links.union(across)
-    linked = connected_components(met.select("node"), links, "node").select("node", F.col("component").alias("part"))
+    parts, links = met.select("node", F.col("node").alias("part")), []
+    for turn in range(ROUNDS):
+        links.append(_confirmed(_nearest(members, met, likely, turn), texts, percent))
+        parts = _joined(parts, links[-1])
+        members = _open(skew_join(members.select("key", "node"), parts, "node"))
+    links.append(_across(members, met, texts, likely, percent))
+    linked = connected_components(met.select("node"), reduce(DataFrame.union, links).toDF("src", "dst"), "node")
+    linked = linked.select("node", F.col("component").alias("part"))
     return nodes.select("node").join(linked, "node", "left").select("node", F.coalesce("part", "node").alias("part"))
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, miss: float = 1e-6
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, miss: float = 1e-4
 ) -> DataFrame:
     """``<id_col>, n_shingles, component_id, kept`` for every document.
 
@@ -212,8 +262,8 @@ def near_duplicates(
     Other columns are not read.
 
     Links are confirmed on full sets. One is missed only if no band is equal,
-    which for a pair at 80 % has a chance of 3 in a million, or if its bits
-    speak against it more strongly than ``miss``.
+    which for a pair at 80 % has a chance of 3 in a million, or if its
+    values speak against it more strongly than ``miss``.
     """
     marked = stored(signatures(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()), "shingle-signatures")
     distinct = marked.where("n > 0").groupBy("set_id").agg(F.min("row").alias("node"), F.min("id").alias("smallest"))

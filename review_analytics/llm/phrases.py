@@ -33,11 +33,11 @@ from review_analytics.workdir import new_run_dir
 #: Words in the longest phrase.
 DEPTH = 4
 #: Suffixes whose subtree one task builds, about.
-GROUP_SUFFIXES = 1 << 21
+GROUP_SUFFIXES = 1 << 20
 #: Frequent words in one shard of the dictionary, about.
 SHARD_WORDS = 1 << 20
-#: Bytes of text that a task cuts into suffixes at once, unless a single text is longer.
-SCAN_BYTES = 16 << 20
+#: Bytes of text that a task counts words or suffixes in at once, unless a single text is longer.
+WORD_BYTES, SUFFIX_BYTES = 8 << 20, 4 << 20
 
 _BLANK = np.isin(np.arange(256), [9, 32])
 _BREAK = np.isin(np.arange(256), [*range(10, 14), *b".,;:!?"])
@@ -82,7 +82,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """``lang, word, n``: how often each language has each word; ``texts`` has ``lang, text``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SCAN_BYTES):
+        for batch in slices(batches, "text", WORD_BYTES):
             tokens = Tokens(text_bytes(batch["text"]))
             place, names, hashes = _languages(batch["lang"])
             codes = tokens.codes(hashes)
@@ -178,94 +178,103 @@ def _spell(dictionary: list[str], numbers: np.ndarray) -> list[str]:
     return out
 
 
-def _runs(leaves: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct leaves with their totals."""
-    if not len(leaves):
-        return leaves, n
-    order = np.lexsort(leaves.T[::-1])
-    leaves, n = leaves[order], n[order]
-    new = np.flatnonzero(np.concatenate(([True], (leaves[1:] != leaves[:-1]).any(axis=1))))
-    return leaves[new], np.add.reduceat(n, new)
+def _runs(columns: list[np.ndarray], n: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of the columns, sorted, with their totals."""
+    if not len(n):
+        return columns, n
+    order = np.lexsort(columns[::-1])
+    columns, n = [c[order] for c in columns], n[order]
+    new = np.concatenate(([True], np.logical_or.reduce([c[1:] != c[:-1] for c in columns]))).nonzero()[0]
+    return [c[new] for c in columns], np.add.reduceat(n, new)
 
 
 def suffixes(texts: DataFrame, dictionary: list[str]) -> DataFrame:
-    """``group, lang, leaves, totals``: the distinct suffixes of two words or more in each block of text, by group.
+    """``lang, group, leaves, totals``: the distinct suffixes of two words or more in each block of text, by group.
 
-    ``leaves`` has ``DEPTH`` numbers of 32 or 64 bits for each suffix, with -1
-    behind its end, and ``totals`` how often the block has it.
+    A leaf are two 64-bit numbers, each with two words' numbers plus one, and
+    zero behind the suffix's end; ``totals`` says how often the block has it.
     """
+    if len(dictionary) * SHARD_WORDS > 1 << 31:
+        raise ValueError("more frequent words than 32-bit numbers can tell apart; raise min_count")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SCAN_BYTES):
+        for batch in slices(batches, "text", SUFFIX_BYTES):
             tokens = Tokens(text_bytes(batch["text"]))
             place, names, hashes = _languages(batch["lang"])
             number, group, parts = _find(dictionary, tokens.codes(hashes))
-            leaves = np.full((len(number), DEPTH), -1, dtype=np.int64)
-            leaves[:, 0] = number
-            goes_on = number >= 0
+            words = [number + 1]
             for k in range(1, DEPTH):
-                goes_on = goes_on[:-1] & (tokens.piece[k:] == tokens.piece[:-k]) & (number[k:] >= 0)
-                leaves[: len(goes_on), k] = np.where(goes_on, number[k:], -1)
-            spread = mix((leaves[:, 1] * 0x9E3779B1 + leaves[:, 2]).astype(np.uint64)) % parts.astype(np.uint64)
-            group += spread.astype(np.int64) * len(dictionary)
-            used = np.flatnonzero((leaves[:, 0] >= 0) & (leaves[:, 1] >= 0))
-            own = place[tokens.text[used]]
-            kept, totals = _runs(np.column_stack([group[used], own, leaves[used]]), np.ones(len(used), dtype=np.int64))
-            starts = np.flatnonzero(np.concatenate(([True], kept[1:, 0] != kept[:-1, 0]))) if len(kept) else np.zeros(0, int)
-            for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(kept)]):
-                for kind in np.unique(kept[start:end, 1]).tolist():
-                    rows = start + np.flatnonzero(kept[start:end, 1] == kind)
-                    block = kept[rows, 2:].astype("<i4" if len(dictionary) * SHARD_WORDS < 1 << 30 else "<i8")
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "group": [int(kept[start, 0])],
-                            "lang": [names[kind]],
-                            "leaves": [block.T.tobytes()],
-                            "totals": [totals[rows].astype("<u4").tobytes()],
-                        }
-                    )
-
-    return texts.select("lang", "text").mapInArrow(scan, "group bigint, lang string, leaves binary, totals binary")
-
-
-def _nodes(leaves: np.ndarray, totals: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subtree's nodes at ``depth`` with the totals of the leaves below them; leaves are sorted."""
-    reach = leaves[:, depth - 1] >= 0
-    return _runs(leaves[reach, :depth], totals[reach])
+                follows = np.zeros(len(number), dtype=np.int64)
+                goes_on = (words[-1][:-k] > 0) & (tokens.piece[k:] == tokens.piece[:-k])
+                follows[:-k] = np.where(goes_on, number[k:] + 1, 0)
+                words.append(follows)
+            used = (words[1] > 0).nonzero()[0]
+            head, rest = ((words[i][used] << 32 | words[i + 1][used]).astype(np.uint64) for i in (0, 2))
+            spread = mix(head ^ mix(rest >> np.uint64(32))) % parts[used].astype(np.uint64)
+            group = group[used] + spread.astype(np.int64) * len(dictionary)
+            (group, lang, head, rest), totals = _runs([group, place[tokens.text[used]], head, rest], np.ones(len(used), dtype=np.int64))
+            starts = np.flatnonzero(np.diff(group, prepend=-1) | np.diff(lang, prepend=-1))
+            ends = [*starts[1:].tolist(), len(group)]
+            leaves = [head[i:j].tobytes() + rest[i:j].tobytes() for i, j in zip(starts.tolist(), ends)]
+            counts = totals.astype("<u4")
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([names[i] for i in lang[starts].tolist()], pa.string()),
+                    pa.array(group[starts], pa.int64()),
+                    pa.array(leaves, pa.binary()),
+                    pa.array([counts[i:j].tobytes() for i, j in zip(starts.tolist(), ends)], pa.binary()),
+                ],
+                ["lang", "group", "leaves", "totals"],
+            )
+
+    return texts.select("lang", "text").mapInArrow(scan, "lang string, group bigint, leaves binary, totals binary")
 
 
 def phrase_counts(leaves: DataFrame, dictionary: list[str], min_count: int) -> DataFrame:
     """``lang, phrase, size, f``: phrases of two to ``DEPTH`` words and how often they occur, ``min_count`` or more."""
 
     def subtree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held, lang = [], 0, None
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            return _runs(np.concatenate([p for p, _ in parts]), np.concatenate([t for _, t in parts]))
+        tree, totals, lang = [np.zeros(0, "<u8")] * 2, np.zeros(0, np.int64), None
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def merge() -> None:
+            nonlocal tree, totals
+            blocks = [b.reshape(2, -1) for b, _ in waiting]
+            tree, totals = _runs(
+                [np.concatenate([tree[i], *(b[i] for b in blocks)]) for i in (0, 1)], np.concatenate([totals, *(n for _, n in waiting)])
+            )
+            waiting.clear()
 
         for batch in batches:
-            for lang, block, totals in zip(*(batch[c].to_pylist() for c in ("lang", "leaves", "totals"))):
-                totals = np.frombuffer(totals, "<u4").astype(np.int64)
-                numbers = np.frombuffer(block, f"<i{len(block) // DEPTH // len(totals)}")
-                parts.append((numbers.reshape(DEPTH, -1).T, totals))
-                held += len(totals)
-                if held > 2 * len(parts[0][1]) + GROUP_SUFFIXES:
-                    parts[:] = [merged()]
-                    held = len(parts[0][1])
-        tree, totals = merged()
-        firsts = np.unique(tree[:, 0])
-        split = firsts[[map_arrays(dictionary[i % len(dictionary)])["parts"][i // len(dictionary)] > 1 for i in firsts.tolist()]]
+            for lang, block, n in zip(*(batch[c].to_pylist() for c in ("lang", "leaves", "totals"))):
+                waiting.append((np.frombuffer(block, "<u8"), np.frombuffer(n, "<u4")))
+                if sum(len(n) for _, n in waiting) > max(len(totals), GROUP_SUFFIXES // 2):
+                    merge()
+        merge()
         for depth in range(2, DEPTH + 1):
-            nodes, f = _nodes(tree, totals, depth)
-            # The pairs of a word with several groups are added up afterwards.
-            kept = (f >= min_count) | (np.isin(nodes[:, 0], split) if depth == 2 else False)
-            nodes, f = nodes[kept], f[kept]
-            distinct, back = np.unique(nodes, return_inverse=True)
-            words = np.array(_spell(dictionary, distinct), dtype=object)[back.reshape(nodes.shape)]
-            phrases = pa.array(map(" ".join, words.tolist()), pa.string())
-            n = len(nodes)
+            # A node's total are the leaves below it.
+            if depth == 2:
+                (head,), f = _runs([tree[0]], totals)
+                rest = np.zeros(len(head), "<u8")
+            else:
+                below = tree[1] if depth == 4 else tree[1] >> np.uint64(32) << np.uint64(32)
+                reach = (tree[1] >> np.uint64(32) if depth == 3 else tree[1] & np.uint64(0xFFFFFFFF)) > 0
+                (head, rest), f = _runs([tree[0][reach], below[reach]], totals[reach])
+            kept = f >= min_count
+            if depth == 2:  # the pairs of a word with several groups are added up afterwards
+                kept |= _has_several_groups(dictionary, (head >> np.uint64(32)).astype(np.int64) - 1)
+            halves = [x for column in (head[kept], rest[kept]) for x in (column >> np.uint64(32), column & np.uint64(0xFFFFFFFF))]
+            numbers = np.column_stack(halves[:depth]).astype(np.int64) - 1
+            distinct, back = np.unique(numbers, return_inverse=True)
+            words = np.array(_spell(dictionary, distinct), dtype=object)[back.reshape(numbers.shape)]
+            n = len(numbers)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * n, pa.string()), phrases, pa.array([depth] * n, pa.int32()), pa.array(f)],
+                [
+                    pa.array([lang] * n, pa.string()),
+                    pa.array(map(" ".join, words.tolist()), pa.string()),
+                    pa.array([depth] * n, pa.int32()),
+                    pa.array(f[kept], pa.int64()),
+                ],
                 ["lang", "phrase", "size", "f"],
             )
 
@@ -273,6 +282,12 @@ def phrase_counts(leaves: DataFrame, dictionary: list[str], min_count: int) -> D
     return found.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
 
 
+def _has_several_groups(dictionary: list[str], numbers: np.ndarray) -> np.ndarray:
+    distinct, back = np.unique(numbers, return_inverse=True)
+    several = [map_arrays(dictionary[i % len(dictionary)])["parts"][i // len(dictionary)] > 1 for i in distinct.tolist()]
+    return np.array(several, dtype=bool)[back]
+
+
 def _scored(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     """Every candidate with ``l, r, score`` of the cut in two that scores lowest."""
     cut = candidates.select("lang", "phrase", "f", "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))

@@ -33,6 +33,8 @@ SYMBOL[list(b"#*$%&|<>")] = True
 CAPITAL = np.zeros(256, dtype=bool)
 CAPITAL[ord("A") : ord("Z") + 1] = True
 WINDOW_WORDS = 8
+#: Bytes of text counted at once, unless a single text is longer; the counts take about 90 times as much memory.
+COUNTED_BYTES = 1 << 19
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
 FIGURES = ["word_length", "symbols", "capitals", "repeats", "dup_lines"]
@@ -102,7 +104,7 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with a struct ``__counts`` of ``COUNTS``; a null text has none of anything."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
+        for batch in slices(batches, text_col, COUNTED_BYTES):
             counts = text_counts(text_bytes(batch[text_col]))
             struct = pa.StructArray.from_arrays([pa.array(counts[c], pa.int64()) for c in COUNTS], COUNTS)
             yield pa.RecordBatch.from_arrays([*batch.columns, struct], [*batch.schema.names, "__counts"])

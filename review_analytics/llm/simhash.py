@@ -187,8 +187,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    Rows that share the kept id all stay, and so do rows without an id.
+    A document is an id with a text: repeated rows of the kept one all stay,
+    and an id's other texts are judged on their own. Rows without an id stay.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    copies = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    document = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    found = near_duplicates(docs.where(F.col(id_col).isNotNull()).select(document.alias("doc"), text_col), "doc", text_col, shingle_words, max_bits)
+    copies = found.where("doc != component_id").select(F.col("doc.id").alias("__copy"), F.col("doc.text").alias("__text")).distinct()
+    same = (F.col(id_col) == F.col("__copy")) & (F.xxhash64(text_col) == F.col("__text"))
+    return docs.join(copies, same, "left_anti")

@@ -59,10 +59,10 @@ def test_scores_equal_a_plain_model(spark, monkeypatch, shard_words):
 
 
 def test_base_score_adds_one_to_each_count(spark):
-    scored = {r.doc_id: r for r in lm.score_held_out(spark.createDataFrame([(0, "a a b", ""), (1, "b zz", "")], SCHEMA)).collect()}
-    assert not scored[0].held_out and not scored[1].held_out
+    scored = {r.doc_id: r for r in lm.score_held_out(spark.createDataFrame([(0, "a a b", ""), (2, "b zz", "")], SCHEMA)).collect()}
+    assert not scored[0].held_out and not scored[2].held_out
     # a and b twice, zz once, the end mark twice: 7 tokens, 4 words
-    assert math.isclose(scored[1].base_score, math.log10(3 / 12) + math.log10(2 / 12) + math.log10(3 / 12))
+    assert math.isclose(scored[2].base_score, math.log10(3 / 12) + math.log10(2 / 12) + math.log10(3 / 12))
 
 
 def test_empty_table(spark):

@@ -305,3 +305,11 @@ def test_a_language_far_over_its_weight_keeps_its_documents(spark):
     for r in kept:
         tokens[r.lang] += r.rate * len(r.text.split())
     assert abs(tokens["de"] / tokens.total() - 0.15) < 0.02
+
+
+def test_dropping_near_duplicates_keeps_other_texts_of_an_id(spark):
+    a, b = prose(1), prose(2)
+    rows = [(3, a, None, None), (5, a, None, None), (5, b, None, None), (5, b, None, None), (None, a, None, None)]
+    kept = simhash.drop_near_duplicates(table(spark, rows))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, a), (3, a), (5, b), (5, b)])
+    assert kept.columns == table(spark, rows).columns
