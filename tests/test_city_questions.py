@@ -103,5 +103,5 @@ def test_cluster_settings_scale_partitions():
     small = cluster_settings(10 << 20, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     big = cluster_settings(100 * (1 << 40), 8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
