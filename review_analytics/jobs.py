@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from review_analytics.operators import graph, keys, quality, sketches
+from review_analytics.operators import graph, history, keys, quality, sketches
 from review_analytics.plans import city_questions as cq
 from review_analytics.plans import ingest, learning
 from review_analytics.plans import review_stats as rs
@@ -21,6 +21,7 @@ from review_analytics.sources import files
 from review_analytics.sources import json_lines as jl
 from review_analytics.sources import json_store as js
 from review_analytics.sources import keyed_store as ks
+from review_analytics.sources import migration
 from review_analytics.streaming import pipelines as sp
 from review_analytics.streaming.runner import folder_stream, table_stream
 from review_analytics.tables import BUSINESS, CHECKIN, DATASET, REVIEW, TIP, USER, read_landed
@@ -176,12 +177,32 @@ def city_star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.city_star_histogram(_t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"))
 
 
+def city_guide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every city and category, its ten best-rated businesses with more than five ratings."""
+    return rs.city_guide(_t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviews"))
+
+
+def stated_ratings_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ratings that business and user records state against those of the delivered reviews."""
+    return rs.stated_ratings_audit(
+        _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviewers"), _t(spark, tables_dir, "reviews")
+    )
+
+
+def business_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each business and the span of deliveries in which it held."""
+    versions = history.version_spans(_t(spark, tables_dir, "businesses"), BUSINESS.key)
+    return versions.select(
+        "business_id", "version", "valid_from", "valid_to", "name", "city", "stars", "review_count", "is_open"
+    )
+
+
 # Key handling of the keyed store.
 
 
 def primary_key_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One review per review_id, the latest delivery winning."""
-    return keys.latest_per_key(_t(spark, tables_dir, "reviews"), REVIEW.key)
+    return keys.latest_rows(_t(spark, tables_dir, "reviews"), REVIEW.key)
 
 
 def tip_key_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +219,7 @@ def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check-ins with a random key per row, stored once so the keys stay fixed."""
     path = files.join(new_run_dir(spark, "surrogate_key"), "checkin")
     ks.write_parquet_once(keys.with_surrogate_key(_t(spark, tables_dir, "checkins")), path)
-    return spark.read.parquet(path)
+    return ks.read_stored(spark, path)
 
 
 def checkin_keyed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,6 +245,20 @@ def keyed_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ks.read_keyed_table(spark, root, ingest.NAMESPACE, BUSINESS.name)
 
 
+def stored_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed tables into a keyed store, then answer the four city questions from the store alone."""
+    root = new_run_dir(spark, "stored_report")
+    ingest.load_keyed_store(_landed_by_logical_name(spark, tables_dir), root)
+    return ingest.report_lines(ingest.stored_report(spark, root))
+
+
+def store_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed tables into a keyed store and copy it to an ORC store; status and rows per table."""
+    root = new_run_dir(spark, "store_migration")
+    ingest.load_keyed_store(_landed_by_logical_name(spark, tables_dir), root)
+    return migration.migrate(spark, migration.Store(files.join(root, ingest.NAMESPACE)), migration.Store(files.join(root, "orc"), "orc"))
+
+
 # JSON-lines store.
 
 
@@ -284,14 +319,14 @@ def corrupt_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged lines that are not single JSON objects, written to a quarantine table."""
     path = files.join(new_run_dir(spark, "corrupt_line_quarantine"), "quarantine")
     ks.write_parquet_once(ingest.corrupt_lines(_t(spark, tables_dir, "feed_lines")), path)
-    return spark.read.parquet(path)
+    return ks.read_stored(spark, path)
 
 
 def null_key_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged objects without their key, written to a quarantine table."""
     path = files.join(new_run_dir(spark, "null_key_quarantine"), "quarantine")
     ks.write_parquet_once(ingest.null_key_lines(_t(spark, tables_dir, "feed_lines")), path)
-    return spark.read.parquet(path)
+    return ks.read_stored(spark, path)
 
 
 def json_to_keyed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,6 +395,17 @@ def dataset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.dataset_report(spark, _t(spark, tables_dir, "feed_archives"), work).top_reviewers
 
 
+def archive_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive and table: its lines, and how many are stored, replaced by a later one, or set aside as bad."""
+    work = new_run_dir(spark, "archive_line_audit")
+    archives = _t(spark, tables_dir, "feed_archives")
+    staging = files.join(work, "staging")
+    arc.extract_to_staging(spark, archives, staging, files.join(work, "manifest"))
+    lines = ingest.staged_lines(spark, staging, archives)
+    ks.write_parquet_once(lines.where("reason is not null").select(*ingest.QUARANTINED), files.join(work, "quarantine"))
+    return ingest.archive_line_audit(lines)
+
+
 # Data-quality reports.
 
 
@@ -387,7 +433,7 @@ def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviewers")
     )
     ks.write_parquet_once(orphans, path)
-    return spark.read.parquet(path)
+    return ks.read_stored(spark, path)
 
 
 def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -506,7 +552,7 @@ def streaming_tip_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_checkin_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append a stream of check-ins once each, with fixed surrogate keys; read them back."""
     out, checkpoint = _stream_dirs(spark, "streaming_checkin_append")
-    log = sp.append_with_surrogate_key(table_stream(spark, tables_dir, "checkins"), list(CHECKIN.key), out, checkpoint)
+    log = sp.append_with_surrogate_key(table_stream(spark, tables_dir, "checkins"), out, checkpoint)
     return log.read(spark)
 
 
@@ -520,14 +566,8 @@ def streaming_reviews_per_month(spark: SparkSession, tables_dir: str) -> DataFra
 def streaming_top_reviewers_in_busiest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship answer kept current as reviews stream in."""
     out, checkpoint = _stream_dirs(spark, "streaming_top_reviewers_in_busiest_city")
-    answers = sp.top_reviewers_in_busiest_city(
-        table_stream(spark, tables_dir, "reviews"),
-        _t(spark, tables_dir, "businesses"),
-        _t(spark, tables_dir, "reviewers"),
-        out,
-        checkpoint,
-    )
-    return sp.read_answer(spark, answers)
+    kept = sp.top_reviewers_in_busiest_city(table_stream(spark, tables_dir, "reviews"), out, checkpoint)
+    return sp.read_answer(spark, kept, _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviewers"))
 
 
 def streaming_late_review_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -559,4 +599,4 @@ def streaming_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     staging = files.join(out, "_staging")
     archives = table_stream(spark, tables_dir, "feed_archives", max_files_per_trigger=1)
     sp.archive_ingest(archives, out, staging, checkpoint)
-    return sp.raw_line_counts(spark, out, sp._ARCHIVE_ORDER)
+    return sp.raw_line_counts(spark, out, ingest.ARCHIVE_ORDER)

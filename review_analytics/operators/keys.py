@@ -9,13 +9,15 @@ and every question can apply them the same way.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from review_analytics.functions.columns import as_set
 from review_analytics.tables import ORDER_COLUMN, SURROGATE_KEY
+from review_analytics.workdir import shared_root
 
 _ORDER_PREFIX = "__order_"
 
@@ -47,6 +49,29 @@ def latest_per_key(
     return best.select(*[F.col(c) if c in key else F.col(f"__best.{c}").alias(c) for c in df.columns])
 
 
+#: Keys that every executor may hold for a join.
+BROADCAST_KEYS = 1_000_000
+
+
+def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[str] = (ORDER_COLUMN,)) -> DataFrame:
+    """``latest_per_key`` for wide tables in which few keys repeat.
+
+    The repeated keys are found from the key columns alone. Rows of all other
+    keys pass through as they are, neither sorted nor shuffled, while there
+    are ``BROADCAST_KEYS`` repeated keys at most; beyond that, the rows are
+    joined by a shuffle. Finding the keys runs at once and reads the table an
+    additional time.
+    """
+    shared_root(df.sparkSession)
+    names = {c: f"__repeated_{i}" for i, c in enumerate(key)}
+    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    repeated = repeated.select(*[F.col(c).alias(n) for c, n in names.items()]).checkpoint()
+    if repeated.count() <= BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()])
+    return df.join(repeated, same, "left_anti").unionByName(latest_per_key(df.join(repeated, same, "left_semi"), key, order))
+
+
 def array_columns_to_sets(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn array columns into the sets a keyed store keeps (see ``as_set``).
 

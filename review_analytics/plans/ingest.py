@@ -17,9 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +54,12 @@ def _check_all_storable(typed: dict[str, T.StructType]) -> None:
         raise ks.UnsupportedTypeError("the keyed store cannot hold column(s) " + ", ".join(problems))
 
 
+def _with_keys(schema: T.StructType, spec: TableSpec) -> T.StructType:
+    """The schema with the table's key columns, which no line names if the table is empty."""
+    missing = [T.StructField(k, T.StringType()) for k in spec.key if k not in schema.names]
+    return T.StructType([*schema.fields, *missing])
+
+
 def load_lines_into_keyed_store(
     lines: DataFrame,
     root: str,
@@ -68,7 +75,7 @@ def load_lines_into_keyed_store(
     """
     pending = [spec for spec in tables if files.write_state(ks.table_path(root, namespace, spec.name)) == "absent"]
     schemas = jl.infer_schemas(lines.where(F.col("member").isin([s.member for s in pending])), "member") if pending else {}
-    typed = {spec.name: schemas.get(spec.member, (T.StructType([]), False))[0] for spec in pending}
+    typed = {spec.name: _with_keys(schemas.get(spec.member, (T.StructType([]), False))[0], spec) for spec in pending}
     _check_all_storable(typed)
 
     def write(spec: TableSpec) -> str:
@@ -96,19 +103,28 @@ def _missing_key_field() -> Column:
     )
 
 
-def classify_feed_lines(feed_lines: DataFrame) -> DataFrame:
-    """Feed lines without blanks, with ``reason``: NULL to load, 'malformed' or 'null_key'.
+def with_reason(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with ``reason``: NULL to load, 'malformed' or 'null_key'."""
+    reason = F.when(F.col(jl.KIND) == jl.MALFORMED, F.lit("malformed")).when(_missing_key_field().isNotNull(), F.lit("null_key"))
+    return parsed.withColumn("reason", reason)
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Lines without blanks, with the ``reason`` for which they don't load.
 
     Also keeps the parse columns of ``json_lines.with_parsed_lines``, so
     later steps do not parse the lines again.
     """
-    parsed = jl.with_parsed_lines(feed_lines)
-    reason = (
-        F.when(F.col(jl.KIND) == jl.MALFORMED, F.lit("malformed"))
-        .when(_missing_key_field().isNotNull(), F.lit("null_key"))
-        .otherwise(F.lit(None).cast("string"))
+    return with_reason(jl.with_parsed_lines(lines))
+
+
+def with_quarantined(counts: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """``table_name, row_count, quarantined``: the table counts with the number of each one's bad lines."""
+    bad = quarantine.groupBy("member").agg(F.count(F.lit(1)).alias("quarantined"))
+    bad = bad.select(_member_table()[F.col("member")].alias("table_name"), "quarantined")
+    return counts.join(bad, "table_name", "left").select(
+        "table_name", "row_count", F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined")
     )
-    return parsed.withColumn("reason", reason)
 
 
 def corrupt_lines(feed_lines: DataFrame) -> DataFrame:
@@ -154,7 +170,7 @@ def ingest_feed_lines(spark: SparkSession, feed_lines: DataFrame, root: str, nam
     # The parsed lines feed the quarantine, the type inference and five table
     # writes; keeping them saves parsing every line seven times. A lost
     # block is parsed again from the source.
-    classified = classify_feed_lines(feed_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_lines(feed_lines).persist(StorageLevel.MEMORY_AND_DISK)
     quarantine_path = files.join(root, namespace, "_quarantine")
     loadable = classified.where(F.col("reason").isNull()).select(
         "member", "line", "delivery_id", "line_no", jl.KIND, jl.VALUE
@@ -167,47 +183,83 @@ def ingest_feed_lines(spark: SparkSession, feed_lines: DataFrame, root: str, nam
         )
     finally:
         classified.unpersist()
-    quarantined = (
-        spark.read.schema("line_id bigint, member string, reason string").parquet(quarantine_path)
-        .groupBy("member")
-        .agg(F.count(F.lit(1)).alias("quarantined"))
-        .select(_member_table()[F.col("member")].alias("table_name"), "quarantined")
-    )
-    counts = status_report([(name, status, stored) for name, (status, stored) in done.items()])
-    return (
-        counts.join(quarantined, "table_name", "left")
-        .select("table_name", "row_count", F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined"))
-    )
+    quarantine = ks.read_stored(spark, quarantine_path, schema=T.StructType.fromDDL("line_id bigint, member string, reason string"))
+    return with_quarantined(status_report([(name, status, stored) for name, (status, stored) in done.items()]), quarantine)
 
 
 # Delivered archives.
 
 
+ARCHIVE_ORDER = ["__path", "archive_id", "line_no"]
+QUARANTINED = ["archive_id", "member", "line_no", "line", "reason"]
+_STAGED = (
+    f"archive_id bigint, line string, member string, line_no bigint, {jl.KIND} string, {jl.VALUE} variant, reason string, __path string"
+)
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Lines of staged members with ``line_no``, counted from 1 in each archive's member.
+
+    A file is read in blocks, and ids rise by one with each line of a block.
+    So a line's number follows from the lines in the blocks before its own,
+    and no lines are sorted.
+    """
+    blocks = lines.groupBy("archive_id", "__block").agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__lines"))
+    earlier = Window.partitionBy("archive_id").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__before", F.coalesce(F.sum("__lines").over(earlier), F.lit(0)) + 1 - F.col("__first"))
+    numbered = lines.join(blocks.drop("__first", "__lines"), ["archive_id", "__block"])
+    return numbered.withColumn("line_no", F.col("__pos") + F.col("__before")).drop("__block", "__pos", "__before")
+
+
 def staged_lines(spark: SparkSession, staging: str, archives: DataFrame) -> DataFrame:
-    """Non-blank lines of every staged member, ordered by archive path then place in file.
+    """Non-blank lines of every staged member with archive, number and the ``reason`` for which they don't load.
 
     The archive listing is one row per archive; joining it gives each line
     the path of the archive it came from.
     """
     parts = [
-        arc.read_staged_member(spark, staging, spec.member).withColumn("member", F.lit(spec.member))
+        numbered_lines(arc.read_staged_member(spark, staging, spec.member)).withColumn("member", F.lit(spec.member))
         for spec in DATASET
         if files.exists(files.join(staging, spec.member))
     ]
     if not parts:
-        return spark.createDataFrame(
-            [], "member string, line string, __path string, __block bigint, __pos bigint, __kind string, __value variant"
-        )
-    lines = parts[0]
-    for part in parts[1:]:
-        lines = lines.unionByName(part)
+        return spark.createDataFrame([], _STAGED)
     paths = archives.select("archive_id", F.col("path").alias("__path"))
-    return skew_join(jl.with_parsed_lines(lines), paths, "archive_id").select(
-        "member", "line", "__path", "__block", "__pos", jl.KIND, jl.VALUE
-    )
+    return skew_join(classify_lines(reduce(DataFrame.unionByName, parts)), paths, "archive_id")
+
+
+def quarantined_archive_lines(spark: SparkSession, root: str, namespace: str = NAMESPACE) -> DataFrame:
+    """``archive_id, member, line_no, line, reason``: the archive lines that an ingest set aside."""
+    return ks.read_stored(spark, files.join(root, namespace, "_quarantine"))
 
 
-_ARCHIVE_ORDER = ["__path", "__block", "__pos"]
+def archive_line_audit(lines: DataFrame) -> DataFrame:
+    """What became of every staged line, by archive and table.
+
+    ``archive_id, table_name, nr_lines, malformed, null_key, superseded,
+    stored``: a line that loads is superseded if a later one, by archive path,
+    archive and number, has the same key.
+    """
+    key = F.coalesce(*[F.when(F.col("member") == s.member, F.array(*[jl.key_as_string(jl.VALUE, k) for k in s.key])) for s in DATASET])
+    unique = F.col("member").isin([s.member for s in DATASET if s.key_is_unique])
+    good = lines.where(F.col("reason").isNull())
+    latest = good.where(unique).groupBy("member", key.alias("key")).agg(F.max(F.struct(*ARCHIVE_ORDER)).alias("last"))
+    latest = latest.groupBy("member", F.col("last.archive_id").alias("archive_id")).agg(F.count(F.lit(1)).alias("latest"))
+    counts = lines.groupBy("archive_id", "member").agg(
+        F.count(F.lit(1)).alias("nr_lines"),
+        *[F.count_if(F.coalesce(F.col("reason") == r, F.lit(False))).alias(r) for r in ("malformed", "null_key")],
+    )
+    loaded = F.col("nr_lines") - F.col("malformed") - F.col("null_key")
+    stored = F.when(unique, F.coalesce("latest", F.lit(0))).otherwise(loaded)
+    return counts.join(latest, ["member", "archive_id"], "left").select(
+        "archive_id",
+        _member_table()[F.col("member")].alias("table_name"),
+        "nr_lines",
+        "malformed",
+        "null_key",
+        (loaded - stored).alias("superseded"),
+        stored.alias("stored"),
+    )
 
 
 def _load_json_copies(spark: SparkSession, lines: DataFrame, json_root: str) -> dict[str, tuple[str, DataFrame]]:
@@ -218,7 +270,7 @@ def _load_json_copies(spark: SparkSession, lines: DataFrame, json_root: str) ->
         DATASET,
         lambda spec: spec.name,
     )
-    return {spec.name: (statuses[spec.name], spark.read.text(files.join(json_root, spec.name))) for spec in DATASET}
+    return {spec.name: (statuses[spec.name], ks.read_stored(spark, files.join(json_root, spec.name), "text")) for spec in DATASET}
 
 
 @dataclass
@@ -243,7 +295,8 @@ def ingest_pipeline(
     """Optionally extract the archives, then load the staged tables into one or both stores.
 
     ``keyed_root`` receives keyed tables (latest line per key by archive path
-    and line, sets, surrogate keys); ``json_root`` receives JSON-lines
+    and line, sets, surrogate keys) and a quarantine of the lines that are no
+    objects or lack their key; ``json_root`` receives JSON-lines
     directories with every non-blank line kept verbatim. Both load from the
     same staged lines, parsed once. With ``extract=False`` the given staging
     folder is loaded as it is (``archives`` still gives the archive paths
@@ -267,8 +320,10 @@ def ingest_pipeline(
         loaded = []
         try:
             if keyed_root is not None:
-                objects = lines.where(F.col(jl.KIND) == jl.OBJECT)
-                loaded.append(("keyed", load_lines_into_keyed_store(objects, keyed_root, _ARCHIVE_ORDER, namespace)))
+                good = lines.where(F.col("reason").isNull())
+                loaded.append(("keyed", load_lines_into_keyed_store(good, keyed_root, ARCHIVE_ORDER, namespace)))
+                bad = lines.where(F.col("reason").isNotNull()).select(*QUARANTINED)
+                ks.write_parquet_once(bad, files.join(keyed_root, namespace, "_quarantine"))
             if json_root is not None:
                 loaded.append(("json", _load_json_copies(spark, lines, json_root)))
         finally:
@@ -339,6 +394,41 @@ def stored_report(spark: SparkSession, root: str, store: str = "keyed", namespac
     return city_report(load_dataset(spark, store, root, namespace=namespace))
 
 
+def load_keyed_store(tables: dict[str, DataFrame], root: str, namespace: str = NAMESPACE) -> None:
+    """Write the five tables, given by name with their ``seq``, as keyed tables under ``root``."""
+    run_concurrently(
+        lambda spec: ks.write_keyed_table(tables[spec.name], root, namespace, spec.name, spec.key, key_is_unique=spec.key_is_unique),
+        DATASET,
+        lambda spec: spec.name,
+    )
+
+
+def report_lines(report: CityReport) -> DataFrame:
+    """The four answers as one table: ``question, rank, city, user_id, name, nr, avg_rating``."""
+
+    def lines(question: str, rows: DataFrame, order: list[Column], **columns: Column) -> DataFrame:
+        kinds = {"city": "string", "user_id": "string", "name": "string", "nr": "bigint", "avg_rating": "double"}
+        rank = F.row_number().over(Window.orderBy(*order))  # ten rows at most
+        filled = [columns.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()]
+        return rows.select(F.lit(question).alias("question"), rank.alias("rank"), *filled)
+
+    by_size = [F.desc(cq.NR_BUSINESSES), F.asc_nulls_last("city")]
+    city = {"city": F.col("city"), "nr": F.col(cq.NR_BUSINESSES)}
+    reviewers = report.top_reviewers.crossJoin(F.broadcast(report.busiest_city.select("city")))  # one row
+    return reduce(
+        DataFrame.union,
+        [
+            lines("city_count", report.city_count, [F.lit(1)], nr=F.col("nr_cities")),
+            lines("top_cities", report.top_cities, by_size, **city),
+            lines("busiest_city", report.busiest_city, by_size, **city),
+            lines(
+                "top_reviewers", reviewers, cq.rating_order(), nr=F.col("count_ratings"),
+                **{c: F.col(c) for c in ("city", "user_id", "name", "avg_rating")},
+            ),
+        ],
+    )
+
+
 def dataset_report(spark: SparkSession, archives: DataFrame, work_dir: str, staging: str | None = None) -> CityReport:
     """Entry job: ingest every archive into the keyed store, then answer the four questions."""
     root = files.join(work_dir, "store")

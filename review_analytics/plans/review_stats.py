@@ -215,6 +215,44 @@ def city_star_histogram(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
 # DuckDB and compare. Each ``k*`` view keeps the row with the largest seq per key.
 
 
+def city_guide(businesses: DataFrame, reviews: DataFrame, min_ratings: int = 5, k: int = 10) -> DataFrame:
+    """Per city and category, the ``k`` businesses with the highest average rating among those with more than ``min_ratings``."""
+    b = keyed_businesses(businesses.select("business_id", "name", "city", "categories", "seq")).where(F.col("city").isNotNull())
+    rated = _review_sums(keyed_reviews(reviews.select("review_id", "business_id", "stars", "seq")), "business_id")
+    rated = rated.where(F.col("stars_n") > min_ratings)
+    listed = skew_join(b, rated, "business_id").select(
+        "city",
+        F.explode(F.array_distinct(F.array_compact("categories"))).alias("category"),
+        "business_id",
+        "name",
+        _mean("stars_sum", "stars_n").alias("avg_rating"),
+        F.col("stars_n").alias("count_ratings"),
+    )
+    order = [F.desc("avg_rating"), F.desc("count_ratings"), F.asc("business_id")]
+    best = top_k_per_group(listed, ["city", "category"], order, k, spread_by=["business_id"])
+    return best.select("city", "category", "rank", "business_id", "name", "avg_rating", "count_ratings")
+
+
+def stated_ratings_audit(businesses: DataFrame, reviewers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per business and user: the review count and average stars that the record states, and those of the delivered reviews."""
+    kept = keyed_reviews(reviews.select("review_id", "business_id", "user_id", "stars", "seq"))
+
+    def audit(entity: str, records: DataFrame, key: str, stars: str) -> DataFrame:
+        found = skew_join(records.select(key, "review_count", stars), _review_sums(kept, key), key, "left")
+        return found.select(
+            F.lit(entity).alias("entity"),
+            F.col(key).alias("id"),
+            F.col("review_count").alias("stated_count"),
+            F.coalesce("n_reviews", F.lit(0)).cast("bigint").alias("found_count"),
+            F.col(stars).alias("stated_stars"),
+            _mean("stars_sum", "stars_n").alias("found_stars"),
+        )
+
+    b = keyed_businesses(businesses.select("business_id", "review_count", "stars", "seq"))
+    u = keyed_users(reviewers.select("user_id", "review_count", "average_stars", "seq"))
+    return audit("business", b, "business_id", "stars").union(audit("user", u, "user_id", "average_stars"))
+
+
 def _keyed_view(table: str, key: str) -> str:
     return (
         f"SELECT * FROM {table} "
@@ -322,3 +360,22 @@ SELECT regexp_extract(slot, '^([A-Za-z]+)-', 1) AS day,
        CAST(sum(CAST(regexp_extract(slot, ':(\\d+)$', 1) AS BIGINT)) AS BIGINT) AS nr_checkins
 FROM ok GROUP BY 1, 2
 """
+
+CITY_GUIDE_SQL = KEYED_VIEWS_SQL + """
+, rated AS (SELECT business_id, avg(stars) AS avg_rating, count(stars) AS count_ratings FROM kr GROUP BY business_id),
+listed AS (SELECT DISTINCT city, unnest(categories) AS category, business_id, name FROM kb WHERE city IS NOT NULL)
+SELECT city, category, CAST(row_number() OVER (PARTITION BY city, category
+    ORDER BY avg_rating DESC, count_ratings DESC, business_id) AS INTEGER) AS rank,
+  business_id, name, avg_rating, count_ratings
+FROM listed JOIN rated USING (business_id) WHERE category IS NOT NULL AND count_ratings > 5
+QUALIFY rank <= 10
+"""
+
+STATED_RATINGS_AUDIT_SQL = KEYED_VIEWS_SQL + """
+SELECT 'business' AS entity, b.business_id AS id, b.review_count AS stated_count, count(r.review_id) AS found_count,
+  b.stars AS stated_stars, avg(r.stars) AS found_stars
+FROM kb b LEFT JOIN kr r USING (business_id) GROUP BY ALL
+UNION ALL
+SELECT 'user', u.user_id, u.review_count, count(r.review_id), u.average_stars, avg(r.stars)
+FROM ku u LEFT JOIN kr r USING (user_id) GROUP BY ALL
+"""

@@ -1,19 +1,21 @@
 """Small file-system steps that Spark's readers and writers do not cover.
 
-Existence checks, completion marks, atomic renames and deletion of folders a
-run created itself. They go through ``pyarrow.fs``, which understands local
+Existence checks, tables that are complete or not there, and deletion of
+folders a run created itself. They go through ``pyarrow.fs``, which understands local
 paths, ``file:`` URIs, HDFS and S3, and they work the same on the driver and
 inside executor tasks.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 from urllib.parse import urlparse
 
 from pyarrow import fs as pafs
 
-SUCCESS_MARK = "_SUCCESS"
+MANIFEST = "_manifest.json"
 
 
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -37,45 +39,66 @@ def exists(uri: str) -> bool:
     return filesystem.get_file_info(path).type != pafs.FileType.NotFound
 
 
-def is_complete(uri: str) -> bool:
-    """True when a written folder carries its completion mark."""
-    return exists(join(uri, SUCCESS_MARK))
-
-
 class IncompleteTargetError(RuntimeError):
     """An earlier write of a target folder stopped before it was complete."""
 
 
-def pending_path(uri: str) -> str:
-    """A new hidden folder beside ``uri``, to be renamed to it once written."""
-    parent, name = uri.rstrip("/").rsplit("/", 1)
-    return join(parent, f".{name}.pending-{new_token()}")
+def data_folder(uri: str) -> str | None:
+    """The folder with the data of the table at ``uri``, or None if the table is not complete.
 
+    A table's files lie in a folder of its own below ``uri``. A manifest
+    names that folder. It is written last, in one piece, so no folder is ever
+    renamed, which object stores cannot do.
+    """
+    filesystem, path = resolve(join(uri, MANIFEST))
+    if filesystem.get_file_info(path).type == pafs.FileType.NotFound:
+        return None
+    with filesystem.open_input_stream(path) as source:
+        try:
+            return join(uri, json.loads(source.read())["folder"])
+        except ValueError:  # cut off while it was written
+            return None
 
-def write_state(uri: str) -> str:
-    """'absent', 'complete', or raise if an earlier write of ``uri`` was killed or is still going on.
 
-    Such a write leaves a folder without completion mark, or its hidden
-    pending folder.
-    """
-    if is_complete(uri):
+def write_state(uri: str) -> str:
+    """'absent', 'complete', or raise if an earlier write of ``uri`` was killed or is still going on."""
+    if data_folder(uri):
         return "complete"
-    parent, name = uri.rstrip("/").rsplit("/", 1)
-    left = [uri] if exists(uri) else []
-    left += [join(parent, d) for d in list_dirs(parent) if d.startswith(f".{name}.pending-")]
-    if left:
-        raise IncompleteTargetError(
-            f"{uri} is not complete: an earlier write stopped, or another is still going on. "
-            f"Inspect {', '.join(left)} and remove it before writing again."
-        )
+    filesystem, path = resolve(uri)
+    if filesystem.get_file_info(path).type != pafs.FileType.NotFound:
+        left = [i.base_name for i in filesystem.get_file_info(pafs.FileSelector(path))]
+        if left:
+            raise IncompleteTargetError(
+                f"{uri} is not complete: an earlier write stopped, or another is still going on. "
+                f"Inspect {', '.join(sorted(left))} in it and remove it before writing again."
+            )
     return "absent"
 
 
-def rename(src: str, dst: str) -> None:
-    filesystem, src_path = resolve(src)
-    _, dst_path = resolve(dst)
-    filesystem.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
-    filesystem.move(src_path, dst_path)
+def write_once(uri: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder for the table at ``uri``, unless that is complete; 'written' or 'skipped'.
+
+    If ``write`` fails, its folder is removed. If the process is killed, the
+    folder stays without a manifest, and ``write_state`` names it.
+    """
+    if write_state(uri) == "complete":
+        return "skipped"
+    folder, found = f"data-{new_token()}", exists(uri)
+    target = join(uri, folder)
+    try:
+        write(target)
+    except BaseException:
+        delete_created_dir(target)
+        if not found and write_state(uri) == "absent":  # this call made the empty folder
+            delete_created_dir(uri)
+        raise
+    filesystem, path = resolve(target)
+    parts = [i for i in filesystem.get_file_info(pafs.FileSelector(path)) if not i.base_name.startswith(("_", "."))]
+    manifest = {"folder": folder, "files": len(parts), "bytes": sum(i.size or 0 for i in parts)}
+    filesystem, path = resolve(join(uri, MANIFEST))
+    with filesystem.open_output_stream(path) as out:
+        out.write(json.dumps(manifest).encode())
+    return "written"
 
 
 def make_dirs(uri: str) -> None:

@@ -1,10 +1,9 @@
 """JSON-lines directories as a store, and loading the five tables from a store.
 
 JSON lines are the interchange format of the deliveries. A table directory
-is written at most once: a complete directory (with its completion mark) is
-left alone, and one without the mark raises, so a crashed write is never
-mistaken for a finished one. New directories are written under a hidden name
-and renamed into place after Spark commits them. NULL fields are omitted
+is written at most once: a complete directory (with its manifest) is left
+alone, and one without it raises, so a crashed write is never mistaken for a
+finished one. NULL fields are omitted
 from written lines and read back as NULL.
 """
 
@@ -18,7 +17,7 @@ from pyspark.sql import types as T
 
 from review_analytics.parallel import run_concurrently
 from review_analytics.sources import files
-from review_analytics.sources.keyed_store import MissingTableError, read_keyed_table, write_once
+from review_analytics.sources.keyed_store import MissingTableError, read_keyed_table, read_stored, write_once
 from review_analytics.tables import DATASET
 
 
@@ -29,10 +28,7 @@ def write_json_if_absent(df: DataFrame, path: str) -> str:
 
 def read_json_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a complete JSON-lines directory, with a declared schema when given."""
-    if files.write_state(path) == "absent":
-        raise MissingTableError(f"JSON table {path} does not exist")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.json(path)
+    return read_stored(spark, path, "json", schema)
 
 
 def _count_rows(df: DataFrame) -> DataFrame:

@@ -7,11 +7,10 @@ columns would hold after the same writes; here it is produced by explicit
 operators and stored as Parquet so any Spark cluster can read it with
 column pruning and filter push-down.
 
-Writes are once-only and safe to re-run: a table whose folder carries the
-completion mark is skipped, and a new table is written to a hidden folder and
-renamed into place only after Spark committed it. A failed write removes its
-hidden folder; one that was killed leaves it, and the next write of that
-table raises, naming it.
+Writes are once-only and safe to re-run: a table with a manifest is complete
+and skipped; a new one gets its manifest after Spark has committed its files.
+A failed write removes its files; one that was killed leaves them, nothing
+reads them, and the next write of that table raises, naming it.
 """
 
 from __future__ import annotations
@@ -136,14 +135,7 @@ def write_keyed_table_with_schema(
     rows, stored_key = prepare_keyed_rows(df, key, order, key_is_unique, drop)
     if strict_types:
         check_storable(rows.schema, f"{namespace}.{table}")
-    files.make_dirs(files.join(root, namespace))
-    pending = files.pending_path(target)
-    try:
-        rows.sortWithinPartitions(*stored_key).write.parquet(pending)
-        files.rename(pending, target)
-    finally:
-        files.delete_created_dir(pending)
-    return "written", rows.schema
+    return files.write_once(target, rows.sortWithinPartitions(*stored_key).write.parquet), rows.schema
 
 
 def save_through_connector(
@@ -173,11 +165,21 @@ def read_keyed_table(
     With ``schema`` (known when the caller just wrote the table) no job is
     needed to read file footers.
     """
-    target = table_path(root, namespace, table)
-    state = files.write_state(target)
-    if state == "absent":
-        raise MissingTableError(f"keyed table {namespace}.{table} does not exist under {root}")
-    return spark.read.schema(schema).parquet(target) if schema is not None else spark.read.parquet(target)
+    return read_stored(spark, table_path(root, namespace, table), "parquet", schema)
+
+
+def read_stored(
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    schema: T.StructType | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """A table that ``write_once`` has completed at ``path``; raise if it is absent or incomplete."""
+    if files.write_state(path) == "absent":
+        raise MissingTableError(f"table {path} does not exist")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.format(file_format).options(**(options or {})).load(files.data_folder(path))
 
 
 def stored_row_count(spark: SparkSession, root: str, namespace: str, table: str) -> DataFrame:
@@ -194,15 +196,6 @@ def write_parquet_once(df: DataFrame, path: str) -> str:
     return write_once(df, path, "parquet")
 
 
-def write_once(df: DataFrame, path: str, file_format: str) -> str:
+def write_once(df: DataFrame, path: str, file_format: str, options: Mapping[str, str] | None = None) -> str:
     """``write_parquet_once`` for any of Spark's file formats."""
-    if files.write_state(path) == "complete":
-        return "skipped"
-    files.make_dirs(path.rstrip("/").rsplit("/", 1)[0])
-    pending = files.pending_path(path)
-    try:
-        df.write.format(file_format).save(pending)
-        files.rename(pending, path)
-    finally:
-        files.delete_created_dir(pending)
-    return "written"
+    return files.write_once(path, df.write.format(file_format).options(**(options or {})).save)

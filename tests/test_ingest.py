@@ -10,6 +10,7 @@ from review_analytics.plans import ingest
 from review_analytics.sources import archives as arc
 from review_analytics.sources import files
 from review_analytics.sources import json_lines as jl
+from review_analytics.sources import json_store as js
 from review_analytics.sources import keyed_store as ks
 from tests import reference_ingest as ref
 from tests.conftest import SCALES, tables_dir
@@ -113,8 +114,8 @@ def test_rerun_skips_and_incomplete_table_raises(spark, scratch):
     keys_after = sorted(r[0] for r in ks.read_keyed_table(spark, root, ingest.NAMESPACE, "checkin").select("key_uuid").collect())
     assert keys_before == keys_after
     assert os.path.isdir(staging)
-    # A table folder without its completion mark stands for a stopped write.
-    os.remove(os.path.join(root, ingest.NAMESPACE, "review", "_SUCCESS"))
+    # A table folder without its manifest stands for a stopped write.
+    os.remove(os.path.join(root, ingest.NAMESPACE, "review", files.MANIFEST))
     with pytest.raises(files.IncompleteTargetError, match="review"):
         ingest.ingest_archives(spark, archives, scratch, root=root, staging=staging)
 
@@ -123,10 +124,10 @@ def test_killed_write_is_named_and_other_tables_stay(spark, scratch):
     archives = spark.read.parquet(os.path.join(tables_dir("sf0.001"), "feed_archives.parquet"))
     root = files.join(scratch, "store")
     # What a process leaves that is killed while it writes the reviews.
-    os.makedirs(files.join(root, ingest.NAMESPACE, ".review.pending-0", "_temporary"))
+    os.makedirs(files.join(root, ingest.NAMESPACE, "review", "data-0", "_temporary"))
     with pytest.raises(files.IncompleteTargetError, match="review"):
         ingest.ingest_archives(spark, archives, scratch, root=root)
-    assert os.listdir(files.join(root, ingest.NAMESPACE)) == [".review.pending-0"]
+    assert os.listdir(files.join(root, ingest.NAMESPACE)) == ["review"]
 
 
 def test_report_over_an_existing_store(spark, scratch):
@@ -135,7 +136,7 @@ def test_report_over_an_existing_store(spark, scratch):
     ingest.ingest_pipeline(spark, archives, scratch, keyed_root=keyed, json_root=lines)
     want = [tuple(r) for r in ingest.dataset_report(spark, archives, files.join(scratch, "again")).top_reviewers.collect()]
     assert want and [tuple(r) for r in ingest.stored_report(spark, keyed).top_reviewers.collect()] == want
-    stored = spark.read.json(files.join(lines, "business"))
+    stored = js.read_json_table(spark, files.join(lines, "business"))
     assert ingest.stored_report(spark, lines, "json").city_count.first()[0] == stored.select("city").distinct().count()
 
 
@@ -207,7 +208,9 @@ def test_object_line_classification(spark):
         '"text"': "malformed",
         '{"a": ': "malformed",
         "null": "malformed",
+        '{"a": 1, "a": {"b": 1, "b": 2}}': "object",
     }
+    jl.allow_repeated_fields(spark)
     df = spark.createDataFrame([(k,) for k in lines], "line string")
     got = {r["line"]: r["kind"] for r in df.select("line", jl.line_kind("line").alias("kind")).collect()}
     assert got == lines
@@ -314,3 +317,43 @@ def test_pipeline_loads_both_stores_from_one_extraction(spark, scratch):
     assert {r["status"] for r in again.report.collect()} == {"skipped"}
     with pytest.raises(ValueError):
         ingest.ingest_pipeline(spark, archives, scratch, keyed_root=files.join(scratch, "store"), extract=False)
+
+
+def test_number_types_follow_the_written_form(spark):
+    # Made-up records: whole fractions in arrays and nested fields, and integers beyond 64 bits.
+    def types(*lines):
+        schema, _ = jl.infer_schema(spark.createDataFrame([(x,) for x in lines], "line string"))
+        return {f.name: f.dataType.simpleString() for f in schema.fields}
+
+    assert types('{"a": [4.0, 5], "o": {"x": [1.0]}, "i": [1, 2]}', '{"a": [6], "o": {"x": [2]}, "i": []}') == {
+        "a": "array<double>", "o": "struct<x:array<double>>", "i": "array<bigint>",
+    }
+    assert types('{"a": 12345678901234567890}') == {"a": "decimal(20,0)"}
+
+
+def test_archive_lines_are_stored_replaced_or_set_aside(spark, scratch):
+    # Made-up archives with cut-off lines, missing keys, blank lines and repeated keys and fields.
+    reviews = ['{"review_id": "r1", "stars": 1}', "", '{"review_id": "r2", "stars": 2, "stars": 3}', '{"review_id": ', '{"stars": 4}', '{"review_id": "r1", "stars": 5}']
+    a = _tar([("dataset_review.json", "\n".join(reviews)), ("dataset_checkin.json", '{"business_id": "b"}\n' * 2)])
+    b = _tar([("dataset_review.json", '{"review_id": "r2", "stars": 4}\n{"review_id": null}\n'), ("other.json", "x")], gz=False)
+    archives = spark.createDataFrame([(2, "p/a", a), (1, "p/b", b)], "archive_id bigint, path string, content binary")
+    root, staging = files.join(scratch, "store"), files.join(scratch, "staging")
+    ingest.ingest_archives(spark, archives, scratch, root=root, staging=staging)
+    stored = ks.read_keyed_table(spark, root, ingest.NAMESPACE, "review")
+    assert sorted(tuple(r) for r in stored.select("review_id", "stars").collect()) == [("r1", 5), ("r2", 4)]
+    bad = ingest.quarantined_archive_lines(spark, root).select("archive_id", "member", "line_no", "reason").collect()
+    assert sorted(tuple(r) for r in bad) == [
+        (1, "dataset_review.json", 2, "null_key"), (2, "dataset_review.json", 4, "malformed"), (2, "dataset_review.json", 5, "null_key"),
+    ]
+    audit = ingest.archive_line_audit(ingest.staged_lines(spark, staging, archives))
+    assert sorted(tuple(r) for r in audit.collect()) == [(1, "review", 2, 0, 1, 0, 1), (2, "checkin", 2, 0, 0, 0, 2), (2, "review", 5, 1, 1, 2, 1)]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_archive_audit_accounts_for_every_line(spark, scale):
+    d = tables_dir(scale)
+    lines, distinct = ref.archive_table_counts(d)
+    rows = jobs.archive_line_audit(spark, d).collect()
+    assert all(r.nr_lines == r.malformed + r.null_key + r.superseded + r.stored for r in rows)
+    stored = {t: sum(r.stored for r in rows if r.table_name == t) for t in lines}
+    assert stored == {t: lines[t] if t == "checkin" else distinct[t] for t in lines}

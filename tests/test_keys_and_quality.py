@@ -129,7 +129,7 @@ def test_json_write_if_absent_rules(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, reviews.collect()))
     assert js.write_json_if_absent(reviews.limit(3), path) == "skipped"
     assert js.read_json_table(spark, path, reviews.schema).count() == reviews.count()
-    os.remove(os.path.join(path, "_SUCCESS"))
+    os.remove(os.path.join(path, files.MANIFEST))
     with pytest.raises(files.IncompleteTargetError):
         js.write_json_if_absent(reviews, path)
 

@@ -1,6 +1,7 @@
 import pytest
 
 from review_analytics import jobs
+from review_analytics.operators import history
 from review_analytics.plans import review_stats as rs
 from tests.conftest import SCALES, tables_dir
 from tests.oracle import assert_same
@@ -19,6 +20,9 @@ CASES = [
     (jobs.reviewer_activity, rs.REVIEWER_ACTIVITY_SQL, False),
     (jobs.review_star_join, rs.REVIEW_STAR_JOIN_SQL, False),
     (jobs.city_star_histogram, rs.CITY_STAR_HISTOGRAM_SQL, False),
+    (jobs.city_guide, rs.CITY_GUIDE_SQL, False),
+    (jobs.stated_ratings_audit, rs.STATED_RATINGS_AUDIT_SQL, False),
+    (jobs.business_history, history.BUSINESS_HISTORY_SQL, False),
 ]
 
 
