@@ -3,8 +3,9 @@
 Where tokens of both end at the same byte, the two are linked. Each linked
 pair of ids is counted over the corpus: the distinct pairs get a minimal
 perfect hash, in shards, and tasks add their counts into dense vectors indexed
-by it, which are then added up in a tree. Workers map the vectors into memory
-and look up their documents' pairs; the stored ids verify every look-up.
+by it, which are then added up in a tree. A second pass over the stored
+alignments maps the vectors into memory and looks up each document's pairs; the
+stored ids verify every look-up.
 
 Texts are aligned in units, cut before each single space. No token of either
 vocabulary reaches across such a cut, so the alignment of a unit is found once
@@ -18,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,26 +32,27 @@ from tokenizers import Tokenizer
 from review_analytics.llm.arrays import map_arrays, save_arrays
 from review_analytics.llm.line_dedup import look_up, perfect_hash
 from review_analytics.llm.shared import stored
-from review_analytics.llm.text import mix, slices
+from review_analytics.llm.text import mix, slices, sums_by_text
 from review_analytics.workdir import new_run_dir
 
 #: Distinct pairs in one shard of the index, about; 16 bytes each.
 SHARD_PAIRS = 1 << 20
+#: Pairs that a task counts before it hands them on.
+HELD_PAIRS = 1 << 18
 #: Vectors that one task adds up.
 FAN_IN = 16
 #: Memory for the units that a worker remembers, about.
-HELD_BYTES = 96 << 20
+HELD_BYTES = 64 << 20
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
 class Unit(NamedTuple):
-    """A unit's tokens: how many of each vocabulary, the groups as text, and its linked pairs of ids."""
+    """A unit's tokens: how many of each vocabulary, and the groups as text."""
 
     n_a: int
     n_b: int
     groups: str
-    pairs: tuple[int, ...]
 
 
 def pair_code(a: int, b: int) -> int:
@@ -101,7 +104,7 @@ class Aligner:
         a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
             return None
-        groups, pairs = [], []
+        groups = []
         i = j = a_end = b_end = a_from = b_from = 0
         while i < len(a) or j < len(b):
             if a_end <= b_end:
@@ -112,19 +115,26 @@ class Aligner:
                 j += 1
             if a_end == b_end:
                 groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-                pairs.append(pair_code(a[i - 1], b[j - 1]))
                 a_from, b_from = i, j
-        return Unit(len(a), len(b), ";".join(groups), tuple(pairs))
-
-    def learn(self, units: list[str]) -> None:
-        """Remember the alignment of all these units; earlier ones may be forgotten."""
-        if self.held > HELD_BYTES:
-            self.known, self.held = {}, 0
-        new = list(dict.fromkeys(u for u in units if u not in self.known))
-        self.held += sum(450 + 20 * len(u) for u in new)
+        return Unit(len(a), len(b), ";".join(groups))
+
+    def alignments(self, units: set[str]) -> dict[str, Unit | None]:
+        """The alignment of each unit.
+
+        Units are remembered until ``HELD_BYTES`` are full. Frequent ones come
+        early, so those stay; when most units of a batch are new, the worker
+        starts afresh.
+        """
+        new = [u for u in units if u not in self.known]
+        if self.held > HELD_BYTES and 2 * len(new) > len(units):
+            self.known, self.held, new = {}, 0, list(units)
+        found = {u: self.known[u] for u in units if u in self.known}
         a = self.a.encode_batch_fast([f" {u}" for u in new], add_special_tokens=False)
-        for unit, ids, b in zip(new, a, self.b.encode(new, num_threads=1)):
-            self.known[unit] = self._align(unit, ids.ids, b)
+        learnt = {u: self._align(u, ids.ids, b) for u, ids, b in zip(new, a, self.b.encode(new, num_threads=1))}
+        if self.held <= HELD_BYTES:
+            self.known |= learnt
+            self.held += sum(250 + 10 * len(u) for u in new)
+        return found | learnt
 
 
 @lru_cache(maxsize=4)
@@ -133,13 +143,33 @@ def _aligner(a_file: str, b_file: str) -> Aligner:
     return Aligner(a_file, b_file)
 
 
-def _aligned(batch: pa.RecordBatch, files: tuple[str, str]) -> tuple[dict[str, Unit | None], list[list[str]]]:
-    """Alignments of all units of a batch, and each text's units; none for texts that can't be spelled by the tokens."""
-    aligner = _aligner(*files)
-    texts = [_CUT.split(t) if t else [] for t in batch["text"].to_pylist()]
-    aligner.learn([u for units in texts for u in units])
-    known = aligner.known
-    return known, [units if None not in map(known.__getitem__, units) else [] for units in texts]
+def token_groups(texts: DataFrame, files: tuple[str, str]) -> DataFrame:
+    """``id, n_a, n_b, groups`` of every text; zeros and no groups for those that the tokens don't spell."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            texts = [_CUT.split(t) if t else [] for t in batch["text"].to_pylist()]
+            known = _aligner(*files).alignments(set(chain.from_iterable(texts)))
+            rows = []
+            for text in texts:
+                units = list(map(known.__getitem__, text))
+                n_a, n_b, groups = zip(*units) if units and None not in units else ([0], [0], [""])
+                rows.append((sum(n_a), sum(n_b), ";".join(groups)))
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string()))]
+            yield pa.RecordBatch.from_arrays([batch["id"], *columns], ["id", "n_a", "n_b", "groups"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(scan, f"id {kind}, n_a bigint, n_b bigint, groups string")
+
+
+def _linked(group: str) -> int:
+    """The pair of a group's last tokens."""
+    a, b = group.split("|")
+    return pair_code(int(a.rpartition(",")[2]), int(b.rpartition(",")[2]))
+
+
+def _groups(batch: pa.RecordBatch) -> list[list[str]]:
+    return [g.split(";") if g else [] for g in batch["groups"].to_pylist()]
 
 
 def _codes(pairs: np.ndarray) -> np.ndarray:
@@ -148,7 +178,7 @@ def _codes(pairs: np.ndarray) -> np.ndarray:
     return np.column_stack([first, mix(first + np.uint64(1))])
 
 
-def partial_counts(texts: DataFrame, files: tuple[str, str]) -> DataFrame:
+def partial_counts(aligned: DataFrame) -> DataFrame:
     """``pair, n``: how often tasks found each pair linked; a pair has several rows."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,17 +189,15 @@ def partial_counts(texts: DataFrame, files: tuple[str, str]) -> DataFrame:
             held.clear()
             return pa.RecordBatch.from_arrays(columns, ["pair", "n"])
 
-        for batch in slices(batches, "text"):
-            known, texts = _aligned(batch, files)
-            for unit, times in Counter(u for units in texts for u in units).items():
-                for pair in known[unit].pairs:
-                    held[pair] += times
-            if len(held) >= SHARD_PAIRS:
+        for batch in slices(batches, "groups"):
+            for group, times in Counter(chain.from_iterable(_groups(batch))).items():
+                held[_linked(group)] += times
+            if len(held) >= HELD_PAIRS:
                 yield rows()
         if held:
             yield rows()
 
-    return texts.select("text").mapInArrow(scan, "pair bigint, n bigint")
+    return aligned.select("groups").mapInArrow(scan, "pair bigint, n bigint")
 
 
 def build_counts(partial: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -271,34 +299,27 @@ def align_documents(docs: DataFrame, a_file: str, b_file: str, id_col: str = "do
     and an empty ``groups``. Repeated rows count each time. Other columns are
     not read.
     """
-    files = (a_file, b_file)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    vectors, highest = build_counts(partial_counts(texts, files))
-    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    aligned = stored(token_groups(texts, (a_file, b_file)), "aligned-tokens")
+    vectors, highest = build_counts(partial_counts(aligned))
+    names = ["n_groups", "n_links", "n_best", "count_sum"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            known, texts = _aligned(batch, files)
-            place = {u: i for i, u in enumerate(dict.fromkeys(u for units in texts for u in units))}
-            units = [known[u] for u in place]
-            sizes = np.array([len(u.pairs) for u in units], dtype=np.int64)
-            pairs = np.array([p for u in units for p in u.pairs], dtype=np.int64)
-            distinct, back = np.unique(pairs, return_inverse=True)
-            counts = pair_counts(vectors, distinct)[back]
+        for batch in slices(batches, "groups"):
+            texts = _groups(batch)
+            place = {g: i for i, g in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
+            pairs = np.array(list(map(_linked, place)), dtype=np.int64)
+            counts = pair_counts(vectors, pairs)
             best = counts == highest[pairs & 0xFFFFFFFF]
-            owner = np.repeat(np.arange(len(units)), sizes)
-            table = np.zeros((len(units) + 1, len(names)), dtype=np.int64)
-            table[:-1, 0] = [u.n_a for u in units]
-            table[:-1, 1] = [u.n_b for u in units]
-            table[:-1, 2] = table[:-1, 3] = sizes
-            np.add.at(table[:, 4], owner, best)
-            np.add.at(table[:, 5], owner, counts)
-            sums = np.array([table[[place[u] for u in t]].sum(axis=0) if t else table[-1] for t in texts])
-            groups = [";".join([known[u].groups for u in t]) for t in texts]
-            yield pa.RecordBatch.from_arrays([batch["id"], *map(pa.array, sums.T), pa.array(groups, pa.string())], [id_col, *names, "groups"])
+            each = np.fromiter(map(place.__getitem__, chain.from_iterable(texts)), np.int64)
+            bounds = np.cumsum([0, *map(len, texts)])
+            n = pa.array(np.diff(bounds))
+            sums = [pa.array(sums_by_text(x[each], bounds)) for x in (best, counts)]
+            columns = [batch["id"], batch["n_a"], batch["n_b"], n, n, *sums, batch["groups"]]
+            yield pa.RecordBatch.from_arrays(columns, [id_col, "n_a", "n_b", *names, "groups"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(scan, f"`{id_col}` {kind}, {', '.join(f'{n} bigint' for n in names)}, groups string")
+    return aligned.mapInArrow(scan, f"`{id_col}` {kind}, n_a bigint, n_b bigint, {', '.join(f'{n} bigint' for n in names)}, groups string")
 
 
 def alignment_digest(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -142,7 +142,8 @@ def test_alignment_counts_add_up_over_shards_and_levels(spark, monkeypatch):
     texts = [*TEXTS, *([TEXTS[12]] * 300)]
     docs = table(spark, [(i, t, None) for i, t in enumerate(texts)]).repartition(12)
     counts = Counter(alignment.pair_code(*p) for *_, links in aligned_by_hand(texts) for p in links)
-    files, highest = alignment.build_counts(alignment.partial_counts(docs, FILES))
+    groups = alignment.token_groups(docs.select("text", alignment.F.col("doc_id").alias("id")), FILES)
+    files, highest = alignment.build_counts(alignment.partial_counts(groups))
     pairs = alignment.np.array([*counts, alignment.pair_code(7, 7)])
     assert alignment.pair_counts(files, pairs).tolist() == [*counts.values(), 0] and len(files) > 1
     assert highest.max() == max(counts.values())
