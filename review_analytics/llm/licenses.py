@@ -8,6 +8,9 @@ bigrams of the other.
 A notice may also stand inside a longer line or run over blank lines. So
 passages are compared too: stretches of words, across all borders, that begin
 and end with bigrams of a template.
+
+Wordings of one family differ in a version or a word such as "Lesser", which
+hardly changes the coefficient. So those words must agree too.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from math import ceil
 
@@ -25,11 +28,55 @@ from pyspark.sql import functions as F
 
 from review_analytics.llm.text import slices
 
-#: Licences by SPDX identifier, with the wordings by which they are declared.
-TEMPLATES = {
+#: Names of licences by SPDX identifier. Each gives the wordings "Licensed under ..." and "Released under ...".
+NAMES = {
+    "MIT": ["the MIT License"],
+    "Apache-2.0": ["the Apache License, Version 2.0"],
+    "ISC": ["the ISC License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "GPL-2.0": ["the GNU General Public License, version 2"],
+    "GPL-3.0": ["the GNU General Public License, version 3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+}
+#: Creative Commons variants and their names; each exists in these versions.
+CC_VARIANTS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
+
+#: The notice that stands at the head of a program's files, for the licences of the GNU project.
+GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
+    published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+    This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+    warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
+GNU_VERSIONS = {
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
+}
+
+BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution."""
+BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+    derived from this software without specific prior written permission."""
+
+#: Longer wordings by SPDX identifier.
+NOTICES = {
     "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation
         the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
@@ -42,42 +89,56 @@ TEMPLATES = {
         DEALINGS IN THE SOFTWARE.""",
     ],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
         with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
         required by applicable law or agreed to in writing, software distributed under the License is distributed on an
         "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
         specific language governing permissions and limitations under the License.""",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
-        any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
-        without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General
-        Public License for more details.""",
-    ],
     "ISC": [
-        "Licensed under the ISC License.",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "BSD-2-Clause": [BSD_TERMS],
+    "BSD-3-Clause": [f"{BSD_TERMS} {BSD_NAMES}"],
+    "MPL-2.0": [
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
     ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     ],
     "LicenseRef-reserved": ["All rights reserved."],
 }
 
+
+def wordings() -> dict[str, list[str]]:
+    """Licences by SPDX identifier, with the wordings by which they are declared."""
+    known = {name: [f"{verb} under {title}." for title in titles for verb in ("Licensed", "Released")] for name, titles in NAMES.items()}
+    for variant, title in CC_VARIANTS.items():
+        for version, area in CC_VERSIONS.items():
+            full = f"This work is licensed under a Creative Commons {title} {version} {area} License."
+            known[f"CC-{variant}-{version}"] = [f"Licensed under CC {variant} {version}.", full]
+    for name, (title, version) in GNU_VERSIONS.items():
+        known[name].append(GNU_NOTICE.format(name=title, version=version))
+    for name, texts in NOTICES.items():
+        known.setdefault(name, []).extend(texts)
+    return known
+
+
+TEMPLATES = wordings()
+
+#: Words that tell licences of one family apart: a text has just those of its wording, if the wording has any.
+TELLING = frozenset(
+    "0 1 2 3 4 5 v1 v2 v3 v4 affero lesser library by sa nd nc attribution sharealike noderivatives noderivs noncommercial "
+    "share alike derivatives derivs commercial non no".split()
+)
+#: A short wording with one of these words, or after one, doesn't declare the licence.
+DENIALS = frozenset(["not", "never", "isn", "wasn", "aren", "neither", "nor"])
+#: Words of a short wording at most, and how far before it a denial counts.
+SHORT, DENIAL_REACH = 20, 3
+
 WORD = re.compile(r"[^\W_]+")
 KINDS = "array<struct<license:string,unit:string,first_line:bigint,n_lines:bigint,dice:double>>"
 
@@ -100,6 +161,9 @@ class Templates:
         self.sizes = [size for size, _, _ in known]
         self.bigrams = [bigrams for _, _, bigrams in known]
         self.names = [name for _, name, _ in known]
+        words = [{word for bigram in bigrams for word in bigram} for _, _, bigrams in known]
+        self.telling = [TELLING & w for w in words]
+        self.denials = [DENIALS & w for w in words]
         self.least = least_dice
         self.ratio = (2 - least_dice) / least_dice * (1 + 1e-9)  # sizes just at the bound count
         self.holders: dict[tuple[str, str], list[tuple[int, int]]] = defaultdict(list)
@@ -108,6 +172,12 @@ class Templates:
                 self.holders[bigram].append((i, n))
         self.smallest, self.largest = self.sizes[0] / self.ratio, self.sizes[-1] * self.ratio
 
+    def declares(self, i: int, words: list[str], before: Sequence[str] = ()) -> bool:
+        """Whether words near to a wording mean its licence: neither another one of its family nor a denial."""
+        if self.telling[i] and TELLING.intersection(words) != self.telling[i]:
+            return False
+        return self.sizes[i] >= SHORT or DENIALS.intersection(words) | DENIALS.intersection(before) <= self.denials[i]
+
     def best(self, words: list[str]) -> tuple[str, float] | None:
         """The licence whose wording is nearest to the words, if near enough, and the Dice coefficient."""
         size = len(words) - 1
@@ -119,8 +189,9 @@ class Templates:
             for i, m in self.holders.get(bigram, ()):
                 if low <= i < high:
                     shared[i] += min(n, m)
-        dice, i = max(((2 * n / (size + self.sizes[i]), -i) for i, n in shared.items()), default=(0.0, 0))
-        return (self.names[-i], dice) if dice >= self.least else None
+        near = [(2 * n / (size + self.sizes[i]), -i) for i, n in shared.items()]
+        dice, i = max(((d, i) for d, i in near if d >= self.least and self.declares(-i, words)), default=(0.0, 0))
+        return (self.names[-i], dice) if dice else None
 
     def passages(self, words: list[str]) -> list[tuple[int, int, str, float]]:
         """First and last word, licence and Dice coefficient of the passages near enough to a wording.
@@ -152,7 +223,8 @@ class Templates:
                         left[pairs[hits[j]]] -= 1
                         shared += 1
                         best = max(best, (2 * shared / (max(length, size) + size), shared, hits[j]))
-                if best[0] >= self.least:
+                last = best[2] + 2  # the word after the last bigram's first
+                if best[0] >= self.least and self.declares(i, words[first:last], words[max(0, first - DENIAL_REACH) : first]):
                     near.append((-best[1], -best[0], i, first, best[2]))
         taken, found = bytearray(len(words)), []
         for _, dice, i, first, last in sorted(near):

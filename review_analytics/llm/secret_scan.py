@@ -11,12 +11,14 @@ import base64
 import codecs
 import re
 import zlib
+from array import array
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +38,11 @@ BASE64 = re.compile(
     r"(?:[A-Za-z0-9+/_-]++\r?\n[ \t]*)?[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++)*+={0,2}"
 )
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
-#: Decompressed data is scanned in pieces of this many bytes, which overlap by the second figure.
-PIECE_BYTES, OVERLAP_BYTES = 1 << 24, 1 << 12
+BASE64_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+#: Decompressed data is scanned in pieces of about this many bytes, which overlap by the second figure.
+PIECE_BYTES, OVERLAP_BYTES = 1 << 22, 1 << 12
+#: Compressed bytes that are read at once.
+READ_BYTES = 1 << 16
 
 Span = tuple[int, int, int]
 
@@ -68,6 +73,13 @@ class Layer:
         end = self.at[i + 1] if i + 1 < len(self.at) else len(self.text)
         return end - self.at[i] == self.end[i] - self.start[i]
 
+    def digest(self) -> bytes:
+        """Stands for the text and its origins: the same text from another place has its own spans."""
+        whole = xxhash.xxh3_128(self.text.encode("utf-8", "surrogatepass"))
+        for numbers in (self.at, self.start, self.end):
+            whole.update(array("q", numbers).tobytes())
+        return whole.digest()
+
 
 def secrets_in(text: str) -> list[Span]:
     """Start, kind (by its place in ``KINDS``) and end of every secret that stands in plain sight."""
@@ -77,8 +89,8 @@ def secrets_in(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _unescaped(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
-    """The layer with all its escapes resolved, or None if it has none."""
+def _unescaped(layer: Layer, pattern: re.Pattern, decode: Callable[[str], str]) -> Iterator[Layer]:
+    """The layer with all its escapes resolved, if it has any."""
     parts, at, start, end, length, done = [], [], [], [], 0, 0
 
     def add(part: str, low: int, high: int) -> None:
@@ -102,10 +114,9 @@ def _unescaped(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
         copy(done, m.start())
         add(decode(m[0]), *layer.origin(m.start(), m.end()))
         done = m.end()
-    if not done:
-        return None
-    copy(done, len(layer.text))
-    return Layer("".join(parts), at, start, end)
+    if done:
+        copy(done, len(layer.text))
+        yield Layer("".join(parts), at, start, end)
 
 
 def _from_url(escapes: str) -> str:
@@ -116,16 +127,43 @@ def _from_unicode(escapes: str) -> str:
     return bytes.fromhex(escapes.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
-def _inflated(data: bytes) -> tuple[list[bytes], int]:
-    """Pieces of gzip or zlib data, and how many bytes it takes; no pieces if it is neither."""
-    stream, rest, tail, pieces = zlib.decompressobj(wbits=47), data, b"", []
+def _compressed(data: memoryview) -> bool:
+    """Whether the data begin with the header of gzip or zlib."""
+    return data[:3] == b"\x1f\x8b\x08" or (len(data) > 1 and data[0] == 0x78 and (data[0] << 8 | data[1]) % 31 == 0)
+
+
+def _inflated(data: memoryview) -> Iterator[tuple[bytes, int]]:
+    """What gzip or zlib data hold, part by part, with the number of bytes read so far; it ends where they are damaged."""
+    stream = zlib.decompressobj(wbits=47)
     try:
-        while piece := stream.decompress(rest, PIECE_BYTES):
-            pieces.append(tail + piece)
-            tail, rest = piece[-OVERLAP_BYTES:], stream.unconsumed_tail
+        for start in range(0, len(data), READ_BYTES):
+            rest = data[start : start + READ_BYTES]
+            read = start + len(rest)
+            while part := stream.decompress(rest, PIECE_BYTES):
+                rest = stream.unconsumed_tail
+                yield part, read - len(rest) - len(stream.unused_data)
+            if stream.eof:
+                break
     except zlib.error:
         pass
-    return pieces, len(data) - len(stream.unused_data)
+
+
+def _pieces(data: memoryview) -> Iterator[bytes]:
+    """The inflated data in overlapping pieces.
+
+    A piece begins at a line, or in a long line at a whole group of four
+    characters of base64, so that encoded data can be read on from there.
+    """
+    held = bytearray()
+    for part, _ in _inflated(data):
+        held += part
+        if len(held) >= PIECE_BYTES:
+            yield bytes(held)
+            start = len(held) - OVERLAP_BYTES
+            line = held.rfind(b"\n", start - OVERLAP_BYTES, start) + 1
+            del held[: line or start - (start - len(held[:start].rstrip(BASE64_BYTES))) % 4]
+    if held:
+        yield bytes(held)
 
 
 def _texts(parts: list[tuple[bytes, int, int]]) -> Iterator[Layer]:
@@ -154,41 +192,51 @@ def _from_base64(layer: Layer, run: re.Match) -> Iterator[Layer]:
         size -= size % 4 == 1
         return base64.b64decode(plain[at[first] : at[first] + size] + "=" * (-size % 4))
 
-    shifts = set()
+    # Groups of four characters are decoded alike from every line that begins at the same place in a group.
+    known: dict[int, tuple[int, memoryview]] = {}
     for first, start in enumerate(at[:-1]):
-        # Groups of four characters are decoded alike from every line that begins at the same place in a group.
-        if start % 4 not in shifts:
-            shifts.add(start % 4)
+        if start % 4 not in known:
             data, cuts = decoded(first), [(a - start) * 3 // 4 for a in at[first:]]
             cuts[-1] = len(data)
+            known[start % 4] = start, memoryview(data)
             yield from _texts([(data[a:b], *layer.origin(*line[:2])) for a, b, line in zip(cuts, cuts[1:], lines[first:])])
-        if plain.startswith(("H4s", "e"), start):
-            pieces, used = _inflated(decoded(first))
+        begin, data = known[start % 4]
+        data = data[(start - begin) // 4 * 3 :]
+        if _compressed(data):
+            used = max((read for _, read in _inflated(data)), default=0)
             last = bisect_right(at, start + (used * 4 + 2) // 3 - 1) - 1
             low, high = layer.origin(lines[first][0], lines[min(last, len(lines) - 1)][1])
-            for piece in pieces:
+            for piece in _pieces(data):
                 yield from _texts([(piece, low, high)])
 
 
+def _below(layer: Layer) -> Iterator[Layer]:
+    """All that is encoded in a layer."""
+    yield from _unescaped(layer, URL_ESCAPES, _from_url)
+    yield from _unescaped(layer, UNICODE_ESCAPES, _from_unicode)
+    for run in BASE64.finditer(layer.text):
+        yield from _from_base64(layer, run)
+
+
 def secrets_below(text: str) -> list[Span]:
-    """Spans of ``text`` whose decoded contents hold a secret, at any depth."""
+    """Spans of ``text`` whose decoded contents hold a secret, at any depth.
+
+    The worklist has one open layer for each depth; a layer's contents are
+    decoded when their turn comes.
+    """
     found: set[Span] = set()
-    seen = set()
-    work = [Layer(text, [0], [0], [len(text)])]
+    seen: set[bytes] = set()
+    work = [_below(Layer(text, [0], [0], [len(text)]))]
     while work:
-        layer = work.pop()
-        inner = [_unescaped(layer, URL_ESCAPES, _from_url), _unescaped(layer, UNICODE_ESCAPES, _from_unicode)]
-        for m in BASE64.finditer(layer.text):
-            inner += _from_base64(layer, m)
-        for new in inner:
-            # The same text from another place is another layer: its secrets have their own spans.
-            key = new and (new.text, *map(tuple, (new.at, new.start, new.end)))
-            if key and key not in seen:
-                seen.add(key)
-                work.append(new)
-                for start, kind, end in secrets_in(new.text):
-                    low, high = new.origin(start, end)
-                    found.add((low, kind, high))
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif (key := layer.digest()) not in seen:
+            seen.add(key)
+            for start, kind, end in secrets_in(layer.text):
+                low, high = layer.origin(start, end)
+                found.add((low, kind, high))
+            work.append(_below(layer))
     return sorted(found)
 
 

@@ -224,6 +224,25 @@ def test_secrets_are_found_in_wrapped_and_unprintable_base64():
             assert secret_scan.secrets_below(blob.replace("\n", "\r\n  "))
 
 
+def test_large_compressed_and_wrapped_data_is_decoded_in_pieces(monkeypatch):
+    secret = b" token=madeup123456 "  # made up for the test
+    noise = np.random.default_rng(5).bytes(300_000)
+    inner = base64.b64encode(noise + secret + noise)
+    monkeypatch.setattr(secret_scan, "PIECE_BYTES", 1 << 17)
+    for data in (b"x" * (5 << 20) + secret, inner, b"\n".join(inner[i : i + 76] for i in range(0, len(inner), 76))):
+        text = base64.b64encode(gzip.compress(data)).decode()
+        assert secret_scan.secrets_below(text) == [(0, 0, len(text))]
+
+
+def test_wrapped_base64_with_many_possible_beginnings_is_decoded_once_for_each_shift(monkeypatch):
+    decoded = []
+    decode = base64.b64decode
+    monkeypatch.setattr(secret_scan.base64, "b64decode", lambda data: decoded.append(len(data)) or decode(data))
+    lines = ["e" + "".join(random.Random(i).choices("ABCdef012", k=1 + i % 18)) for i in range(2000)]
+    secret_scan.secrets_below("\n".join(lines))
+    assert sum(decoded) <= 8 * sum(map(len, lines))
+
+
 def test_a_secret_that_stands_twice_is_found_twice():
     # Made-up credentials.
     blob = base64.b64encode(b"x password%3Dhunter22 y").decode()
@@ -233,7 +252,7 @@ def test_a_secret_that_stands_twice_is_found_twice():
 
 
 def test_license_wordings_are_recognised(spark, docs, empty):
-    mit = licenses.TEMPLATES["MIT"][2]
+    mit = licenses.TEMPLATES["MIT"][-1]
     texts = ["Intro\nReleased under the MIT license\nmore", mit, mit.replace("Software", "Program", 1) + "\n\n" + prose(1), prose(2), None, "All rights reserved. 2020"]
     found = {r.doc_id: {x.license for x in r.licenses} for r in licenses.scan_licenses(table(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()}
     assert found == {0: {"MIT"}, 1: {"MIT"}, 2: {"MIT"}, 3: set(), 4: set(), 5: {"LicenseRef-reserved"}}
@@ -242,8 +261,8 @@ def test_license_wordings_are_recognised(spark, docs, empty):
 
 def test_licenses_are_found_inside_lines_and_across_paragraphs():
     known = licenses.Templates(licenses.TEMPLATES)
-    for name, wording, breaks in (("MIT", 2, ("The above", "THE SOFTWARE IS")), ("Apache-2.0", 1, ("You may obtain", "http", "Unless")), ("GPL-3.0", 2, ("This program is distributed",))):
-        notice = " ".join(licenses.TEMPLATES[name][wording].split())
+    for name, breaks in (("MIT", ("The above", "THE SOFTWARE IS")), ("Apache-2.0", ("You may obtain", "http", "Unless")), ("GPL-3.0", ("This program is distributed",))):
+        notice = " ".join(licenses.TEMPLATES[name][-1].split())
         for start in breaks:
             notice = notice.replace(start, "\n\n" + start)
         found = licenses.licenses_in(f"{prose(1)}\n\n{notice}\n\n{prose(2)}", known)
@@ -313,3 +332,20 @@ def test_dropping_near_duplicates_keeps_other_texts_of_an_id(spark):
     kept = simhash.drop_near_duplicates(table(spark, rows))
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, a), (3, a), (5, b), (5, b)])
     assert kept.columns == table(spark, rows).columns
+
+
+def test_licenses_of_one_family_are_told_apart():
+    known = licenses.Templates(licenses.TEMPLATES)
+    for name, wordings in licenses.TEMPLATES.items():
+        for wording in wordings:
+            for text in (wording, f"{prose(1)} {wording} {prose(2)}"):
+                assert {f["license"] for f in licenses.licenses_in(text, known)} == {name}, text
+    others = {
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": {"CC-BY-ND-4.0"},
+        "Licensed under the GNU Lesser General Public License, version 2.1.": {"LGPL-2.1"},
+        "Licensed under CC BY 1.0.": set(),
+        "Not licensed under the MIT License.": set(),
+        "It was never released under the MIT License, but is licensed under the ISC License.": {"ISC"},
+        "Not all rights reserved.": set(),
+    }
+    assert {t: {f["license"] for f in licenses.licenses_in(t, known)} for t in others} == others
