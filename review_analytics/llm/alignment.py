@@ -19,7 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -104,16 +104,10 @@ class Aligner:
         a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
             return None
-        groups = []
-        i = j = a_end = b_end = a_from = b_from = 0
-        while i < len(a) or j < len(b):
-            if a_end <= b_end:
-                a_end += len(a_parts[i])
-                i += 1
-            else:
-                b_end += len(b_parts[j])
-                j += 1
-            if a_end == b_end:
+        b_ends = {end: j for j, end in enumerate(accumulate(map(len, b_parts)), 1)}
+        groups, a_from, b_from = [], 0, 0
+        for i, end in enumerate(accumulate(map(len, a_parts)), 1):
+            if j := b_ends.get(end):
                 groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
                 a_from, b_from = i, j
         return Unit(len(a), len(b), ";".join(groups))
