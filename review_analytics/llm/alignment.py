@@ -43,6 +43,10 @@ HELD_PAIRS = 1 << 18
 FAN_IN = 16
 #: Memory for the units that a worker remembers, about.
 HELD_BYTES = 64 << 20
+#: Units encoded in one call; the libraries' results take much more memory than the ids that are kept.
+ENCODED_UNITS = 1 << 11
+#: Bytes of text aligned at once, and of groups read at once.
+BLOCK_BYTES = 1 << 19
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -123,8 +127,11 @@ class Aligner:
         if self.held > HELD_BYTES and 2 * len(new) > len(units):
             self.known, self.held, new = {}, 0, list(units)
         found = {u: self.known[u] for u in units if u in self.known}
-        a = self.a.encode_batch_fast([f" {u}" for u in new], add_special_tokens=False)
-        learnt = {u: self._align(u, ids.ids, b) for u, ids, b in zip(new, a, self.b.encode(new, num_threads=1))}
+        learnt = {}
+        for i in range(0, len(new), ENCODED_UNITS):
+            part = new[i : i + ENCODED_UNITS]
+            a = self.a.encode_batch_fast([f" {u}" for u in part], add_special_tokens=False)
+            learnt |= {u: self._align(u, ids.ids, b) for u, ids, b in zip(part, a, self.b.encode(part, num_threads=1))}
         if self.held <= HELD_BYTES:
             self.known |= learnt
             self.held += sum(250 + 10 * len(u) for u in new)
@@ -141,7 +148,7 @@ def token_groups(texts: DataFrame, files: tuple[str, str]) -> DataFrame:
     """``id, n_a, n_b, groups`` of every text; zeros and no groups for those that the tokens don't spell."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", BLOCK_BYTES):
             texts = [_CUT.split(t) if t else [] for t in batch["text"].to_pylist()]
             known = _aligner(*files).alignments(set(chain.from_iterable(texts)))
             rows = []
@@ -183,7 +190,7 @@ def partial_counts(aligned: DataFrame) -> DataFrame:
             held.clear()
             return pa.RecordBatch.from_arrays(columns, ["pair", "n"])
 
-        for batch in slices(batches, "groups"):
+        for batch in slices(batches, "groups", BLOCK_BYTES):
             for group, times in Counter(chain.from_iterable(_groups(batch))).items():
                 held[_linked(group)] += times
             if len(held) >= HELD_PAIRS:
@@ -299,7 +306,7 @@ def align_documents(docs: DataFrame, a_file: str, b_file: str, id_col: str = "do
     names = ["n_groups", "n_links", "n_best", "count_sum"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "groups"):
+        for batch in slices(batches, "groups", BLOCK_BYTES):
             texts = _groups(batch)
             place = {g: i for i, g in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
             pairs = np.array(list(map(_linked, place)), dtype=np.int64)
