@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from review_analytics.operators import graph, history, keys, quality, sketches
 from review_analytics.plans import city_questions as cq
-from review_analytics.plans import ingest, learning
+from review_analytics.plans import competitors, erasure, ingest, keywords, learning
 from review_analytics.plans import review_stats as rs
 from review_analytics.sources import archives as arc
 from review_analytics.sources import files
@@ -189,6 +189,21 @@ def stated_ratings_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reviewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first reviews, the share of its reviewers who write in each later month."""
+    return rs.reviewer_retention(_t(spark, tables_dir, "reviews"))
+
+
+def business_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each business's reviews apart from all others."""
+    return keywords.business_keywords(_t(spark, tables_dir, "reviews"))
+
+
+def nearest_competitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every open business, the nearest other one that shares a category."""
+    return competitors.nearest_competitor(_t(spark, tables_dir, "businesses"))
+
+
 def business_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each business and the span of deliveries in which it held."""
     versions = history.version_spans(_t(spark, tables_dir, "businesses"), BUSINESS.key)
@@ -259,6 +274,15 @@ def store_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return migration.migrate(spark, migration.Store(files.join(root, ingest.NAMESPACE)), migration.Store(files.join(root, "orc"), "orc"))
 
 
+def user_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed tables into a keyed store and write it anew without the ten busiest reviewers."""
+    root = new_run_dir(spark, "user_erasure")
+    ingest.load_keyed_store(_landed_by_logical_name(spark, tables_dir), root)
+    store = migration.Store(files.join(root, ingest.NAMESPACE))
+    users = erasure.busiest_users(store.read(spark, "review"))
+    return erasure.erase_users(spark, store, migration.Store(files.join(root, "erased")), users)
+
+
 # JSON-lines store.
 
 

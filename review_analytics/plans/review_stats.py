@@ -10,7 +10,7 @@ by row, and the joins only see one row per business or user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from review_analytics.functions.columns import as_set, month_of
@@ -211,8 +211,27 @@ def city_star_histogram(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over views named after the landed tables; tests run it on
-# DuckDB and compare. Each ``k*`` view keeps the row with the largest seq per key.
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """``cohort, months_later, nr_users, share``: who still writes reviews months after the first one.
+
+    A cohort are the users whose earliest review is dated in the same month.
+    A user's months are gathered in one list, no longer than the calendar, so
+    a user with very many reviews is reduced before the shuffle.
+    """
+    dated = latest_per_key(reviews.select("review_id", "user_id", "date", "seq"), ["review_id"])
+    months = F.collect_set(month_of("date"))
+    users = dated.groupBy("user_id").agg(months.alias("months")).withColumn("cohort", F.array_min("months"))
+
+    def number(month: str) -> Column:
+        return 12 * F.substring(month, 1, 4).cast("int") + F.substring(month, 6, 2).cast("int")
+
+    active = users.select("cohort", F.explode("months").alias("month"))
+    active = active.groupBy("cohort", (number("month") - number("cohort")).alias("months_later")).agg(
+        F.count(F.lit(1)).alias("nr_users")
+    )
+    # One row a month and cohort: everybody is there in month 0.
+    size = F.max("nr_users").over(Window.partitionBy("cohort"))
+    return active.withColumn("share", F.col("nr_users") / size)
 
 
 def city_guide(businesses: DataFrame, reviews: DataFrame, min_ratings: int = 5, k: int = 10) -> DataFrame:
@@ -253,6 +272,10 @@ def stated_ratings_audit(businesses: DataFrame, reviewers: DataFrame, reviews: D
     return audit("business", b, "business_id", "stars").union(audit("user", u, "user_id", "average_stars"))
 
 
+# Reference SQL over views named after the landed tables; tests run it on
+# DuckDB and compare. Each ``k*`` view keeps the row with the largest seq per key.
+
+
 def _keyed_view(table: str, key: str) -> str:
     return (
         f"SELECT * FROM {table} "
@@ -379,3 +402,12 @@ UNION ALL
 SELECT 'user', u.user_id, u.review_count, count(r.review_id), u.average_stars, avg(r.stars)
 FROM ku u LEFT JOIN kr r USING (user_id) GROUP BY ALL
 """
+
+REVIEWER_RETENTION_SQL = KEYED_VIEWS_SQL + """
+, months AS (SELECT DISTINCT user_id, substr(date, 1, 7) AS month FROM kr),
+firsts AS (SELECT user_id, min(month) AS cohort FROM months GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS n FROM firsts GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', CAST(cohort || '-01' AS DATE), CAST(month || '-01' AS DATE)) AS INTEGER) AS months_later,
+  count(*) AS nr_users, count(*) / any_value(n) AS share
+FROM months JOIN firsts USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, month
+"""

@@ -2,6 +2,7 @@ import pytest
 
 from review_analytics import jobs
 from review_analytics.operators import history
+from review_analytics.plans import competitors, keywords
 from review_analytics.plans import review_stats as rs
 from tests.conftest import SCALES, tables_dir
 from tests.oracle import assert_same
@@ -23,6 +24,9 @@ CASES = [
     (jobs.city_guide, rs.CITY_GUIDE_SQL, False),
     (jobs.stated_ratings_audit, rs.STATED_RATINGS_AUDIT_SQL, False),
     (jobs.business_history, history.BUSINESS_HISTORY_SQL, False),
+    (jobs.reviewer_retention, rs.REVIEWER_RETENTION_SQL, False),
+    (jobs.business_keywords, keywords.BUSINESS_KEYWORDS_SQL, False),
+    (jobs.nearest_competitor, competitors.NEAREST_COMPETITOR_SQL, False),
 ]
 
 
