@@ -533,15 +533,13 @@ def friend_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_stars_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train a text model of review stars and score every kept review."""
-    return learning.review_stars_from_text(_t(spark, tables_dir, "reviews"))
+    """Train a text model of the rated reviews' stars and score every kept one."""
+    return learning.review_stars_from_text(_t(spark, tables_dir, "rated_reviews"))
 
 
 def rating_matrix_factorization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit user and business factors to stars and predict held-out pairs."""
-    return learning.rating_matrix_factorization(
-        _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "businesses"), _t(spark, tables_dir, "reviewers")
-    )
+    return learning.rating_matrix_factorization(_t(spark, tables_dir, "rated_reviews"))
 
 
 # Streaming: each job streams the landed table (every file named like it in

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, Window
@@ -114,34 +114,32 @@ def dense_ids(values: DataFrame, column: str, id_column: str) -> DataFrame:
 
 def rating_matrix_factorization(
     reviews: DataFrame,
-    businesses: DataFrame,
-    reviewers: DataFrame,
+    businesses: DataFrame | None = None,
+    reviewers: DataFrame | None = None,
     rank: int = 8,
     max_iter: int = 10,
-    reg_param: float = 1.0,
+    reg_params: tuple[float, ...] = (0.1, 1.0, 10.0),
     bias_shrinkage: float = 25.0,
 ) -> DataFrame:
     """``user_id, business_id, stars, prediction``: predicted stars for held-out user-business pairs.
 
-    Kept reviews of known users and businesses with a star value are the
-    ratings (a user's several reviews of one business are averaged). A fifth
+    Kept reviews with a star value are the ratings (a user's several reviews
+    of one business are averaged); where ``businesses`` or ``reviewers`` are
+    given, only those of listed ones. A fifth
     of the pairs, chosen by hash, is held out. The model is the global mean
     plus shrunken user and business offsets, plus ALS factors fitted to what
     the offsets leave unexplained; offsets and factors learn only from the
-    training pairs. A user or business absent from training gets no offset
-    or factor, so its prediction falls back to the rest of the model.
+    training pairs, a part of which also chooses among ``reg_params``. A user
+    or business absent from training gets no offset or factor, so its
+    prediction falls back to the rest of the model.
     """
     shared_root(reviews.sparkSession)
     kept = latest_per_key(reviews.select("review_id", "user_id", "business_id", "stars", "seq"), ["review_id"])
-    known_b = latest_per_key(businesses.select("business_id", "seq"), ["business_id"]).select("business_id")
-    known_u = latest_per_key(reviewers.select("user_id", "seq"), ["user_id"]).select("user_id")
-    ratings = (
-        kept.where(F.col("stars").isNotNull())
-        .join(known_b, "business_id", "left_semi")
-        .join(known_u, "user_id", "left_semi")
-        .groupBy("user_id", "business_id")
-        .agg(F.avg("stars").alias("stars"))
-    )
+    rated = kept.where(F.col("stars").isNotNull())
+    for known, key in ((businesses, "business_id"), (reviewers, "user_id")):
+        if known is not None:
+            rated = rated.join(known.select(key), key, "left_semi")
+    ratings = rated.groupBy("user_id", "business_id").agg(F.avg("stars").alias("stars"))
     users = dense_ids(ratings, "user_id", "user")
     items = dense_ids(ratings, "business_id", "item")
     indexed = (
@@ -163,10 +161,22 @@ def rating_matrix_factorization(
         "user", "item", (F.col("stars") - mean - F.col("bu") - F.col("bi")).alias("residual")
     )
     als = ALS(
-        rank=rank, maxIter=max_iter, regParam=reg_param, userCol="user", itemCol="item", ratingCol="residual",
-        coldStartStrategy="nan", seed=7, checkpointInterval=5,
+        rank=rank, maxIter=max_iter, userCol="user", itemCol="item", ratingCol="residual",
+        coldStartStrategy="drop", seed=7, checkpointInterval=5,
     )
-    model = als.fit(residuals)
+    if len(reg_params) > 1:
+        search = TrainValidationSplit(
+            estimator=als,
+            estimatorParamMaps=ParamGridBuilder().addGrid(als.regParam, list(reg_params)).build(),
+            evaluator=RegressionEvaluator(labelCol="residual"),
+            trainRatio=0.8,
+            seed=11,
+            parallelism=len(reg_params),
+        )
+        model = search.fit(residuals).bestModel
+    else:
+        model = als.setRegParam(reg_params[0]).fit(residuals)
+    model = model.setColdStartStrategy("nan")
     unseen = skew_join(skew_join(indexed.where(F.col("holdout")), user_bias, "user", "left"), item_bias, "item", "left")
     scored = model.transform(unseen)
     factor = F.coalesce(F.nanvl(F.col("prediction"), F.lit(0.0)), F.lit(0.0))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from review_analytics import jobs
 from review_analytics.operators import graph
+from review_analytics.plans import learning
+from review_analytics.tables import read_landed
 from tests.conftest import tables_dir
 
 
@@ -174,15 +176,13 @@ def test_star_model_learns_a_real_signal(spark):
         text = " ".join(rng.sample(filler, 4) + [words[stars]] * rng.randint(1, 3))
         rows.append((f"r{i}", stars, text, i))
     reviews = spark.createDataFrame(rows, "review_id string, stars bigint, text string, seq bigint")
-    from review_analytics.plans import learning
-
     accuracy, majority = _holdout_accuracy(learning.review_stars_from_text(reviews))
     assert accuracy > 0.95 > majority
 
 
 def test_star_model_on_reviews_is_no_worse_than_a_constant(spark):
     d = tables_dir("sf0.01")
-    scored = jobs.review_stars_from_text(spark, d)
+    scored = learning.review_stars_from_text(read_landed(spark, d, "reviews"))
     kept = duckdb.sql(f"SELECT count(DISTINCT review_id) FROM '{d}/reviews.parquet'").fetchall()[0][0]
     assert scored.count() == kept
     accuracy, majority = _holdout_accuracy(scored)
@@ -208,13 +208,11 @@ def test_matrix_factorization_learns_low_rank_ratings(spark):
         for j in rng.sample(range(60), 30):
             stars = 5 if (i % 2) == (j % 2) else 1
             reviews.append((f"r{i}-{j}", f"u{i}", f"b{j}", stars, len(reviews)))
-    from review_analytics.plans import learning
-
     predicted = learning.rating_matrix_factorization(
         spark.createDataFrame(reviews, "review_id string, user_id string, business_id string, stars bigint, seq bigint"),
         spark.createDataFrame(businesses, "business_id string, seq bigint"),
         spark.createDataFrame(users, "user_id string, seq bigint"),
-        reg_param=0.05,
+        reg_params=(0.05,),
         bias_shrinkage=5.0,
     ).toPandas()
     rmse, baseline = _rmse(predicted)
@@ -224,9 +222,20 @@ def test_matrix_factorization_learns_low_rank_ratings(spark):
 
 def test_matrix_factorization_on_reviews_is_no_worse_than_the_mean(spark):
     d = tables_dir("sf0.01")
-    predicted = jobs.rating_matrix_factorization(spark, d).toPandas()
+    tables = [read_landed(spark, d, name) for name in ("reviews", "businesses", "reviewers")]
+    predicted = learning.rating_matrix_factorization(*tables).toPandas()
     assert len(predicted) > 0
     rmse, baseline = _rmse(predicted)
     # Stars in these tables barely depend on user or business, so the bar is
     # the global mean, with a small margin for shrinkage that is not exact.
     assert rmse < baseline * 1.03
+
+
+def test_both_models_beat_the_constants_on_rated_reviews(spark):
+    d = tables_dir("sf0.01")
+    scored = jobs.review_stars_from_text(spark, d)
+    assert scored.count() == duckdb.sql(f"SELECT count(DISTINCT review_id) FROM '{d}/rated_reviews.parquet'").fetchall()[0][0]
+    accuracy, majority = _holdout_accuracy(scored)
+    assert accuracy > majority + 0.05
+    rmse, baseline = _rmse(jobs.rating_matrix_factorization(spark, d).toPandas())
+    assert rmse < 0.8 * baseline
