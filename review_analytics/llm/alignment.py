@@ -24,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +100,12 @@ class Aligner:
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
+        self.a_sizes = np.zeros(max(self.a_bytes) + 1, dtype=np.int64)
+        self.a_sizes[list(self.a_bytes)] = [len(t) for t in self.a_bytes.values()]
+        self.b_sizes = np.array([len(t) for t in self.b_bytes])
+        # Every id as text, by what follows it: another token, the group's B side, another group, or nothing.
+        self.ids = max(len(self.a_sizes), len(self.b_sizes))
+        self.written = pa.array([f"{i}{after}" for after in (",", "|", ";", "") for i in range(self.ids)])
         self.known: dict[str, Unit | None] = {}
         self.held = 0
 
@@ -116,6 +123,30 @@ class Aligner:
                 a_from, b_from = i, j
         return Unit(len(a), len(b), ";".join(groups))
 
+    def _align_all(self, units: list[str], a: list[list[int]], b: list[list[int]]) -> list[Unit | None]:
+        """``_align`` for many units at once, laid end to end; one by one if any of them isn't spelled by its tokens."""
+        spelled = [f" {u}".encode() for u in units]
+        whole, ends = b"".join(spelled), np.cumsum([len(s) for s in spelled])
+        sides = []
+        for tokens, spelling, sizes in ((a, self.a_bytes, self.a_sizes), (b, self.b_bytes, self.b_sizes)):
+            flat = list(chain.from_iterable(tokens))
+            counts = np.array([len(t) for t in tokens])
+            reached, last = np.cumsum(sizes[flat]), np.cumsum(counts) - 1
+            if not counts.all() or b"".join(map(spelling.__getitem__, flat)) != whole or (reached[last] != ends).any():
+                return list(map(self._align, units, a, b))
+            sides.append((np.array(flat), counts, reached))
+        (a_ids, a_counts, a_ends), (b_ids, b_counts, b_ends) = sides
+        shared = np.intersect1d(a_ends, b_ends)
+        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
+        b_after = np.where(shared[b_group] == b_ends, 2, 0)
+        b_after[np.cumsum(b_counts) - 1] = 3
+        after = np.concatenate([np.where(shared[a_group] == a_ends, 1, 0), b_after])
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        written = self.written.take(pa.array((after * self.ids + np.concatenate([a_ids, b_ids]))[order]))
+        bounds = np.concatenate([[0], np.cumsum(a_counts + b_counts)])
+        groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), written), "").to_pylist()
+        return list(map(Unit, a_counts.tolist(), b_counts.tolist(), groups))
+
     def alignments(self, units: set[str]) -> dict[str, Unit | None]:
         """The alignment of each unit.
 
@@ -131,7 +162,7 @@ class Aligner:
         for i in range(0, len(new), ENCODED_UNITS):
             part = new[i : i + ENCODED_UNITS]
             a = self.a.encode_batch_fast([f" {u}" for u in part], add_special_tokens=False)
-            learnt |= {u: self._align(u, ids.ids, b) for u, ids, b in zip(part, a, self.b.encode(part, num_threads=1))}
+            learnt |= zip(part, self._align_all(part, [ids.ids for ids in a], self.b.encode(part, num_threads=1)))
         if self.held <= HELD_BYTES:
             self.known |= learnt
             self.held += sum(250 + 10 * len(u) for u in new)
