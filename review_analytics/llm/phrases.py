@@ -86,7 +86,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
             tokens = Tokens(text_bytes(batch["text"]))
             place, names, hashes = _languages(batch["lang"])
             codes = tokens.codes(hashes)
-            _, first, n = np.unique(codes[:, 0] ^ mix(codes[:, 1]), return_index=True, return_counts=True)
+            # The columns are mixed differently: two words can have the same two hashes in reverse.
+            _, first, n = np.unique(mix(codes[:, 0]) ^ mix(codes[:, 1]), return_index=True, return_counts=True)
             data = tokens.data.tobytes()
             words = [data[s:e].decode() for s, e in zip(tokens.starts[first].tolist(), tokens.ends[first].tolist())]
             lang = pa.array(names, pa.string()).take(pa.array(place[tokens.text[first]]))

@@ -199,5 +199,15 @@ def test_phrases_equal_brute_force(spark, monkeypatch, budget, shard):
     assert rows == phrases_by_hand(docs, 8, 80, 50)
 
 
+def test_words_whose_hashes_swap_are_counted_apart(spark):
+    # "on" and "54" turn into each other when their bytes are flipped for the second hash.
+    docs = [("on time on time 54 days", "en")] * 9
+    got = phrases.collocations(table(spark, [(i, t, lang) for i, (t, lang) in enumerate(docs)]).coalesce(1), min_count=8)
+    rows = {(r.lang, r.rank): (r.phrase, r.a, r.l, r.r, r.n, r.score) for r in got.collect()}
+    assert rows == phrases_by_hand(docs, 8, 80, 2000)
+    counted = phrases.word_counts(table(spark, [(0, "on on 54", "en")])).collect()
+    assert {(r.word, r.n) for r in counted} == {("on", 2), ("54", 1)}
+
+
 def test_phrases_of_an_empty_table(spark):
     assert phrases.collocations(table(spark, [])).count() == 0
