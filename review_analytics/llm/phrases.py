@@ -5,7 +5,8 @@ The tree of all suffixes is too large for one machine, so it is partitioned
 by first words (Mansour et al., "ERA: Efficient Serial and Parallel Suffix Tree
 Construction for Very Long Strings", 2011): first words are packed into groups
 of about equal frequency, and a first word that exceeds the budget gets
-several groups, told apart by the next two words. Tasks build each group's
+several groups, told apart by the next two words; its pairs then get leaves of
+their own, so that each is counted in one group. Tasks build each group's
 subtree on their own; a phrase's frequency is the total of the leaves below
 its node.
 
@@ -194,6 +195,8 @@ def suffixes(texts: DataFrame, dictionary: list[str]) -> DataFrame:
 
     A leaf are two 64-bit numbers, each with two words' numbers plus one, and
     zero behind the suffix's end; ``totals`` says how often the block has it.
+    Where a first word has several groups, the leaf of a pair counts the longer
+    suffixes that start with it, too.
     """
     if len(dictionary) * SHARD_WORDS > 1 << 31:
         raise ValueError("more frequent words than 32-bit numbers can tell apart; raise min_count")
@@ -211,6 +214,9 @@ def suffixes(texts: DataFrame, dictionary: list[str]) -> DataFrame:
                 words.append(follows)
             used = (words[1] > 0).nonzero()[0]
             head, rest = ((words[i][used] << 32 | words[i + 1][used]).astype(np.uint64) for i in (0, 2))
+            pairs = ((parts[used] > 1) & (rest > 0)).nonzero()[0]
+            used, head = np.concatenate([used, used[pairs]]), np.concatenate([head, head[pairs]])
+            rest = np.concatenate([rest, np.zeros(len(pairs), np.uint64)])
             spread = mix(head ^ mix(rest >> np.uint64(32))) % parts[used].astype(np.uint64)
             group = group[used] + spread.astype(np.int64) * len(dictionary)
             (group, lang, head, rest), totals = _runs([group, place[tokens.text[used]], head, rest], np.ones(len(used), dtype=np.int64))
@@ -255,15 +261,14 @@ def phrase_counts(leaves: DataFrame, dictionary: list[str], min_count: int) -> D
         for depth in range(2, DEPTH + 1):
             # A node's total are the leaves below it.
             if depth == 2:
-                (head,), f = _runs([tree[0]], totals)
+                whole = (tree[1] == 0) | ~_has_several_groups(dictionary, tree[0])
+                (head,), f = _runs([tree[0][whole]], totals[whole])
                 rest = np.zeros(len(head), "<u8")
             else:
                 below = tree[1] if depth == 4 else tree[1] >> np.uint64(32) << np.uint64(32)
                 reach = (tree[1] >> np.uint64(32) if depth == 3 else tree[1] & np.uint64(0xFFFFFFFF)) > 0
                 (head, rest), f = _runs([tree[0][reach], below[reach]], totals[reach])
             kept = f >= min_count
-            if depth == 2:  # the pairs of a word with several groups are added up afterwards
-                kept |= _has_several_groups(dictionary, (head >> np.uint64(32)).astype(np.int64) - 1)
             halves = [x for column in (head[kept], rest[kept]) for x in (column >> np.uint64(32), column & np.uint64(0xFFFFFFFF))]
             numbers = np.column_stack(halves[:depth]).astype(np.int64) - 1
             distinct, back = np.unique(numbers, return_inverse=True)
@@ -279,12 +284,12 @@ def phrase_counts(leaves: DataFrame, dictionary: list[str], min_count: int) -> D
                 ["lang", "phrase", "size", "f"],
             )
 
-    found = leaves.groupBy("lang", "group").applyInArrow(subtree, "lang string, phrase string, size int, f bigint")
-    return found.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
+    return leaves.groupBy("lang", "group").applyInArrow(subtree, "lang string, phrase string, size int, f bigint")
 
 
-def _has_several_groups(dictionary: list[str], numbers: np.ndarray) -> np.ndarray:
-    distinct, back = np.unique(numbers, return_inverse=True)
+def _has_several_groups(dictionary: list[str], heads: np.ndarray) -> np.ndarray:
+    """Whether the first word of each leaf has several groups."""
+    distinct, back = np.unique((heads >> np.uint64(32)).astype(np.int64) - 1, return_inverse=True)
     several = [map_arrays(dictionary[i % len(dictionary)])["parts"][i // len(dictionary)] > 1 for i in distinct.tolist()]
     return np.array(several, dtype=bool)[back]
 

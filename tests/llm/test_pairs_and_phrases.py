@@ -209,5 +209,13 @@ def test_words_whose_hashes_swap_are_counted_apart(spark):
     assert {(r.word, r.n) for r in counted} == {("on", 2), ("54", 1)}
 
 
+def test_every_phrase_is_counted_in_one_group(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "GROUP_SUFFIXES", 50)
+    texts = table(spark, [(i, f"the cat w{i % 40} x{i}. the cat", "en") for i in range(200)]).select("lang", "text").repartition(3)
+    dictionary = phrases.build_dictionary(phrases.word_counts(texts).where("n >= 5"))
+    found = phrases.phrase_counts(phrases.suffixes(texts, dictionary), dictionary, 5).collect()
+    assert Counter((r.phrase, r.f) for r in found) == Counter([("the cat", 400), *((p, 5) for i in range(40) for p in (f"cat w{i}", f"the cat w{i}"))])
+
+
 def test_phrases_of_an_empty_table(spark):
     assert phrases.collocations(table(spark, [])).count() == 0
