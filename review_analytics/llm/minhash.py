@@ -7,17 +7,20 @@ J + (1 - J) / 16. Values are compared a batch at a time, and a pair is dropped
 as soon as the posterior probability that it is similar enough falls below a
 chosen one (Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing
 for Fast Similarity Search", 2012). The rest are checked on full sets.
+
+In a group of thousands of near copies nearly all pairs are links, yet a few
+tell who belongs together. So each bucket is searched breadth first: a node is
+compared with those that nothing has reached yet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_analytics.llm.shared import stored
@@ -29,10 +32,10 @@ from review_analytics.operators.joins import skew_join
 VALUES, BAND_VALUES, BANDS = 256, 5, 32
 #: Values compared before each decision, and the bits kept of each.
 BATCH_VALUES, KEPT_BITS = 64, 4
-#: Rounds in which nodes are compared with two of each bucket only.
-ROUNDS = 3
-#: Parts in a bucket that are compared with each other; fuller ones are first cut by a second band.
-FULL = 2000
+#: Nodes of a bucket that are compared in one go; fuller buckets are cut, and every two of their blocks compared.
+FULL = 8000
+#: Nodes that every executor may hold to pick their texts; more are joined with all texts by a shuffle.
+BROADCAST_NODES = 3_000_000
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 1 << 63, (VALUES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -120,129 +123,108 @@ def least_matches(similarity: float, miss: float) -> list[int]:
     return needed
 
 
-def _equal_values(batches: int) -> Column:
-    """Values in which ``a_bits`` and ``b_bits`` agree over the first batches."""
-
-    def unequal(batch: int) -> Column:
-        bits = [f"_{batch * KEPT_BITS + i}" for i in range(KEPT_BITS)]
-        differ = [F.col(f"a_bits.{x}").bitwiseXOR(F.col(f"b_bits.{x}")) for x in bits]
-        return F.bit_count(reduce(Column.bitwiseOR, differ))
-
-    return F.lit(BATCH_VALUES * batches) - reduce(Column.__add__, map(unequal, range(batches)))
-
-
-def _likely(similarity: float, miss: float) -> Column:
-    """Whether the pair ``a_n, a_bits, b_n, b_bits`` can be similar: by set sizes, then batch by batch."""
-    holds = F.least("a_n", "b_n") >= F.lit(similarity) * F.greatest("a_n", "b_n")
-    for i, needed in enumerate(least_matches(similarity, miss)):
-        holds = holds & (_equal_values(i + 1) >= needed)
-    return holds
-
-
-def _side(nodes: DataFrame, side: str, *columns: str) -> DataFrame:
-    return nodes.select(*[F.col(c).alias(side if c == "node" else f"{side}_{c}") for c in ("node", *columns)])
-
-
-def _full_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node, shingles``: the hashes of each node's shingles; ``nodes`` can repeat."""
+def _with_sets(met: DataFrame) -> DataFrame:
+    """``node, n, bits, keys, shingles``: the nodes with the hashes of their shingles instead of their text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch["node"], _lists(shingle_sets(text_bytes(batch["text"])))], ["node", "shingles"])
+            columns = [*(batch[c] for c in ("node", "n", "bits", "keys")), _lists(shingle_sets(text_bytes(batch["text"])))]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "n", "bits", "keys", "shingles"])
 
-    own = texts.join(nodes.distinct(), "node", "left_semi")
-    return stored(own.mapInArrow(scan, "node bigint, shingles array<bigint>"), "full-sets")
+    kinds = "node bigint, n bigint, bits array<bigint>, keys array<bigint>, shingles array<bigint>"
+    return met.select("node", "n", "bits", "keys", "text").mapInArrow(scan, kinds)
 
 
-def _similar(percent: int) -> Column:
-    """Whether ``a_shingles`` and ``b_shingles`` overlap by ``percent`` or more."""
-    common = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("bigint")
-    return 100 * common >= percent * (F.size("a_shingles") + F.size("b_shingles") - common)
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """``key, node, size``: the buckets of two nodes or more; of those with the same nodes, the one of the first band."""
+    keyed = nodes.select("node", F.posexplode("keys").alias("band", "key"))
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(skew_join(keyed, shared, "key").select("key", "band", "node", "size"), "buckets")
+    digests = [F.bit_xor(F.xxhash64("node", F.lit(salt))).alias(f"digest_{salt}") for salt in (1, 2)]
+    alike = members.groupBy("key", "band", "size").agg(*digests).groupBy("size", "digest_1", "digest_2")
+    return skew_join(members.select("key", "node", "size"), alike.agg(F.min_by("key", "band").alias("key")).select("key"), "key")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: the pairs whose full sets overlap by ``percent`` or more."""
-    pairs = stored(pairs.select("a", "b"), "compared-pairs")
-    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), texts)
-    both = skew_join(skew_join(pairs, _side(full, "a", "shingles"), "a"), _side(full, "b", "shingles"), "b")
-    return stored(both.where(_similar(percent)).select("a", "b"), "links")
+def _groups(batches: Iterator[pa.RecordBatch], *by: str) -> Iterator[pa.RecordBatch]:
+    """The sorted rows in one batch for each value of the columns."""
+    rest = None
+    for batch in batches:
+        rows = pa.concat_batches([rest, batch]) if rest else batch
+        if rows.num_rows:
+            new = np.logical_or.reduce([np.diff(rows[c].to_numpy()) != 0 for c in by])
+            starts = [0, *(np.flatnonzero(new) + 1).tolist()]
+            for start, end in zip(starts, starts[1:]):
+                yield rows.slice(start, end - start)
+            rest = rows.slice(starts[-1])
+    if rest:
+        yield rest
 
 
-def _open(members: DataFrame) -> DataFrame:
-    """``key, node, part, parts``: the members of buckets that hold several parts, with their number."""
-    distinct = members.select("key", "part").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    return stored(skew_join(members.select("key", "node", "part"), distinct, "key"), "open-buckets")
+def _matrix(column: pa.ListArray) -> np.ndarray:
+    return column.flatten().to_numpy().view("<u8").reshape(len(column), -1)
 
 
-def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
-    """``node, part`` with each part renamed to the smallest that it is linked with, three links away at most.
+def bucket_links(bucket: pa.RecordBatch, percent: int, needed: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Places of linked rows that connect all rows of the bucket that links connect.
 
-    A node stays connected with the one that its part is named for. Parts
-    that belong together can still have two names.
-    """
-    a, b = _side(parts, "a", "part"), _side(parts, "b", "part")
-    pairs = skew_join(skew_join(links, a, "a"), b, "b")
-    ends = F.struct(F.greatest("a_part", "b_part").alias("part"), F.least("a_part", "b_part").alias("next"))
-    names = stored(pairs.select(ends.alias("x")).select("x.*").where("part > next").groupBy("part").agg(F.min("next").alias("next")), "joined-parts")
-    then = names.select(F.col("part").alias("next"), F.col("next").alias("then"))
-    for _ in range(2):
-        names = names.join(then, "next", "left").select("part", F.coalesce("then", "next").alias("next"))
-    return stored(skew_join(parts, names, "part", "left").select("node", F.coalesce("next", "part").alias("part")), "parts")
-
-
-def _nearest(members: DataFrame, met: DataFrame, likely: Column, turn: int) -> DataFrame:
-    """``a, b``: for every node the likeliest match of another part, among two nodes of each of its buckets."""
-    order = F.struct(F.xxhash64("node", F.lit(turn)), "node", "part")
-    two = members.groupBy("key").agg(F.array(F.min(order), F.max(order)).alias("two"))
-    chosen = skew_join(members, two, "key").select("node", "part", F.explode("two").alias("other"))
-    pairs = chosen.where("part != other.part").select(F.col("node").alias("a"), F.col("other.node").alias("b")).distinct()
-    pairs = skew_join(skew_join(pairs, _side(met, "a", "n", "bits"), "a"), _side(met, "b", "n", "bits"), "b").where(likely)
-    return pairs.groupBy("a").agg(F.max_by("b", F.struct(_equal_values(VALUES // BATCH_VALUES), "b")).alias("b"))
-
-
-def _across(members: DataFrame, met: DataFrame, texts: DataFrame, likely: Column, percent: int) -> DataFrame:
-    """``a, b``: all links between different parts of a bucket.
-
-    Full sets are compared where the nodes meet, so that no pair is written
-    that isn't a link; a pair is compared in the first bucket that it shares.
+    Two rows that also share an earlier band are left to that band's bucket.
     """
-    full = members.where(F.col("parts") > FULL)
-    other = skew_join(full, met.select("node", F.explode("keys").alias("other")), "node").where("key != other")
-    finer = _open(other.select(F.xxhash64("key", "other").alias("key"), "node", "part"))
-    buckets = members.where(F.col("parts") <= FULL).union(finer)
-    sides = skew_join(skew_join(buckets, met, "node"), _full_sets(buckets.select("node"), texts), "node")
-    sides = sides.withColumn("earlier", F.slice("keys", 1, F.greatest(F.array_position("keys", F.col("key")) - 1, F.lit(0)).cast("int")))
-    a, b = (_side(sides, side, "key", "part", "n", "bits", "earlier", "shingles") for side in "ab")
-    meeting = (F.col("a_key") == F.col("b_key")) & (F.col("a_part") < F.col("b_part"))
-    first = ~F.arrays_overlap("a_earlier", "b_earlier")
-    return stored(a.join(b, meeting & likely & first & _similar(percent)).select("a", "b"), "links")
+    n, bits, keys = bucket["n"].to_numpy(), _matrix(bucket["bits"]), _matrix(bucket["keys"])
+    keys = keys[:, : int(np.argmax(keys[0] == bucket["key"][:1].to_numpy().view("<u8")))]
+    distinct, shingles = np.unique(bucket["shingles"].flatten().to_numpy(), return_inverse=True)
+    starts, own = np.cumsum(n) - n, np.zeros(len(distinct), dtype=bool)
+    left, reached, links = np.arange(len(n)), [], []
+    while len(left):
+        if not reached:
+            reached, left = [left[0]], left[1:]
+        i = reached.pop()
+        near = left[100 * np.minimum(n[left], n[i]) >= percent * np.maximum(n[left], n[i])]
+        near = near[~(keys[near] == keys[i]).any(axis=1)]
+        equal = np.zeros(len(near), dtype=np.int64)
+        for batch, least in enumerate(needed):
+            part = slice(batch * KEPT_BITS, (batch + 1) * KEPT_BITS)
+            equal += BATCH_VALUES - np.bitwise_count(np.bitwise_or.reduce(bits[near, part] ^ bits[i, part], axis=1))
+            near, equal = near[equal >= least], equal[equal >= least]
+        if not len(near):
+            continue
+        mine = shingles[starts[i] : starts[i] + n[i]]
+        own[mine] = True
+        before = np.cumsum(n[near]) - n[near]
+        places = np.repeat(starts[near] - before, n[near]) + np.arange(n[near].sum())
+        common = np.add.reduceat(own[shingles[places]], before, dtype=np.int64)
+        own[mine] = False
+        found = near[100 * common >= percent * (n[near] + n[i] - common)]
+        links.append((np.full(len(found), i), found))
+        reached.extend(found.tolist())
+        left = np.setdiff1d(left, found, assume_unique=True)
+    a, b = zip(*links) if links else ([np.zeros(0, np.int64)],) * 2
+    return np.concatenate(a), np.concatenate(b)
 
 
 def _link_nodes(nodes: DataFrame, texts: DataFrame, percent: int, miss: float) -> DataFrame:
-    """``node, part``: the smallest node that each one is linked with, directly or through others.
-
-    In a group of thousands of near copies nearly all pairs are links, yet a
-    few tell who belongs together. So for some rounds each node is compared
-    with two nodes of each of its buckets, and only its likeliest match is
-    checked. Then all pairs between the parts that this leaves are compared.
-    Buckets with more than ``FULL`` parts are first cut by their nodes' other
-    bands, in which a similar pair meets again.
-    """
-    likely = _likely(percent / 100, miss)
-    keyed = nodes.select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    members = stored(skew_join(keyed, shared, "key").select("key", "node", F.col("node").alias("part"), "parts"), "buckets")
-    bits = F.struct(*[F.get("bits", F.lit(i)).alias(f"_{i}") for i in range(VALUES // BATCH_VALUES * KEPT_BITS)])
-    met = nodes.join(members.select("node").distinct(), "node", "left_semi").withColumn("bits", bits)
-    met = stored(met, "nodes-in-buckets")
-
-    parts, links = met.select("node", F.col("node").alias("part")), []
-    for turn in range(ROUNDS):
-        links.append(_confirmed(_nearest(members, met, likely, turn), texts, percent))
-        parts = _joined(parts, links[-1])
-        members = _open(skew_join(members.select("key", "node"), parts, "node"))
-    links.append(_across(members, met, texts, likely, percent))
-    linked = connected_components(met.select("node"), reduce(DataFrame.union, links).toDF("src", "dst"), "node")
+    """``node, part``: the smallest node that each one is linked with, directly or through others."""
+    needed = least_matches(percent / 100, miss)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in _groups(batches, "key", "cell"):
+            a, b = bucket_links(bucket, percent, needed)
+            if len(a):
+                yield pa.RecordBatch.from_arrays([bucket["node"].take(pa.array(x)) for x in (a, b)], ["src", "dst"])
+
+    members = stored(_buckets(nodes), "compared-buckets")
+    met = stored(members.select("node").distinct(), "nodes-in-buckets")
+    picked = F.broadcast(met) if met.count() <= BROADCAST_NODES else met
+    sets = stored(_with_sets(texts.join(picked, "node", "left_semi")), "full-sets")
+    # Every two blocks of a bucket share a cell; a bucket of one block is one cell.
+    blocks = F.ceil(F.col("size") / FULL)
+    dealt = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("blocks") - 2, F.lit(0)))).alias("other")
+    cells = dealt.select("key", "node", "block", "blocks", other)
+    other = F.col("other") + F.when((F.col("other") >= F.col("block")) & (F.col("blocks") > 1), 1).otherwise(0)
+    cell = F.least("block", other) * F.col("blocks") + F.greatest("block", other)
+    sides = skew_join(cells.select("key", "node", cell.alias("cell")), sets, "node")
+    links = sides.repartition("key", "cell").sortWithinPartitions("key", "cell").mapInArrow(scan, "src bigint, dst bigint")
+    linked = connected_components(met, stored(links, "links"), "node")
     linked = linked.select("node", F.col("component").alias("part"))
     return nodes.select("node").join(linked, "node", "left").select("node", F.coalesce("part", "node").alias("part"))
 
@@ -269,8 +251,8 @@ def near_duplicates(
     distinct = marked.where("n > 0").groupBy("set_id").agg(F.min("row").alias("node"), F.min("id").alias("smallest"))
     distinct = stored(distinct, "shingle-sets")
     firsts = marked.withColumnRenamed("row", "node")
-    nodes = stored(firsts.select("node", "n", "bits", "keys").join(distinct.select("node"), "node", "left_semi"), "nodes")
-    linked = _link_nodes(nodes, firsts.select("node", "text"), percent, miss)
+    nodes = stored(firsts.select("node", "keys").join(distinct.select("node"), "node", "left_semi"), "nodes")
+    linked = _link_nodes(nodes, firsts, percent, miss)
     grouped = skew_join(linked, distinct, "node")
     named = grouped.groupBy("part").agg(F.min("smallest").alias("component_id"))
     by_set = skew_join(grouped, named, "part").select("set_id", "component_id")

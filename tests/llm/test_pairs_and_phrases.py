@@ -82,6 +82,18 @@ def test_similar_documents_with_repeated_and_null_ids(spark):
     assert minhash.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_a_bucket_needs_few_links_to_connect_its_copies(spark):
+    r = random.Random(8)
+    base = prose(r, 200)
+    texts = [" ".join([*base[:i], f"x{i}", *base[i + 1 :]]) for i in range(150)]
+    docs = table(spark, [(i, t, None) for i, t in enumerate(texts)])
+    same_groups(minhash.near_duplicates(docs).collect(), texts)
+    nodes = minhash.signatures(docs, "doc_id", "text").withColumnRenamed("id", "node")
+    (bucket,) = minhash._with_sets(nodes.coalesce(1)).withColumn("key", minhash.F.lit(0).cast("bigint")).toArrow().combine_chunks().to_batches()
+    a, b = minhash.bucket_links(bucket, 80, minhash.least_matches(0.8, 1e-4))
+    assert len(a) == len(b) == len(texts) - 1 and len(set(b.tolist())) == len(b)
+
+
 def test_least_matches_rise_with_the_similarity():
     loose, strict = minhash.least_matches(0.5, 1e-6), minhash.least_matches(0.8, 1e-6)
     assert all(a < b for a, b in zip(loose, strict)) and strict[-1] < 0.9 * minhash.VALUES
