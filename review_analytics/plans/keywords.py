@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_analytics.operators.joins import skew_join
-from review_analytics.operators.keys import latest_rows
+from review_analytics.operators.keys import BROADCAST_KEYS, latest_rows
 from review_analytics.operators.topk import top_k_per_group
-from review_analytics.workdir import shared_root
+from review_analytics.workdir import new_run_dir
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 #: Stands for a review itself among its words, so that one count gives both.
@@ -36,6 +36,19 @@ def log_likelihood(both: Column, first: Column, second: Column, total: Column) -
     )
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet, which stores repeated names once a file, and read back."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _with_totals(counts: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    if totals.count() <= BROADCAST_KEYS:
+        return counts.join(F.broadcast(totals), key)
+    return skew_join(counts, totals, key)
+
+
 def business_keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
     """``business_id, rank, word, nr_reviews, score``: each business's ``k`` most telling words.
 
@@ -45,17 +58,18 @@ def business_keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
     so a lone business has none.
 
     Reviews are reduced to counts of business and word before anything is
-    joined, and those counts are stored once.
+    joined, and those counts are stored once. The totals of words and
+    businesses are joined without moving the counts while there are
+    ``BROADCAST_KEYS`` of them at most.
     """
-    shared_root(reviews.sparkSession)
     kept = latest_rows(reviews.select("review_id", "business_id", "text", "seq"), ["review_id"])
     words = kept.select("business_id", F.explode(F.array_append(words_of(F.col("text")), _REVIEW)).alias("word"))
-    counts = words.groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("nr_reviews")).checkpoint()
+    counts = _kept(words.groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("nr_reviews")), "word-counts")
 
     sizes = counts.where(F.col("word") == _REVIEW).select("business_id", F.col("nr_reviews").alias("of_business"))
     total = F.lit(sizes.agg(F.sum("of_business")).first()[0] or 0).cast("bigint")
     with_word = counts.where(F.col("word") != _REVIEW).groupBy("word").agg(F.sum("nr_reviews").alias("of_word"))
-    joined = skew_join(skew_join(counts, with_word, "word"), sizes, "business_id")
+    joined = _with_totals(_with_totals(counts, _kept(with_word, "word-totals"), "word"), _kept(sizes, "business-totals"), "business_id")
 
     # Products of two counts can pass 64 bits.
     both, here, word, all_reviews = (
@@ -63,7 +77,8 @@ def business_keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
     )
     score = F.round(log_likelihood(F.col("nr_reviews"), F.col("of_business"), F.col("of_word"), total), 6)
     telling = joined.where(both * all_reviews > here * word).select("business_id", "word", "nr_reviews", score.alias("score"))
-    ranked = top_k_per_group(telling, ["business_id"], [F.desc("score"), F.asc("word")], k, spread_by=["word"])
+    # In one bucket, every task hands on no more than its own first k words of a business.
+    ranked = top_k_per_group(telling, ["business_id"], [F.desc("score"), F.asc("word")], k, spread_by=["word"], buckets=1)
     return ranked.select("business_id", "rank", "word", "nr_reviews", "score")
 
 

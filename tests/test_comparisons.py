@@ -67,3 +67,17 @@ def test_keywords_of_small_tables(spark):
     # Two of two reviews here have the word and none of the two others: 2 * 4 * ln 2.
     found = words([("a", "ÉCLAIR, éclair!"), ("a", "éclair the"), ("b", "the"), ("b", None)])
     assert found[("a", 1)] == ("éclair", 2, 5.545177) and ("a", 2) not in found and ("b", 1) not in found
+
+
+def test_keyword_counts_stay_where_they_are_to_meet_their_totals(spark, monkeypatch):
+    rows = [(f"r{i}", f"b{i % 3}", f"good place{i % 3} w{i % 5}", i) for i in range(60)]
+    reviews = spark.createDataFrame(rows, "review_id string, business_id string, text string, seq bigint")
+
+    def found():
+        result = keywords.business_keywords(reviews)
+        return "SortMergeJoin" in result._jdf.queryExecution().executedPlan().toString(), sorted(result.collect())
+
+    moved, expected = found()
+    assert not moved and {(r.business_id, r.word) for r in expected if r.rank == 1} == {(f"b{i}", f"place{i}") for i in range(3)}
+    monkeypatch.setattr(keywords, "BROADCAST_KEYS", -1)
+    assert found()[1] == expected
