@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_analytics.llm import decontaminate, line_dedup, mixing, quality, simhash
-from review_analytics.llm.shared import stored
+from review_analytics.workdir import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,9 +32,8 @@ from tokenizers import Tokenizer
 
 from review_analytics.llm.arrays import map_arrays, save_arrays
 from review_analytics.llm.line_dedup import look_up, perfect_hash
-from review_analytics.llm.shared import stored
 from review_analytics.llm.text import mix, slices, sums_by_text
-from review_analytics.workdir import new_run_dir
+from review_analytics.workdir import new_run_dir, stored
 
 #: Distinct pairs in one shard of the index, about; 16 bytes each.
 SHARD_PAIRS = 1 << 20

@@ -27,9 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_analytics.llm.arrays import map_arrays, save_arrays
-from review_analytics.llm.shared import stored
 from review_analytics.llm.text import Words, mix, slices, sums_by_text, text_bytes
-from review_analytics.workdir import new_run_dir
+from review_analytics.workdir import new_run_dir, stored
 
 END, START = np.uint64(0x5E1D), np.uint64(0x57A7)
 #: Words of the corpus for each shard of the model, about.

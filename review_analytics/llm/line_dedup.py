@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_analytics.llm.arrays import map_arrays, save_arrays
-from review_analytics.llm.shared import stored
 from review_analytics.llm.text import mix, slices, text_bytes
-from review_analytics.workdir import new_run_dir
+from review_analytics.workdir import new_run_dir, stored
 
 #: Lines in one shard of the index, about; 13 bytes each.
 SHARD_LINES = 1 << 20

@@ -23,10 +23,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from review_analytics.llm.shared import stored
 from review_analytics.llm.text import Words, mix, slices, text_bytes
 from review_analytics.operators.graph import connected_components
 from review_analytics.operators.joins import skew_join
+from review_analytics.workdir import stored
 
 #: MinHash values of a set, and how many of them form a band.
 VALUES, BAND_VALUES, BANDS = 256, 5, 32

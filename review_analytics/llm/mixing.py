@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from review_analytics.llm.shared import stored
+from review_analytics.workdir import stored
 
 #: Languages of the mix and their weights; toxic text and text of low quality have none.
 WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}

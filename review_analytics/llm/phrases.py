@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 
 from review_analytics.llm.arrays import map_arrays, save_arrays
 from review_analytics.llm.line_dedup import look_up, perfect_hash
-from review_analytics.llm.shared import stored
 from review_analytics.llm.text import LOWER, mix, slices, span_hashes, text_bytes
 from review_analytics.operators.joins import skew_join
 from review_analytics.operators.topk import top_k_per_group
-from review_analytics.workdir import new_run_dir
+from review_analytics.workdir import new_run_dir, stored
 
 #: Words in the longest phrase.
 DEPTH = 4

@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from review_analytics.llm.shared import stored
 from review_analytics.llm.text import SPACE, Words, mix, slices, span_hashes, sums_by_text, text_bytes
 from review_analytics.operators.joins import skew_join
+from review_analytics.workdir import stored
 
 SYMBOL = np.zeros(256, dtype=bool)
 SYMBOL[list(b"#*$%&|<>")] = True

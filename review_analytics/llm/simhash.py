@@ -21,10 +21,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from review_analytics.llm.shared import stored
 from review_analytics.llm.text import slices, text_bytes
 from review_analytics.operators.graph import connected_components
 from review_analytics.operators.joins import skew_join
+from review_analytics.workdir import stored
 
 SEGMENTS = 8
 SEGMENT_BITS = 8

@@ -3,8 +3,8 @@
 Both algorithms keep one row per node or edge; each round is a join and a
 grouped reduction (``min`` or ``sum``), combined map-side, so a user with a
 friend list far longer than anyone else's is reduced inside each task. The
-round's table (edges for components, ranks for PageRank) is checkpointed to
-the shared checkpoint folder, which cuts the lineage and lets a lost
+round's table (edges for components, ranks for PageRank) is written to the
+shared checkpoint folder, which cuts the lineage and lets a lost
 executor's work be read back instead of recomputed from the first round.
 The driver only sees one number per round, to decide whether to go on.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_analytics.operators.joins import skew_join
-from review_analytics.workdir import shared_root
+from review_analytics.workdir import shared_root, stored
 
 
 def friend_edges(users: DataFrame, node: str = "user_id", friends: str = "friends") -> DataFrame:
@@ -30,34 +30,29 @@ def friend_edges(users: DataFrame, node: str = "user_id", friends: str = "friend
     )
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    """Undirected edges as ``src, dst`` in both directions, without repeats or self-loops."""
-    flipped = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return pairs.unionByName(flipped).where(F.col("src") != F.col("dst")).distinct()
+def _ends(edges: DataFrame) -> DataFrame:
+    """``id, other``: each edge as seen from both of its nodes."""
+    both = F.array(F.struct(F.col("high").alias("id"), F.col("low").alias("other")), F.struct(F.col("low").alias("id"), F.col("high").alias("other")))
+    return edges.select(F.inline(both))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the smallest id of the node's neighbourhood."""
-    smallest = edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m"))
-    pairs = skew_join(edges.where(F.col("dst") > F.col("src")), smallest, "src").select(
-        F.col("dst").alias("src"), F.col("m").alias("dst")
-    )
-    return _both_ways(pairs)
+    smallest = _ends(edges).groupBy(F.col("id").alias("low")).agg(F.least("id", F.min("other")).alias("least"))
+    return skew_join(edges, smallest, "low").select("high", F.col("least").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
-    smaller = edges.where(F.col("dst") < F.col("src"))
-    smallest = smaller.groupBy("src").agg(F.min("dst").alias("m"))
-    neighbours = skew_join(smaller, smallest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    centre = smallest.select("src", F.col("m").alias("dst"))
-    return _both_ways(neighbours.unionByName(centre))
+    smallest = edges.groupBy("high").agg(F.min("low").alias("least"))
+    pairs = F.array(*[F.struct(F.col(c).alias("high"), F.col("least").alias("low")) for c in ("high", "low")])
+    return skew_join(edges, smallest, "high").select(F.inline(pairs)).where("high > low").distinct()
 
 
-def _digest(edges: DataFrame) -> tuple:
-    """Number of edges and two sums of their hashes, equal for equal sets of edges."""
-    hashes = [F.sum(F.xxhash64("src", "dst", F.lit(salt)).cast("decimal(20,0)")) for salt in (1, 2)]
-    return tuple(edges.agg(F.count(F.lit(1)), *hashes).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other one, so that each component is a star around its smallest id."""
+    nodes = _ends(edges).groupBy("id").agg(F.min("other").alias("least"), F.max("other").alias("most"))
+    return nodes.where("least < id AND least < most").isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "user_id") -> DataFrame:
@@ -67,18 +62,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "user_i
     rounds (Kiveris et al., "Connected Components in MapReduce and Beyond",
     2014) rewire the edges until every component is a star around its
     smallest id; that takes O(log^2 n) rounds even for long chains. Each
-    round is a grouped ``min`` (combined map-side) and a join, and the edge
-    table is checkpointed after each round. It stops when a round leaves the
-    edges unchanged; a node's component is then the smallest of itself and
-    its neighbours.
+    edge is kept once, from its larger node to its smaller one. A star is a
+    grouped ``min`` (combined map-side) and a join, and the edge table is
+    written after each round, which keeps every round's plan small.
     """
-    shared_root(nodes.sparkSession)
-    current = _both_ways(edges.select("src", "dst")).checkpoint()
-    before = None
-    while (now := _digest(current)) != before:
-        before = now
-        current = _small_star(_large_star(current)).checkpoint()
-    centre = current.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("nearest"))
+    ordered = edges.where("src != dst").select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    current = stored(ordered.distinct(), "edges")
+    while not _are_stars(current):
+        current = stored(_small_star(_large_star(current)), "edges")
+    centre = current.select(F.col("high").alias("id"), F.col("low").alias("nearest"))
     labels = (
         nodes.select(F.col(node).alias("id"))
         .join(centre, "id", "left")

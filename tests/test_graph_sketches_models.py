@@ -69,6 +69,15 @@ def test_components_of_a_long_chain(spark):
     assert {r["size"] for r in got} == {400}
 
 
+def test_a_round_of_components_reads_its_edges_few_times(spark):
+    # Made-up edges; a round's plan stays in the session's memory, so it must be small.
+    edges = spark.createDataFrame([(2, 1), (3, 2), (4, 3)], "high int, low int")
+    after = graph._small_star(graph._large_star(edges))
+    assert after._jdf.queryExecution().optimizedPlan().collectLeaves().size() <= 6
+    assert {tuple(r) for r in after.collect()} == {(2, 1), (3, 1), (4, 2)}
+    assert not graph._are_stars(edges) and graph._are_stars(edges.where("high = 2"))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_pagerank_matches_power_iteration(spark, scale):
     d = tables_dir(scale)
