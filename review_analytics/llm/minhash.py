@@ -10,7 +10,10 @@ for Fast Similarity Search", 2012). The rest are checked on full sets.
 
 In a group of thousands of near copies nearly all pairs are links, yet a few
 tell who belongs together. So each bucket is searched breadth first: a node is
-compared with those that nothing has reached yet.
+compared with those that nothing has reached yet. The more copies a corpus
+has, the more different buckets does each of them share. Therefore a node's full
+set first goes to one bucket only, the fullest. It goes to another one only if
+the values there leave it a possible link into a group that it isn't in yet.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from review_analytics.llm.text import Words, mix, slices, text_bytes
 from review_analytics.operators.graph import connected_components
@@ -124,15 +128,16 @@ def least_matches(similarity: float, miss: float) -> list[int]:
 
 
 def _with_sets(met: DataFrame) -> DataFrame:
-    """``node, n, bits, keys, shingles``: the nodes with the hashes of their shingles instead of their text."""
+    """The nodes with the hashes of their shingles, ``shingles``, instead of their text."""
+    kept = met.drop("text").schema
+    names = kept.names
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            columns = [*(batch[c] for c in ("node", "n", "bits", "keys")), _lists(shingle_sets(text_bytes(batch["text"])))]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "n", "bits", "keys", "shingles"])
+            columns = [*(batch[c] for c in names), _lists(shingle_sets(text_bytes(batch["text"])))]
+            yield pa.RecordBatch.from_arrays(columns, [*names, "shingles"])
 
-    kinds = "node bigint, n bigint, bits array<bigint>, keys array<bigint>, shingles array<bigint>"
-    return met.select("node", "n", "bits", "keys", "text").mapInArrow(scan, kinds)
+    return met.select(*names, "text").mapInArrow(scan, StructType([*kept, StructField("shingles", ArrayType(LongType()))]))
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:
@@ -164,13 +169,43 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy().view("<u8").reshape(len(column), -1)
 
 
-def bucket_links(bucket: pa.RecordBatch, percent: int, needed: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def _alike(near: np.ndarray, i: int, n: np.ndarray, bits: np.ndarray, percent: int, needed: list[int]) -> np.ndarray:
+    """Those of the places ``near`` whose size and values allow a link with the row ``i``."""
+    near = near[100 * np.minimum(n[near], n[i]) >= percent * np.maximum(n[near], n[i])]
+    equal = np.zeros(len(near), dtype=np.int64)
+    for batch, least in enumerate(needed):
+        part = slice(batch * KEPT_BITS, (batch + 1) * KEPT_BITS)
+        equal += BATCH_VALUES - np.bitwise_count(np.bitwise_or.reduce(bits[near, part] ^ bits[i, part], axis=1))
+        near, equal = near[equal >= least], equal[equal >= least]
+    return near
+
+
+def _earlier_keys(bucket: pa.RecordBatch) -> np.ndarray:
+    """The rows' keys of the bands before the bucket's own."""
+    keys = _matrix(bucket["keys"])
+    return keys[:, : int(np.argmax(keys[0] == bucket["key"][:1].to_numpy().view("<u8")))]
+
+
+def open_rows(bucket: pa.RecordBatch, percent: int, needed: list[int]) -> np.ndarray:
+    """Which rows may be linked with one of another part, leaving out pairs that share an earlier band."""
+    n, bits, keys, part = bucket["n"].to_numpy(), _matrix(bucket["bits"]), _earlier_keys(bucket), bucket["part"].to_numpy()
+    found = np.zeros(len(n), dtype=bool)
+    for i in range(len(n)):
+        if not found[i]:
+            near = _alike(np.flatnonzero(part != part[i]), i, n, bits, percent, needed)
+            near = near[~(keys[near] == keys[i]).any(axis=1)]
+            found[near] = True
+            found[i] = len(near) > 0
+    return found
+
+
+def bucket_links(bucket: pa.RecordBatch, percent: int, needed: list[int], alone: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Places of linked rows that connect all rows of the bucket that links connect.
 
-    Two rows that also share an earlier band are left to that band's bucket.
+    Two rows that also share an earlier band are left to that band's bucket,
+    unless this one is searched ``alone``.
     """
-    n, bits, keys = bucket["n"].to_numpy(), _matrix(bucket["bits"]), _matrix(bucket["keys"])
-    keys = keys[:, : int(np.argmax(keys[0] == bucket["key"][:1].to_numpy().view("<u8")))]
+    n, bits, keys = bucket["n"].to_numpy(), _matrix(bucket["bits"]), _earlier_keys(bucket)[:, : 0 if alone else None]
     distinct, shingles = np.unique(bucket["shingles"].flatten().to_numpy(), return_inverse=True)
     starts, own = np.cumsum(n) - n, np.zeros(len(distinct), dtype=bool)
     left, reached, links = np.arange(len(n)), [], []
@@ -178,13 +213,8 @@ def bucket_links(bucket: pa.RecordBatch, percent: int, needed: list[int]) -> tup
         if not reached:
             reached, left = [left[0]], left[1:]
         i = reached.pop()
-        near = left[100 * np.minimum(n[left], n[i]) >= percent * np.maximum(n[left], n[i])]
+        near = _alike(left, i, n, bits, percent, needed)
         near = near[~(keys[near] == keys[i]).any(axis=1)]
-        equal = np.zeros(len(near), dtype=np.int64)
-        for batch, least in enumerate(needed):
-            part = slice(batch * KEPT_BITS, (batch + 1) * KEPT_BITS)
-            equal += BATCH_VALUES - np.bitwise_count(np.bitwise_or.reduce(bits[near, part] ^ bits[i, part], axis=1))
-            near, equal = near[equal >= least], equal[equal >= least]
         if not len(near):
             continue
         mine = shingles[starts[i] : starts[i] + n[i]]
@@ -201,30 +231,62 @@ def bucket_links(bucket: pa.RecordBatch, percent: int, needed: list[int]) -> tup
     return np.concatenate(a), np.concatenate(b)
 
 
-def _link_nodes(nodes: DataFrame, texts: DataFrame, percent: int, miss: float) -> DataFrame:
-    """``node, part``: the smallest node that each one is linked with, directly or through others."""
-    needed = least_matches(percent / 100, miss)
+def _by_cell(sides: DataFrame) -> DataFrame:
+    return sides.repartition("key", "cell").sortWithinPartitions("key", "cell")
+
+
+def _search(sides: DataFrame, percent: int, needed: list[int], alone: bool = False) -> DataFrame:
+    """``src, dst``: links that connect the nodes of each ``key`` and ``cell``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in _groups(batches, "key", "cell"):
-            a, b = bucket_links(bucket, percent, needed)
+            a, b = bucket_links(bucket, percent, needed, alone)
             if len(a):
                 yield pa.RecordBatch.from_arrays([bucket["node"].take(pa.array(x)) for x in (a, b)], ["src", "dst"])
 
+    sides = sides.select("key", "cell", "node", "n", "bits", "keys", "shingles")
+    return stored(_by_cell(sides).mapInArrow(scan, "src bigint, dst bigint"), "links")
+
+
+def _open_cells(cells: DataFrame, values: DataFrame, percent: int, needed: list[int]) -> DataFrame:
+    """``key, cell, node``: the rows of ``cells`` that may be linked with one of another part there."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in _groups(batches, "key", "cell"):
+            found = pa.array(open_rows(bucket, percent, needed))
+            yield pa.RecordBatch.from_arrays([bucket[c].filter(found) for c in ("key", "cell", "node")], ["key", "cell", "node"])
+
+    placed = skew_join(cells, values, "node")
+    several = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    placed = skew_join(placed, several.select("key"), "key").select("key", "cell", "node", "part", "n", "bits", "keys")
+    return stored(_by_cell(placed).mapInArrow(scan, "key bigint, cell bigint, node bigint"), "open-cells")
+
+
+def _picked(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``rows`` joined with the nodes, which every executor gets if they are few."""
+    return rows.join(F.broadcast(nodes) if nodes.count() <= BROADCAST_NODES else nodes, "node")
+
+
+def _link_nodes(nodes: DataFrame, texts: DataFrame, percent: int, miss: float) -> DataFrame:
+    """``node, part``: the smallest node that each one is linked with, directly or through others."""
+    needed = least_matches(percent / 100, miss)
     members = stored(_buckets(nodes), "compared-buckets")
-    met = stored(members.select("node").distinct(), "nodes-in-buckets")
-    picked = F.broadcast(met) if met.count() <= BROADCAST_NODES else met
-    sets = stored(_with_sets(texts.join(picked, "node", "left_semi")), "full-sets")
+    met = members.groupBy("node").agg(F.max(F.struct("size", "key")).alias("fullest"))
+    met = stored(met.select("node", "fullest.*"), "nodes-in-buckets")
+    sets = stored(_with_sets(_picked(texts, met).select("node", "n", "bits", "keys", "key", "size", "text")), "full-sets")
+    blocks, dealt = F.ceil(F.col("size") / FULL), F.xxhash64("node")
+    first = _search(sets.withColumn("cell", F.pmod(dealt, blocks)), percent, needed, alone=True)
+    parts = connected_components(met, first, "node").select("node", F.col("component").alias("part"))
     # Every two blocks of a bucket share a cell; a bucket of one block is one cell.
-    blocks = F.ceil(F.col("size") / FULL)
-    dealt = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    blocked = members.withColumn("blocks", blocks).withColumn("block", F.pmod(dealt, "blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("blocks") - 2, F.lit(0)))).alias("other")
-    cells = dealt.select("key", "node", "block", "blocks", other)
+    cells = blocked.select("key", "node", "block", "blocks", other)
     other = F.col("other") + F.when((F.col("other") >= F.col("block")) & (F.col("blocks") > 1), 1).otherwise(0)
     cell = F.least("block", other) * F.col("blocks") + F.greatest("block", other)
-    sides = skew_join(cells.select("key", "node", cell.alias("cell")), sets, "node")
-    links = sides.repartition("key", "cell").sortWithinPartitions("key", "cell").mapInArrow(scan, "src bigint, dst bigint")
-    linked = connected_components(met, stored(links, "links"), "node")
+    values = stored(skew_join(sets.select("node", "n", "bits", "keys"), parts, "node"), "values")
+    left = _open_cells(cells.select("key", "node", cell.alias("cell")), values, percent, needed)
+    sides = skew_join(left, _picked(sets.drop("key", "size"), stored(left.select("node").distinct(), "open-nodes")), "node")
+    linked = connected_components(met, first.unionByName(_search(sides, percent, needed)), "node")
     linked = linked.select("node", F.col("component").alias("part"))
     return nodes.select("node").join(linked, "node", "left").select("node", F.coalesce("part", "node").alias("part"))
 

@@ -94,6 +94,17 @@ def test_a_bucket_needs_few_links_to_connect_its_copies(spark):
     assert len(a) == len(b) == len(texts) - 1 and len(set(b.tolist())) == len(b)
 
 
+def test_full_sets_go_again_only_where_a_link_into_another_part_is_possible(spark):
+    r = random.Random(9)
+    base, other = prose(r, 200), prose(r, 200)
+    texts = [" ".join([*t[:i], f"x{i}", *t[i + 1 :]]) for t in (base, other) for i in range(5)]
+    nodes = minhash.signatures(table(spark, [(i, t, None) for i, t in enumerate(texts)]), "doc_id", "text").withColumnRenamed("id", "node")
+    columns = {"key": minhash.F.lit(0).cast("bigint"), "part": minhash.F.when(minhash.F.col("node") < 4, 0).when(minhash.F.col("node") == 4, 4).otherwise(5)}
+    (bucket,) = nodes.coalesce(1).withColumns(columns).toArrow().combine_chunks().to_batches()
+    found = minhash.open_rows(bucket, 80, minhash.least_matches(0.8, 1e-4))
+    assert sorted(bucket["node"].to_numpy()[found].tolist()) == [0, 1, 2, 3, 4]
+
+
 def test_least_matches_rise_with_the_similarity():
     loose, strict = minhash.least_matches(0.5, 1e-6), minhash.least_matches(0.8, 1e-6)
     assert all(a < b for a, b in zip(loose, strict)) and strict[-1] < 0.9 * minhash.VALUES
