@@ -9,7 +9,7 @@ stored ids verify every look-up.
 
 Texts are aligned in units, cut before each single space. No token of either
 vocabulary reaches across such a cut, so the alignment of a unit is found once
-and remembered.
+and remembered, and many units are encoded as one text.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,20 +42,16 @@ HELD_PAIRS = 1 << 18
 FAN_IN = 16
 #: Memory for the units that a worker remembers, about.
 HELD_BYTES = 64 << 20
-#: Units encoded in one call; the libraries' results take much more memory than the ids that are kept.
+#: Units encoded as one text; the libraries' results take much more memory than the ids that are kept.
 ENCODED_UNITS = 1 << 11
 #: Bytes of text aligned at once, and of groups read at once.
 BLOCK_BYTES = 1 << 19
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
-
-class Unit(NamedTuple):
-    """A unit's tokens: how many of each vocabulary, and the groups as text."""
-
-    n_a: int
-    n_b: int
-    groups: str
+#: A unit's tokens: how many of each vocabulary, and the groups as text; without groups if the tokens don't spell it.
+Unit = tuple[int, int, str | None]
+NOT_SPELLED: Unit = (0, 0, None)
 
 
 def pair_code(a: int, b: int) -> int:
@@ -99,73 +94,86 @@ class Aligner:
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
-        self.a_sizes = np.zeros(max(self.a_bytes) + 1, dtype=np.int64)
-        self.a_sizes[list(self.a_bytes)] = [len(t) for t in self.a_bytes.values()]
-        self.b_sizes = np.array([len(t) for t in self.b_bytes])
+        # The same as columns, from which many ids are looked up at once.
+        self.a_column = pa.array([self.a_bytes.get(i, b"") for i in range(max(self.a_bytes) + 1)], pa.binary())
+        self.b_column = pa.array(self.b_bytes, pa.binary())
         # Every id as text, by what follows it: another token, the group's B side, another group, or nothing.
-        self.ids = max(len(self.a_sizes), len(self.b_sizes))
+        self.ids = max(len(self.a_column), len(self.b_column))
         self.written = pa.array([f"{i}{after}" for after in (",", "|", ";", "") for i in range(self.ids)])
-        self.known: dict[str, Unit | None] = {}
+        self.known: dict[str, Unit] = {}
         self.held = 0
 
-    def _align(self, unit: str, a: list[int], b: list[int]) -> Unit | None:
-        """The unit's alignment; None if either side's tokens don't spell it."""
+    def _align(self, unit: str) -> Unit:
+        """One unit's alignment."""
         whole = f" {unit}".encode()
+        a, b = self.a.encode(f" {unit}", add_special_tokens=False).ids, self.b.encode(unit)
         a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
-            return None
+            return NOT_SPELLED
         b_ends = {end: j for j, end in enumerate(accumulate(map(len, b_parts)), 1)}
         groups, a_from, b_from = [], 0, 0
         for i, end in enumerate(accumulate(map(len, a_parts)), 1):
             if j := b_ends.get(end):
                 groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
                 a_from, b_from = i, j
-        return Unit(len(a), len(b), ";".join(groups))
-
-    def _align_all(self, units: list[str], a: list[list[int]], b: list[list[int]]) -> list[Unit | None]:
-        """``_align`` for many units at once, laid end to end; one by one if any of them isn't spelled by its tokens."""
-        spelled = [f" {u}".encode() for u in units]
-        whole, ends = b"".join(spelled), np.cumsum([len(s) for s in spelled])
-        sides = []
-        for tokens, spelling, sizes in ((a, self.a_bytes, self.a_sizes), (b, self.b_bytes, self.b_sizes)):
-            flat = list(chain.from_iterable(tokens))
-            counts = np.array([len(t) for t in tokens])
-            reached, last = np.cumsum(sizes[flat]), np.cumsum(counts) - 1
-            if not counts.all() or b"".join(map(spelling.__getitem__, flat)) != whole or (reached[last] != ends).any():
-                return list(map(self._align, units, a, b))
-            sides.append((np.array(flat), counts, reached))
+        return len(a), len(b), ";".join(groups)
+
+    def _align_all(self, units: list[str]) -> list[Unit]:
+        """``_align`` for units without white space at either end, encoded as one text.
+
+        If its tokens don't spell that text, halves of the units are tried, and a few left are encoded alone.
+        """
+        if len(units) < 16:
+            return list(map(self._align, units))
+        text = " ".join(units)
+        whole = f" {text}".encode()
+        ends = np.cumsum(np.fromiter((len(u.encode()) + 1 for u in units), np.int64, len(units)))
+        sides, shared = [], np.ones(len(whole) + 1, dtype=bool)
+        (a,) = self.a.encode_batch_fast([f" {text}"], add_special_tokens=False)
+        for ids, column in ((a.ids, self.a_column), (self.b.encode(text), self.b_column)):
+            tokens = column.take(pa.array(ids, pa.int64()))
+            reached = np.cumsum(pc.binary_length(tokens).to_numpy(), dtype=np.int64)
+            if not len(reached) or reached[-1] != len(whole) or tokens.buffers()[2].to_pybytes()[: len(whole)] != whole:
+                middle = len(units) // 2
+                return self._align_all(units[:middle]) + self._align_all(units[middle:])
+            there = np.zeros(len(whole) + 1, dtype=bool)
+            there[reached] = True
+            shared &= there
+            sides.append((np.array(ids), np.diff(np.searchsorted(reached, ends, side="right"), prepend=0), reached))
         (a_ids, a_counts, a_ends), (b_ids, b_counts, b_ends) = sides
-        shared = np.intersect1d(a_ends, b_ends)
-        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
-        b_after = np.where(shared[b_group] == b_ends, 2, 0)
+        group = np.cumsum(shared) - shared  # of the token that ends at a byte
+        b_after = np.where(shared[b_ends], 2, 0)
         b_after[np.cumsum(b_counts) - 1] = 3
-        after = np.concatenate([np.where(shared[a_group] == a_ends, 1, 0), b_after])
-        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        after = np.concatenate([np.where(shared[a_ends], 1, 0), b_after])
+        order = np.argsort(np.concatenate([2 * group[a_ends], 2 * group[b_ends] + 1]), kind="stable")
         written = self.written.take(pa.array((after * self.ids + np.concatenate([a_ids, b_ids]))[order]))
         bounds = np.concatenate([[0], np.cumsum(a_counts + b_counts)])
         groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), written), "").to_pylist()
-        return list(map(Unit, a_counts.tolist(), b_counts.tolist(), groups))
+        return list(zip(a_counts.tolist(), b_counts.tolist(), groups))
 
-    def alignments(self, units: set[str]) -> dict[str, Unit | None]:
-        """The alignment of each unit.
+    def alignments(self, units: list[str]) -> list[Unit]:
+        """The alignment of each unit; they are distinct.
 
         Units are remembered until ``HELD_BYTES`` are full. Frequent ones come
         early, so those stay; when most units of a batch are new, the worker
         starts afresh.
         """
-        new = [u for u in units if u not in self.known]
+        found = list(map(self.known.get, units))
+        new = [i for i, unit in enumerate(found) if unit is None]
         if self.held > HELD_BYTES and 2 * len(new) > len(units):
-            self.known, self.held, new = {}, 0, list(units)
-        found = {u: self.known[u] for u in units if u in self.known}
-        learnt = {}
-        for i in range(0, len(new), ENCODED_UNITS):
-            part = new[i : i + ENCODED_UNITS]
-            a = self.a.encode_batch_fast([f" {u}" for u in part], add_special_tokens=False)
-            learnt |= zip(part, self._align_all(part, [ids.ids for ids in a], self.b.encode(part, num_threads=1)))
+            self.known, self.held = {}, 0
+        # White space at a unit's end would meet the space between two units.
+        bare = [i for i in new if units[i] and not units[i][0].isspace() and not units[i][-1].isspace()]
+        for i in set(new).difference(bare):
+            found[i] = self._align(units[i])
+        for start in range(0, len(bare), ENCODED_UNITS):
+            part = bare[start : start + ENCODED_UNITS]
+            for i, unit in zip(part, self._align_all([units[i] for i in part])):
+                found[i] = unit
         if self.held <= HELD_BYTES:
-            self.known |= learnt
-            self.held += sum(250 + 10 * len(u) for u in new)
-        return found | learnt
+            self.known.update((units[i], found[i]) for i in new)
+            self.held += sum(250 + 10 * len(units[i]) for i in new)
+        return found
 
 
 @lru_cache(maxsize=4)
@@ -180,13 +188,14 @@ def token_groups(texts: DataFrame, files: tuple[str, str]) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BLOCK_BYTES):
             texts = [_CUT.split(t) if t else [] for t in batch["text"].to_pylist()]
-            known = _aligner(*files).alignments(set(chain.from_iterable(texts)))
-            rows = []
-            for text in texts:
-                units = list(map(known.__getitem__, text))
-                n_a, n_b, groups = zip(*units) if units and None not in units else ([0], [0], [""])
-                rows.append((sum(n_a), sum(n_b), ";".join(groups)))
-            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string()))]
+            bounds = np.cumsum([0, *map(len, texts)])
+            units = pa.array(chain.from_iterable(texts), pa.string()).dictionary_encode()
+            n_a, n_b, groups = zip(*_aligner(*files).alignments(units.dictionary.to_pylist()) or [NOT_SPELLED])
+            # A text with a unit that isn't spelled gets a null here.
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(groups, pa.string()).take(units.indices)), ";")
+            spelled, each = joined.is_valid().to_numpy(zero_copy_only=False), units.indices.to_numpy()
+            counts = [pa.array(sums_by_text(np.array(n)[each], bounds) * spelled) for n in (n_a, n_b)]
+            columns = [*counts, joined.fill_null("")]
             yield pa.RecordBatch.from_arrays([batch["id"], *columns], ["id", "n_a", "n_b", "groups"])
 
     kind = texts.schema["id"].dataType.simpleString()

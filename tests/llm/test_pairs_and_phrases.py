@@ -159,6 +159,25 @@ def test_alignment_equals_both_libraries_over_whole_texts(spark):
         assert (r.n_best, r.count_sum) == (sum(counts[p] == best[p[1]] for p in links), sum(counts[p] for p in links))
 
 
+def test_new_words_are_encoded_together_and_aligned_as_alone():
+    class Counted:
+        def __init__(self, model):
+            self.model, self.texts = model, 0
+
+        def encode(self, text):
+            self.texts += 1
+            return self.model.encode(text)
+
+    aligner = alignment.Aligner(*FILES)
+    aligner.b = Counted(aligner.b)
+    words = [*dict.fromkeys(prose(random.Random(4), 5000, 1000))]
+    found = aligner.alignments(words)
+    assert aligner.b.texts == 1
+    odd = [*words[:200], "ﬁ", "it's", " lead", "a\nb", "end\n", "漢字🙂", *words[200:]]
+    aligner.known = {}
+    assert [aligner._align(w) for w in odd] == aligner.alignments(odd) and found == aligner.alignments(words)
+
+
 def test_alignment_counts_add_up_over_shards_and_levels(spark, monkeypatch):
     monkeypatch.setattr(alignment, "SHARD_PAIRS", 16)
     monkeypatch.setattr(alignment, "FAN_IN", 2)
