@@ -10,6 +10,9 @@ stored ids verify every look-up.
 Texts are aligned in units, cut before each single space. No token of either
 vocabulary reaches across such a cut, so the alignment of a unit is found once
 and remembered, and many units are encoded as one text.
+
+Alignments are stored as marks: three bytes for each token, with its id and what
+follows it. They are written out as text only for the result, a block at a time.
 """
 
 from __future__ import annotations
@@ -49,11 +52,22 @@ BLOCK_BYTES = 1 << 19
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
-#: A unit's tokens: how many of each vocabulary, and the groups as text; without groups if the tokens don't spell it.
-Unit = tuple[int, int, str | None]
+#: A unit's tokens: how many of each vocabulary, and the groups as marks; without groups if the tokens don't spell it.
+Unit = tuple[int, int, bytes | None]
 NOT_SPELLED: Unit = (0, 0, None)
 
 
+#: What follows a token, in the last two bits of its mark: another of its kind, the group's B side, another group, or nothing.
+TOKEN, SIDE, GROUP, END = range(4)
+FOLLOWED_BY = pa.array([",", "|", ";", ""])
+
+
+#: Bytes of a mark; ids have 22 bits.
+MARK_BYTES = 3
+#: How alignments are stored. A task holds a whole row group, and the JVM sets memory apart for each large page.
+SMALL_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size": 128 << 10}
+
+
 def pair_code(a: int, b: int) -> int:
     return a << 32 | b
 
@@ -63,6 +77,16 @@ def shard_of(pairs, shards: int):
     return pairs % 1_000_003 % shards
 
 
+def _packed(marks: np.ndarray) -> bytes:
+    return marks.astype("<u4").view("u1").reshape(-1, 4)[:, :MARK_BYTES].tobytes()
+
+
+def _unpacked(marks: bytes) -> np.ndarray:
+    whole = np.zeros((len(marks) // MARK_BYTES, 4), dtype="u1")
+    whole[:, :MARK_BYTES] = np.frombuffer(marks, "u1").reshape(-1, MARK_BYTES)
+    return whole.view("<u4").ravel().astype(np.int64)
+
+
 def _byte_level() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for.
 
@@ -97,9 +121,8 @@ class Aligner:
         # The same as columns, from which many ids are looked up at once.
         self.a_column = pa.array([self.a_bytes.get(i, b"") for i in range(max(self.a_bytes) + 1)], pa.binary())
         self.b_column = pa.array(self.b_bytes, pa.binary())
-        # Every id as text, by what follows it: another token, the group's B side, another group, or nothing.
-        self.ids = max(len(self.a_column), len(self.b_column))
-        self.written = pa.array([f"{i}{after}" for after in (",", "|", ";", "") for i in range(self.ids)])
+        if max(len(self.a_column), len(self.b_column)) > 1 << 8 * MARK_BYTES - 2:
+            raise ValueError(f"{a_file} or {b_file} has ids of more than {8 * MARK_BYTES - 2} bits")
         self.known: dict[str, Unit] = {}
         self.held = 0
 
@@ -111,12 +134,13 @@ class Aligner:
         if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
             return NOT_SPELLED
         b_ends = {end: j for j, end in enumerate(accumulate(map(len, b_parts)), 1)}
-        groups, a_from, b_from = [], 0, 0
+        marks, a_from, b_from = [], 0, 0
         for i, end in enumerate(accumulate(map(len, a_parts)), 1):
             if j := b_ends.get(end):
-                groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
+                for ids, after in ((a[a_from:i], SIDE), (b[b_from:j], GROUP)):
+                    marks += [x << 2 | TOKEN for x in ids[:-1]] + [ids[-1] << 2 | after]
                 a_from, b_from = i, j
-        return len(a), len(b), ";".join(groups)
+        return len(a), len(b), _packed(np.array(marks, dtype=np.int64))
 
     def _align_all(self, units: list[str]) -> list[Unit]:
         """``_align`` for units without white space at either end, encoded as one text.
@@ -142,14 +166,11 @@ class Aligner:
             sides.append((np.array(ids), np.diff(np.searchsorted(reached, ends, side="right"), prepend=0), reached))
         (a_ids, a_counts, a_ends), (b_ids, b_counts, b_ends) = sides
         group = np.cumsum(shared) - shared  # of the token that ends at a byte
-        b_after = np.where(shared[b_ends], 2, 0)
-        b_after[np.cumsum(b_counts) - 1] = 3
-        after = np.concatenate([np.where(shared[a_ends], 1, 0), b_after])
+        after = np.concatenate([np.where(shared[a_ends], SIDE, TOKEN), np.where(shared[b_ends], GROUP, TOKEN)])
         order = np.argsort(np.concatenate([2 * group[a_ends], 2 * group[b_ends] + 1]), kind="stable")
-        written = self.written.take(pa.array((after * self.ids + np.concatenate([a_ids, b_ids]))[order]))
-        bounds = np.concatenate([[0], np.cumsum(a_counts + b_counts)])
-        groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), written), "").to_pylist()
-        return list(zip(a_counts.tolist(), b_counts.tolist(), groups))
+        marks = _packed((np.concatenate([a_ids, b_ids]) << 2 | after)[order])
+        bounds = [0, *(MARK_BYTES * np.cumsum(a_counts + b_counts)).tolist()]
+        return list(zip(a_counts.tolist(), b_counts.tolist(), (marks[i:j] for i, j in zip(bounds, bounds[1:]))))
 
     def alignments(self, units: list[str]) -> list[Unit]:
         """The alignment of each unit; they are distinct.
@@ -183,7 +204,7 @@ def _aligner(a_file: str, b_file: str) -> Aligner:
 
 
 def token_groups(texts: DataFrame, files: tuple[str, str]) -> DataFrame:
-    """``id, n_a, n_b, groups`` of every text; zeros and no groups for those that the tokens don't spell."""
+    """``id, n_a, n_b, groups`` of every text, the groups as marks; zeros and no groups for those that the tokens don't spell."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BLOCK_BYTES):
@@ -192,24 +213,41 @@ def token_groups(texts: DataFrame, files: tuple[str, str]) -> DataFrame:
             units = pa.array(chain.from_iterable(texts), pa.string()).dictionary_encode()
             n_a, n_b, groups = zip(*_aligner(*files).alignments(units.dictionary.to_pylist()) or [NOT_SPELLED])
             # A text with a unit that isn't spelled gets a null here.
-            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(groups, pa.string()).take(units.indices)), ";")
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(groups, pa.binary()).take(units.indices)), b"")
             spelled, each = joined.is_valid().to_numpy(zero_copy_only=False), units.indices.to_numpy()
             counts = [pa.array(sums_by_text(np.array(n)[each], bounds) * spelled) for n in (n_a, n_b)]
-            columns = [*counts, joined.fill_null("")]
+            columns = [*counts, joined.fill_null(b"")]
             yield pa.RecordBatch.from_arrays([batch["id"], *columns], ["id", "n_a", "n_b", "groups"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(scan, f"id {kind}, n_a bigint, n_b bigint, groups string")
+    return texts.mapInArrow(scan, f"id {kind}, n_a bigint, n_b bigint, groups binary")
+
+
+def _marks(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The marks of all texts, and where each text's begin (and the last's end)."""
+    bounds = np.cumsum([0, *pc.binary_length(column).to_pylist()]) // MARK_BYTES
+    return _unpacked(b"".join(column.to_pylist())), bounds
 
 
-def _linked(group: str) -> int:
-    """The pair of a group's last tokens."""
-    a, b = group.split("|")
-    return pair_code(int(a.rpartition(",")[2]), int(b.rpartition(",")[2]))
+def _linked(marks: np.ndarray) -> np.ndarray:
+    """The pair of each group's last tokens."""
+    a, b = (marks[marks & 3 == after] >> 2 for after in (SIDE, GROUP))
+    return pair_code(a, b)
 
 
-def _groups(batch: pa.RecordBatch) -> list[list[str]]:
-    return [g.split(";") if g else [] for g in batch["groups"].to_pylist()]
+@lru_cache(maxsize=1)
+def _written(bits: int) -> pa.Array:
+    """Every mark of so many bits as text."""
+    marks = np.arange(1 << bits)
+    return pc.binary_join_element_wise(pa.array(marks >> 2).cast(pa.string()), FOLLOWED_BY.take(pa.array(marks & 3)), "")
+
+
+def groups_text(marks: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each text's groups written out, as in ``1,2|7;3|8,9``."""
+    marks = marks.copy()
+    marks[bounds[1:][np.diff(bounds) > 0] - 1] |= END
+    written = _written(max(2, int(marks.max(initial=0)).bit_length())).take(pa.array(marks))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), written), "")
 
 
 def _codes(pairs: np.ndarray) -> np.ndarray:
@@ -222,6 +260,7 @@ def partial_counts(aligned: DataFrame) -> DataFrame:
     """``pair, n``: how often tasks found each pair linked; a pair has several rows."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _aligner.cache_clear()  # the worker may have aligned before, and needs the memory now
         held: Counter[int] = Counter()
 
         def rows() -> pa.RecordBatch:
@@ -230,8 +269,9 @@ def partial_counts(aligned: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays(columns, ["pair", "n"])
 
         for batch in slices(batches, "groups", BLOCK_BYTES):
-            for group, times in Counter(chain.from_iterable(_groups(batch))).items():
-                held[_linked(group)] += times
+            pairs, times = np.unique(_linked(_marks(batch["groups"])[0]), return_counts=True)
+            for pair, n in zip(pairs.tolist(), times.tolist()):
+                held[pair] += n
             if len(held) >= HELD_PAIRS:
                 yield rows()
         if held:
@@ -340,22 +380,20 @@ def align_documents(docs: DataFrame, a_file: str, b_file: str, id_col: str = "do
     not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    aligned = stored(token_groups(texts, (a_file, b_file)), "aligned-tokens")
+    aligned = stored(token_groups(texts, (a_file, b_file)), "aligned-tokens", SMALL_GROUPS)
     vectors, highest = build_counts(partial_counts(aligned))
     names = ["n_groups", "n_links", "n_best", "count_sum"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "groups", BLOCK_BYTES):
-            texts = _groups(batch)
-            place = {g: i for i, g in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
-            pairs = np.array(list(map(_linked, place)), dtype=np.int64)
+            marks, bounds = _marks(batch["groups"])
+            pairs, each = np.unique(_linked(marks), return_inverse=True)
             counts = pair_counts(vectors, pairs)
             best = counts == highest[pairs & 0xFFFFFFFF]
-            each = np.fromiter(map(place.__getitem__, chain.from_iterable(texts)), np.int64)
-            bounds = np.cumsum([0, *map(len, texts)])
-            n = pa.array(np.diff(bounds))
-            sums = [pa.array(sums_by_text(x[each], bounds)) for x in (best, counts)]
-            columns = [batch["id"], batch["n_a"], batch["n_b"], n, n, *sums, batch["groups"]]
+            links = sums_by_text(marks & 3 == GROUP, bounds)
+            n, ends = pa.array(links), np.cumsum([0, *links])
+            sums = [pa.array(sums_by_text(x[each], ends)) for x in (best, counts)]
+            columns = [batch["id"], batch["n_a"], batch["n_b"], n, n, *sums, groups_text(marks, bounds)]
             yield pa.RecordBatch.from_arrays(columns, [id_col, "n_a", "n_b", *names, "groups"])
 
     kind = texts.schema["id"].dataType.simpleString()

@@ -191,6 +191,16 @@ def test_alignment_counts_add_up_over_shards_and_levels(spark, monkeypatch):
     assert highest.max() == max(counts.values())
 
 
+def test_stored_alignments_take_three_bytes_a_token(spark):
+    texts = [*TEXTS, " ".join(prose(random.Random(5), 2000))]
+    docs = table(spark, [(i, t, None) for i, t in enumerate(texts)])
+    rows = alignment.token_groups(docs.select("text", alignment.F.col("doc_id").alias("id")), FILES).orderBy("id").collect()
+    assert all(len(r.groups) == 3 * (r.n_a + r.n_b) for r in rows) and rows[-1].n_a > 2000
+    shown = alignment.groups_text(*alignment._marks(alignment.pa.array([bytes(r.groups) for r in rows])))
+    for (*_, groups, _), text in zip(aligned_by_hand(texts), shown.to_pylist()):
+        assert text == ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
+
+
 def test_alignment_of_an_empty_table(spark):
     assert alignment.align_documents(table(spark, []), *FILES).count() == 0
     assert alignment.align_documents(table(spark, [(1, None, None)]), *FILES).first().n_links == 0
